@@ -21,10 +21,11 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "genoframe",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the settings above (driver memory matters in local mode only)."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(BASE_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
