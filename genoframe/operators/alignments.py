@@ -41,7 +41,8 @@ def region_query(aln: DataFrame, contig: str, start: int, end: int) -> DataFrame
     cand = aln.filter((F.col("contig") == contig) & (F.col("pos") <= end) & S.is_mapped()
                       & F.col("cigar").isNotNull())
     d = with_spans(distinct_rows(cand))
-    return d.filter(F.col("end") >= start).select(*KEY5, "contig", "mapq", "cigar")
+    return d.filter(F.col("end") >= start).select(
+        "rg_id", "qname", "read_no", "flag", "contig", "pos", "mapq", "cigar")
 
 
 def indel_limit(aln: DataFrame, n: int = -1) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.functions.ids import clean_id, unit_uid
+from genoframe.functions.ids import EDGE_SPACE, clean_id, unit_uid
 from genoframe.operators.common import SHEET_REQUIRED, sheet_rows, sized_broadcast
 
 DEFAULT_PLATFORM = "DNBSEQ"
@@ -179,3 +179,98 @@ def submission_decisions(sheet: DataFrame, inventory: DataFrame, root: str = FIN
     """One decision per manifest unit: SKIPPED when both final outputs exist and are non-empty, else RUN."""
     p = pending_units(sheet, inventory, root)
     return p.select("sample_uid", F.when(F.col("pending"), "RUN").otherwise("SKIPPED").alias("action"))
+
+
+# --- reference SQL (DuckDB) of the sheet reports, used by the tests as a second opinion --------------
+
+_EDGE = EDGE_SPACE
+
+
+def _sql_clean(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '{_EDGE}', '', 'g'), '[^A-Za-z0-9_.\\-]+', '_', 'g')"
+
+
+def _sql_blank(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR {c} IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL', '#N/A', 'nan') "
+            f"THEN '' ELSE {c} END AS {c}")
+
+
+_SHEET_COLS = ("sample_name", "fq1", "fq2", "read_group_id", "library_name", "platform_unit", "platform_name",
+               "sequencing_center", "batch", "notes")
+_UID = _sql_clean(f"{_sql_clean('sample_name')} || '__' || {_sql_clean('read_group_id')}")
+_SHEET_CTE = (
+    "sheet AS (SELECT DISTINCT " + ", ".join(_sql_blank(c) for c in _SHEET_COLS) + " FROM sample_sheet), "
+    f"units AS (SELECT *, {_UID} AS sample_uid FROM sheet), "
+    "uid_rows AS (SELECT sample_uid, count(*) AS n FROM units GROUP BY sample_uid), "
+    "accepted AS (SELECT u.* FROM units u JOIN uid_rows r USING (sample_uid) "
+    " WHERE r.n = 1 AND u.fq1 <> '' AND u.fq2 <> '' "
+    " AND u.fq1 IN (SELECT path FROM file_inventory) AND u.fq2 IN (SELECT path FROM file_inventory)), "
+    f"manifest AS (SELECT sample_uid, {_sql_clean('sample_name')} AS sample_name, read_group_id, fq1, fq2, "
+    " '/results/inputs/' || sample_uid || '.inputs.json' AS inputs_json FROM accepted), "
+    "done AS (SELECT m.sample_uid, "
+    " EXISTS (SELECT 1 FROM file_inventory f WHERE f.size_bytes > 0 AND f.path = "
+    "   '/results/final/' || m.sample_uid || '/' || m.sample_uid || '.g.vcf.gz') AS gvcf_ok, "
+    " EXISTS (SELECT 1 FROM file_inventory f WHERE f.size_bytes > 0 AND f.path = "
+    "   '/results/final/' || m.sample_uid || '/' || m.sample_uid || '.g.vcf.gz.tbi') AS tbi_ok "
+    " FROM manifest m)"
+)
+
+SHEET_ROWS_SQL = f"WITH {_SHEET_CTE} SELECT {', '.join(_SHEET_COLS)} FROM sheet"
+
+UNIT_IDS_SQL = (
+    f"WITH {_SHEET_CTE} SELECT DISTINCT sample_name, read_group_id, {_sql_clean('sample_name')} AS clean_sample, "
+    f"{_sql_clean('read_group_id')} AS clean_rg, sample_uid FROM units"
+)
+
+RUN_CONFIG_SQL = (
+    f"WITH {_SHEET_CTE} SELECT sample_uid, {_sql_clean('sample_name')} AS sample_name, read_group_id, "
+    "library_name, platform_unit, platform_name, "
+    "CASE WHEN platform_name = '' THEN 'DNBSEQ' ELSE platform_name END AS platform_effective, "
+    "sequencing_center FROM units"
+)
+
+MISSING_INPUTS_SQL = (
+    f"WITH {_SHEET_CTE}, files AS ("
+    " SELECT sample_uid, 'fq1' AS which, fq1 AS path FROM units UNION "
+    " SELECT sample_uid, 'fq2' AS which, fq2 AS path FROM units) "
+    "SELECT DISTINCT sample_uid, which, path, "
+    " CASE WHEN path = '' THEN 'missing path' ELSE 'missing file' END AS reason "
+    "FROM files WHERE path = '' OR path NOT IN (SELECT path FROM file_inventory)"
+)
+
+BUNDLE_GAPS_SQL = (
+    "WITH req(label, path) AS (VALUES "
+    "('fasta', '/refs/gx_ref_v1/genome.fa'), ('fasta_index', '/refs/gx_ref_v1/genome.fa.fai'), "
+    "('dict', '/refs/gx_ref_v1/genome.dict'), ('index_0123', '/refs/gx_ref_v1/genome.fa.0123'), "
+    "('amb', '/refs/gx_ref_v1/genome.fa.amb'), ('ann', '/refs/gx_ref_v1/genome.fa.ann'), "
+    "('bwt', '/refs/gx_ref_v1/genome.fa.bwt.2bit.64'), ('pac', '/refs/gx_ref_v1/genome.fa.pac'), "
+    "('dbsnp', '/refs/gx_ref_v1/snp_sites.vcf'), ('dbsnp_index', '/refs/gx_ref_v1/snp_sites.vcf.idx'), "
+    "('mills', '/refs/gx_ref_v1/indels_gold.vcf.gz'), ('mills_index', '/refs/gx_ref_v1/indels_gold.vcf.gz.tbi'), "
+    "('known_indels', '/refs/gx_ref_v1/indels_known.vcf.gz'), "
+    "('known_indels_index', '/refs/gx_ref_v1/indels_known.vcf.gz.tbi')) "
+    "SELECT label, path FROM req WHERE path NOT IN (SELECT path FROM file_inventory)"
+)
+
+UID_COLLISIONS_SQL = (
+    f"WITH {_SHEET_CTE} SELECT sample_uid, count(*) AS n_rows, list_sort(list(DISTINCT sample_name)) AS sample_names "
+    "FROM units GROUP BY sample_uid HAVING count(*) >= 2"
+)
+
+RUN_INPUTS_BUILD_SQL = f"WITH {_SHEET_CTE} SELECT sample_uid, sample_name, read_group_id, fq1, fq2, inputs_json FROM manifest"
+
+MANIFEST_ROWS_SQL = (
+    f"WITH {_SHEET_CTE} SELECT sample_name, read_group_id, sample_uid, fq1, fq2, inputs_json, "
+    "count(*) OVER () AS n_units FROM manifest"
+)
+
+WORKLIST_SQL = (
+    f"WITH {_SHEET_CTE} SELECT CAST(row_number() OVER (ORDER BY sample_uid) AS INTEGER) AS task, sample_uid, "
+    "inputs_json FROM manifest"
+)
+
+PENDING_UNITS_SQL = f"WITH {_SHEET_CTE} SELECT sample_uid, gvcf_ok, tbi_ok, NOT (gvcf_ok AND tbi_ok) AS pending FROM done"
+
+COHORT_SUBMISSION_SQL = (
+    f"WITH {_SHEET_CTE} SELECT sample_uid, CASE WHEN gvcf_ok AND tbi_ok THEN 'SKIPPED' ELSE 'RUN' END AS action "
+    "FROM done"
+)

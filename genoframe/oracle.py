@@ -4,4 +4,18 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from genoframe.operators import meta
+
+ORACLE_SQL: dict[str, str] = {
+    "sheet_rows": meta.SHEET_ROWS_SQL,
+    "unit_ids": meta.UNIT_IDS_SQL,
+    "run_config": meta.RUN_CONFIG_SQL,
+    "missing_inputs": meta.MISSING_INPUTS_SQL,
+    "bundle_gaps": meta.BUNDLE_GAPS_SQL,
+    "uid_collisions": meta.UID_COLLISIONS_SQL,
+    "run_inputs_build": meta.RUN_INPUTS_BUILD_SQL,
+    "manifest_rows": meta.MANIFEST_ROWS_SQL,
+    "worklist": meta.WORKLIST_SQL,
+    "pending_units": meta.PENDING_UNITS_SQL,
+    "cohort_submission": meta.COHORT_SUBMISSION_SQL,
+}
