@@ -54,7 +54,11 @@ def run_durations(log: DataFrame) -> DataFrame:
 
 def stuck_units(inventory: DataFrame, log: DataFrame, now=None, min_age_hours: float = 48.0,
                 status_root: str = STATUS_ROOT) -> DataFrame:
-    """Running flags with no status row ending at or after the flag, older than min_age_hours."""
+    """Running flags with no status row ending at or after the flag, older than min_age_hours.
+
+    `now` is a timestamp, a Column, or None for the listing's own time: the
+    latest modification it records, so a stored listing always gives the same answer.
+    """
     prefix = status_root.rstrip("/") + "/"
     flags = inventory.filter(F.col("path").startswith(prefix) & F.col("path").endswith(".running")).select(
         F.expr(f"substring(path, {len(prefix) + 1}, length(path) - {len(prefix)} - 8)").alias("sample_uid"),
@@ -63,9 +67,14 @@ def stuck_units(inventory: DataFrame, log: DataFrame, now=None, min_age_hours: f
     later = flags.join(ends, "sample_uid").filter(F.col("end_ts") >= F.col("flag_time")) \
         .select("sample_uid", "flag_time").distinct()
     s = flags.join(later, ["sample_uid", "flag_time"], "left_anti")
-    now_col = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
+    if now is None:
+        s = s.crossJoin(inventory.agg(F.max(F.col("modified_at").cast("timestamp_ntz")).alias("_now")))
+        now_col = F.col("_now")
+    else:
+        now_col = now if isinstance(now, F.Column) else F.lit(now).cast("timestamp_ntz")
     age = (F.unix_timestamp(now_col.cast("timestamp")) - F.unix_timestamp(F.col("flag_time").cast("timestamp"))) / 3600.0
-    return s.withColumn("age_hours", age.cast("double")).filter(F.col("age_hours") >= min_age_hours)
+    return s.withColumn("age_hours", age.cast("double")).filter(F.col("age_hours") >= min_age_hours) \
+        .select("sample_uid", "flag_time", "age_hours")
 
 
 ELAPSED_RE = r"(?m)^\s*Elapsed \(wall clock\) time[^\n]*?:\s*([0-9]+(?::[0-9]+){1,2}(?:\.[0-9]+)?)\s*$"
@@ -146,3 +155,88 @@ def provenance_chain(records: DataFrame, max_depth: int = 64) -> DataFrame:
             F.when(ok, F.col("_gp")).alias("next_id"))
         cur = cur.checkpoint(eager=True) if _ % 8 == 7 else cur
     return cur.select("record_id", "sample_uid", F.col("depth").cast("int"), "root_id", "chain")
+
+
+# --- reference SQL (DuckDB) of the run-tracking reports -------------------------------------------------
+
+_CLEAN_STATUS_CTE = (
+    "c AS (SELECT DISTINCT * FROM run_status WHERE sample_uid <> 'sample_uid'), "
+    "t AS (SELECT *, strptime(start_time, '%Y-%m-%d %H:%M:%S') AS s_ts, "
+    " strptime(end_time, '%Y-%m-%d %H:%M:%S') AS e_ts, "
+    " CASE WHEN regexp_full_match(slurm_job_id, '[0-9]+') THEN CAST(slurm_job_id AS DECIMAL(38,0)) "
+    "  ELSE -1 END AS jid, "
+    " CASE status WHEN 'SUCCESS' THEN 3 WHEN 'FAILED' THEN 2 WHEN 'SKIPPED' THEN 1 ELSE 0 END AS srank FROM c)"
+)
+
+LATEST_STATUS_SQL = (
+    f"WITH {_CLEAN_STATUS_CTE}, r AS (SELECT *, row_number() OVER (PARTITION BY sample_uid "
+    " ORDER BY e_ts DESC NULLS LAST, s_ts DESC NULLS LAST, jid DESC, srank DESC) AS rn, "
+    " count(*) OVER (PARTITION BY sample_uid) AS n_attempts FROM t) "
+    "SELECT sample_uid, status, e_ts AS end_time, slurm_job_id, n_attempts FROM r WHERE rn = 1"
+)
+
+RUN_DURATIONS_SQL = (
+    f"WITH {_CLEAN_STATUS_CTE}, d AS (SELECT status, CAST(epoch(e_ts) - epoch(s_ts) AS BIGINT) AS seconds FROM t) "
+    "SELECT status, count(*) AS n, avg(seconds) AS mean_s, quantile_cont(seconds, 0.5) AS median_s, "
+    "quantile_cont(seconds, 0.9) AS p90_s, max(seconds) AS max_s FROM d GROUP BY status"
+)
+
+STUCK_UNITS_SQL = (
+    f"WITH {_CLEAN_STATUS_CTE}, "
+    "flags AS (SELECT substr(path, 17, length(path) - 24) AS sample_uid, modified_at AS flag_time "
+    " FROM file_inventory WHERE starts_with(path, '/scratch/status/') AND ends_with(path, '.running')), "
+    "now AS (SELECT max(modified_at) AS now FROM file_inventory), "
+    "a AS (SELECT f.sample_uid, f.flag_time, (epoch(now.now) - epoch(f.flag_time)) / 3600.0 AS age_hours "
+    " FROM flags f, now WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.sample_uid = f.sample_uid "
+    " AND t.e_ts >= f.flag_time)) "
+    "SELECT sample_uid, flag_time, age_hours FROM a WHERE age_hours >= 48"
+)
+
+_PARSED_LOGS_CTE = (
+    "p0 AS (SELECT path, "
+    " regexp_extract(path, '/attempt([0-9]+)/([^/]+)\\.([^./]+)\\.time\\.log$', 2) AS sample_uid, "
+    " CAST(nullif(regexp_extract(path, '/attempt([0-9]+)/([^/]+)\\.([^./]+)\\.time\\.log$', 1), '') AS INTEGER) "
+    "  AS attempt, "
+    " regexp_extract(path, '/attempt([0-9]+)/([^/]+)\\.([^./]+)\\.time\\.log$', 3) AS step, "
+    " nullif(regexp_extract(text, '(?m)^\\s*Elapsed \\(wall clock\\) time.*?: *([0-9]+(:[0-9]+){1,2}(\\.[0-9]+)?)\\s*$', 1), '') "
+    "  AS el, "
+    " CAST(nullif(regexp_extract(text, '(?m)^\\s*Maximum resident set size \\(kbytes\\): *([0-9]+)', 1), '') AS BIGINT) "
+    "  AS max_rss_kb, "
+    " CAST(nullif(regexp_extract(text, '(?m)^\\s*Percent of CPU this job got: *([0-9]+)%', 1), '') AS INTEGER) AS cpu_pct, "
+    " CAST(nullif(regexp_extract(text, '(?m)^\\s*Exit status: *(-?[0-9]+)', 1), '') AS INTEGER) AS exit_status "
+    " FROM time_logs), "
+    "p AS (SELECT path, sample_uid, attempt, step, "
+    " CASE len(string_split(el, ':')) "
+    "  WHEN 3 THEN CAST(string_split(el, ':')[1] AS DOUBLE) * 3600 + CAST(string_split(el, ':')[2] AS DOUBLE) * 60 "
+    "   + CAST(string_split(el, ':')[3] AS DOUBLE) "
+    "  WHEN 2 THEN CAST(string_split(el, ':')[1] AS DOUBLE) * 60 + CAST(string_split(el, ':')[2] AS DOUBLE) "
+    " END AS elapsed_s, max_rss_kb, cpu_pct, exit_status FROM p0)"
+)
+
+TIME_LOG_PARSE_SQL = f"WITH {_PARSED_LOGS_CTE} SELECT * FROM p"
+
+STEP_REPORT_SQL = (
+    f"WITH {_PARSED_LOGS_CTE}, ok AS (SELECT * FROM p WHERE exit_status = 0 AND elapsed_s IS NOT NULL) "
+    "SELECT CASE WHEN grouping(step) = 0 THEN step END AS step, count(*) AS n, sum(elapsed_s) AS total_s, "
+    "avg(elapsed_s) AS mean_s, max(max_rss_kb) AS max_rss_kb, "
+    "sum(elapsed_s) / (SELECT sum(elapsed_s) FROM ok) AS share FROM ok GROUP BY ROLLUP (step)"
+)
+
+FAILED_STEPS_SQL = (
+    f"WITH {_PARSED_LOGS_CTE}, o AS (SELECT *, CASE step "
+    + " ".join(f"WHEN '{s}' THEN {i}" for i, s in enumerate(STEP_ORDER))
+    + " ELSE -1 END AS k FROM p), "
+    "a AS (SELECT sample_uid, attempt, bool_or(exit_status IS NULL OR exit_status <> 0) AS failed, "
+    " arg_max(step, k) AS stop_step FROM o GROUP BY sample_uid, attempt) "
+    "SELECT stop_step AS step, count(*) AS n_failed FROM a WHERE failed GROUP BY stop_step"
+)
+
+PROVENANCE_CHAIN_SQL = (
+    "WITH RECURSIVE walk(record_id, sample_uid, cur, depth, chain, nxt) AS ("
+    " SELECT record_id, sample_uid, record_id, 0, [step], parent_id FROM program_records "
+    " UNION ALL "
+    " SELECT w.record_id, w.sample_uid, p.record_id, w.depth + 1, list_prepend(p.step, w.chain), p.parent_id "
+    " FROM walk w JOIN program_records p ON p.record_id = w.nxt) "
+    "SELECT record_id, sample_uid, CAST(depth AS INTEGER) AS depth, cur AS root_id, chain FROM walk "
+    "WHERE nxt IS NULL OR nxt NOT IN (SELECT record_id FROM program_records)"
+)

@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import meta
+from genoframe.operators import meta, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -18,4 +18,12 @@ ORACLE_SQL: dict[str, str] = {
     "worklist": meta.WORKLIST_SQL,
     "pending_units": meta.PENDING_UNITS_SQL,
     "cohort_submission": meta.COHORT_SUBMISSION_SQL,
+    "latest_status": runs.LATEST_STATUS_SQL,
+    "status_stream_latest": runs.LATEST_STATUS_SQL,
+    "run_durations": runs.RUN_DURATIONS_SQL,
+    "stuck_units": runs.STUCK_UNITS_SQL,
+    "time_log_parse": runs.TIME_LOG_PARSE_SQL,
+    "step_report": runs.STEP_REPORT_SQL,
+    "failed_steps": runs.FAILED_STEPS_SQL,
+    "provenance_chain": runs.PROVENANCE_CHAIN_SQL,
 }
