@@ -59,11 +59,11 @@ def contaminant_unmapping(aln: DataFrame, min_unclipped: int = 32) -> DataFrame:
     d = distinct_rows(aln).filter(S.is_primary() & S.is_mapped() & F.col("cigar").isNotNull())
     d = with_spans(d).withColumn(
         "aligned", F.expr(f"aggregate(ops, 0, (a, o) -> a + if(o.op in {MATCH_OPS}, o.len, 0))"))
-    keep_bits = ~(S.PROPER_PAIR | S.REVERSE) & 0xFFFFFFFF
+    keep_bits = ~(S.PROPER_PAIR | S.REVERSE)
     return d.filter(F.col("aligned") < min_unclipped).select(
         "rg_id", "qname", "read_no", "aligned",
         F.col("contig").alias("old_contig"), F.col("pos").alias("old_pos"), F.col("cigar").alias("old_cigar"),
-        (F.col("flag").bitwiseOR(F.lit(S.UNMAPPED)).bitwiseAND(F.lit(keep_bits).cast("int"))).alias("new_flag"),
+        (F.col("flag").bitwiseOR(F.lit(S.UNMAPPED)).bitwiseAND(F.lit(keep_bits))).alias("new_flag"),
     )
 
 
@@ -346,3 +346,140 @@ def _row_copies(df: DataFrame) -> DataFrame:
     for m in maps:
         out = out.withColumn(m, F.array_sort(F.map_entries(m)))
     return out.groupBy(*out.columns).agg(F.count("*").alias("copies"))
+
+
+# --- reference SQL (DuckDB) of the per-alignment reports --------------------------------------------------
+
+# Distinct rows with the CIGAR parsed (ops null without a cigar), spans, clips, end, strand and 5' end.
+ALN_SPANS_CTE = (
+    "d AS (SELECT DISTINCT * FROM alignments), "
+    "s0 AS (SELECT *, CASE WHEN cigar IS NOT NULL THEN list_transform("
+    " regexp_extract_all(cigar, '[0-9]+[MIDNSHP=X]'), "
+    " lambda t: {'len': CAST(regexp_extract(t, '^[0-9]+') AS INTEGER), 'op': right(t, 1)}) END AS ops FROM d), "
+    "sp AS (SELECT *, "
+    " CASE WHEN ops IS NOT NULL THEN CAST(coalesce(list_sum(list_transform(ops, lambda o: CASE WHEN o.op IN "
+    "  ('M','D','N','=','X') THEN o.len ELSE 0 END)), 0) AS INTEGER) END AS ref_span, "
+    " CASE WHEN ops IS NOT NULL THEN CAST(coalesce(list_sum(list_transform(ops, lambda o: CASE WHEN o.op IN "
+    "  ('M','I','S','=','X') THEN o.len ELSE 0 END)), 0) AS INTEGER) END AS query_span, "
+    " CASE WHEN ops IS NULL THEN NULL WHEN ops[1].op IN ('S','H') THEN ops[1].len ELSE 0 END AS leading_clip, "
+    " CASE WHEN ops IS NULL THEN NULL WHEN ops[-1].op IN ('S','H') THEN ops[-1].len ELSE 0 END AS trailing_clip "
+    " FROM s0), "
+    "sp2 AS (SELECT *, pos + ref_span - 1 AS \"end\", CASE WHEN flag & 16 <> 0 THEN '-' ELSE '+' END AS strand "
+    " FROM sp), "
+    "a AS (SELECT *, CASE WHEN flag & 16 <> 0 THEN \"end\" + trailing_clip ELSE pos - leading_clip END "
+    " AS five_prime FROM sp2)"
+)
+
+CIGAR_SPANS_SQL = (
+    f"WITH {ALN_SPANS_CTE} SELECT rg_id, qname, read_no, flag, pos, ops, ref_span, query_span, leading_clip, "
+    "trailing_clip, \"end\" FROM a WHERE cigar IS NOT NULL"
+)
+
+UNCLIPPED_FIVE_PRIME_SQL = (
+    f"WITH {ALN_SPANS_CTE} SELECT rg_id, qname, read_no, flag, contig, strand, five_prime FROM a "
+    "WHERE flag & 4 = 0"
+)
+
+REGION_QUERY_SQL = (
+    f"WITH {ALN_SPANS_CTE} SELECT rg_id, qname, read_no, flag, contig, pos, mapq, cigar FROM a "
+    "WHERE flag & 4 = 0 AND cigar IS NOT NULL AND contig = 'chr1' AND pos <= 5000 AND \"end\" >= 1"
+)
+
+INDEL_LIMIT_SQL = (
+    f"WITH {ALN_SPANS_CTE} SELECT rg_id, qname, read_no, flag, pos, "
+    "CAST(len(list_filter(ops, lambda o: o.op IN ('I','D'))) AS INTEGER) AS n_indel_ops FROM a "
+    "WHERE cigar IS NOT NULL AND -1 >= 0 AND len(list_filter(ops, lambda o: o.op IN ('I','D'))) > -1"
+)
+
+CONTAMINANT_UNMAPPING_SQL = (
+    f"WITH {ALN_SPANS_CTE}, m AS (SELECT *, CAST(coalesce(list_sum(list_transform(ops, lambda o: CASE WHEN o.op IN "
+    " ('M','=','X') THEN o.len ELSE 0 END)), 0) AS INTEGER) AS aligned FROM a "
+    " WHERE flag & 4 = 0 AND flag & 256 = 0 AND flag & 2048 = 0 AND cigar IS NOT NULL) "
+    "SELECT rg_id, qname, read_no, aligned, contig AS old_contig, pos AS old_pos, cigar AS old_cigar, "
+    "CAST(((flag | 4) & ~2) & ~16 AS INTEGER) AS new_flag FROM m WHERE aligned < 32"
+)
+
+RETAINED_TAGS_SQL = (
+    f"WITH {ALN_SPANS_CTE}, k AS (SELECT *, map_from_entries(list_filter(map_entries(coalesce(tags, MAP {{}})), "
+    " lambda e: e.key IN ('X0'))) AS kept FROM d) "
+    "SELECT rg_id, qname, read_no, flag, pos, kept, "
+    "CAST(cardinality(coalesce(tags, MAP {}) ) - cardinality(kept) AS INTEGER) AS n_dropped FROM k"
+)
+
+READ_FILTERS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM alignments), r AS (SELECT rg_id, CASE "
+    " WHEN flag & 4 <> 0 THEN 'unmapped' WHEN flag & 256 <> 0 THEN 'secondary' "
+    " WHEN flag & 2048 <> 0 THEN 'supplementary' WHEN flag & 512 <> 0 THEN 'qc_fail' "
+    " WHEN flag & 1024 <> 0 THEN 'duplicate' WHEN mapq < 20 THEN 'low_mapq' ELSE 'kept' END AS reason FROM d) "
+    "SELECT rg_id, reason, count(*) AS n FROM r GROUP BY rg_id, reason"
+)
+
+ALIGNMENT_STATS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM alignments), g AS (SELECT rg_id, contig, count(*) AS records, "
+    " count(*) FILTER (WHERE flag & 2304 = 0) AS \"primary\", count(*) FILTER (WHERE flag & 256 <> 0) AS secondary, "
+    " count(*) FILTER (WHERE flag & 2048 <> 0) AS supplementary, count(*) FILTER (WHERE flag & 4 <> 0) AS unmapped, "
+    " count(*) FILTER (WHERE flag & 8 <> 0 AND flag & 4 = 0) AS mate_unmapped, "
+    " count(*) FILTER (WHERE flag & 512 <> 0) AS qc_fail, "
+    " avg(mapq) FILTER (WHERE flag & 2304 = 0 AND flag & 4 = 0) AS mean_mapq FROM d GROUP BY rg_id, contig) "
+    "SELECT *, \"primary\" / sum(\"primary\") OVER (PARTITION BY rg_id) AS reads_share FROM g"
+)
+
+# Primary rows of each template side by side: r1 and r2 (each null when absent).
+_TEMPLATE_CTE = (
+    "p AS (SELECT * FROM a WHERE flag & 2304 = 0), "
+    "t AS (SELECT coalesce(r1.rg_id, r2.rg_id) AS rg_id, coalesce(r1.qname, r2.qname) AS qname, "
+    " r1.flag & 4 = 0 AS m1, r2.flag & 4 = 0 AS m2, r1.contig AS c1, r2.contig AS c2, r1.pos AS p1, r2.pos AS p2, "
+    " r1.\"end\" AS e1, r2.\"end\" AS e2, r1.strand AS s1, r2.strand AS s2, r1.five_prime AS f1, "
+    " r2.five_prime AS f2, r1.mapq AS q1, r2.mapq AS q2, r1.flag AS flag1 "
+    " FROM (SELECT * FROM p WHERE read_no = 1) r1 FULL JOIN (SELECT * FROM p WHERE read_no = 2) r2 "
+    " ON r1.rg_id = r2.rg_id AND r1.qname = r2.qname), "
+    "tp AS (SELECT *, CASE WHEN coalesce(m1 AND m2 AND c1 = c2, false) THEN greatest(e1, e2) - least(p1, p2) + 1 "
+    " ELSE 0 END AS span, CASE WHEN NOT coalesce(m1 AND m2 AND c1 = c2, false) THEN NULL WHEN s1 = s2 THEN 'TANDEM' "
+    " WHEN (CASE WHEN s1 = '+' THEN f1 ELSE f2 END) <= (CASE WHEN s1 = '+' THEN f2 ELSE f1 END) THEN 'FR' "
+    " ELSE 'RF' END AS orientation FROM t)"
+)
+
+PAIR_ORIENTATION_SQL = (
+    f"WITH {ALN_SPANS_CTE}, {_TEMPLATE_CTE} SELECT rg_id, qname, c1 AS contig, orientation FROM tp "
+    "WHERE orientation IS NOT NULL"
+)
+
+MATE_INFO_SQL = (
+    f"WITH {ALN_SPANS_CTE}, p AS (SELECT * FROM a WHERE flag & 2304 = 0) "
+    "SELECT x.rg_id, x.qname, x.read_no, "
+    "CASE WHEN y.flag & 4 = 0 THEN y.contig END AS mate_contig, CASE WHEN y.flag & 4 = 0 THEN y.pos END AS mate_pos, "
+    "CASE WHEN y.flag & 4 = 0 THEN y.flag & 16 <> 0 END AS mate_reverse, "
+    "CASE WHEN y.flag & 4 = 0 THEN y.cigar END AS mate_cigar, "
+    "CASE WHEN x.flag & 4 = 0 AND y.flag & 4 = 0 AND x.contig = y.contig THEN "
+    " (greatest(x.\"end\", y.\"end\") - least(x.pos, y.pos) + 1) * "
+    " CASE WHEN x.pos < y.pos OR (x.pos = y.pos AND x.read_no = 1) THEN 1 ELSE -1 END ELSE 0 END AS tlen "
+    "FROM p x LEFT JOIN p y ON x.rg_id = y.rg_id AND x.qname = y.qname AND x.read_no <> y.read_no"
+)
+
+_FR_VALUES_CTE = "v AS (SELECT rg_id, abs(span) AS x FROM tp WHERE orientation = 'FR' AND q1 >= 20 AND q2 >= 20)"
+
+INSERT_SIZE_STATS_SQL = (
+    f"WITH {ALN_SPANS_CTE}, {_TEMPLATE_CTE}, {_FR_VALUES_CTE} "
+    "SELECT rg_id, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS sd, quantile_cont(x, 0.25) AS q1, "
+    "quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY rg_id"
+)
+
+PROPER_PAIRS_SQL = (
+    f"WITH {ALN_SPANS_CTE}, {_TEMPLATE_CTE}, {_FR_VALUES_CTE}, "
+    "f AS (SELECT rg_id, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY rg_id) "
+    "SELECT tp.rg_id, tp.qname, coalesce(tp.orientation = 'FR' AND abs(tp.span) BETWEEN f.q1 - 3 * (f.q3 - f.q1) "
+    " AND f.q3 + 3 * (f.q3 - f.q1), false) AS proper, tp.flag1 & 2 <> 0 AS stored_proper "
+    "FROM tp LEFT JOIN f ON tp.rg_id = f.rg_id"
+)
+
+KNOWN_SITES_UNION_SQL = (
+    "SELECT contig, pos, \"end\", ref, alt, list_sort(list(DISTINCT source)) AS sources, "
+    "CAST(count(DISTINCT source) AS INTEGER) AS n_sources FROM known_sites GROUP BY contig, pos, \"end\", ref, alt"
+)
+
+START_DOWNSAMPLING_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM alignments), r AS (SELECT rg_id, qname, read_no, contig, pos, "
+    " row_number() OVER (PARTITION BY rg_id, contig, pos ORDER BY md5(qname || '/' || read_no), qname) AS rn "
+    " FROM d WHERE flag & 2304 = 0 AND flag & 4 = 0) "
+    "SELECT rg_id, qname, read_no, contig, pos FROM r WHERE rn <= 50"
+)

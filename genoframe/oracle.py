@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import meta, runs
+from genoframe.operators import alignments, meta, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -26,4 +26,18 @@ ORACLE_SQL: dict[str, str] = {
     "step_report": runs.STEP_REPORT_SQL,
     "failed_steps": runs.FAILED_STEPS_SQL,
     "provenance_chain": runs.PROVENANCE_CHAIN_SQL,
+    "cigar_spans": alignments.CIGAR_SPANS_SQL,
+    "unclipped_five_prime": alignments.UNCLIPPED_FIVE_PRIME_SQL,
+    "region_query": alignments.REGION_QUERY_SQL,
+    "indel_limit": alignments.INDEL_LIMIT_SQL,
+    "contaminant_unmapping": alignments.CONTAMINANT_UNMAPPING_SQL,
+    "retained_tags": alignments.RETAINED_TAGS_SQL,
+    "read_filters": alignments.READ_FILTERS_SQL,
+    "alignment_stats": alignments.ALIGNMENT_STATS_SQL,
+    "pair_orientation": alignments.PAIR_ORIENTATION_SQL,
+    "mate_info": alignments.MATE_INFO_SQL,
+    "insert_size_stats": alignments.INSERT_SIZE_STATS_SQL,
+    "proper_pairs": alignments.PROPER_PAIRS_SQL,
+    "known_sites_union": alignments.KNOWN_SITES_UNION_SQL,
+    "start_downsampling": alignments.START_DOWNSAMPLING_SQL,
 }
