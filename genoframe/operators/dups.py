@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions import seq as S
+from genoframe.functions.ids import EDGE_SPACE
 from genoframe.operators.alignments import with_five_prime
 from genoframe.operators.common import distinct_rows, sized_broadcast, with_library
 
@@ -240,3 +241,108 @@ def _merge_counts(tables: list[DataFrame], key: str, cols: list[str]) -> DataFra
         t = t.select(key, *[F.col(c).cast("bigint").alias(c) for c in cols if c in t.columns])
         out = t if out is None else out.unionByName(t, allowMissingColumns=True)
     return out.groupBy(key).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+# --- reference SQL (DuckDB) of the duplicate reports ------------------------------------------------------
+
+def _dup_sql_ctes(group: str = "library") -> str:
+    from genoframe.operators.alignments import ALN_SPANS_CTE
+    from genoframe.operators.meta import _EDGE, _sql_blank
+
+    return (
+        f"{ALN_SPANS_CTE}, "
+        f"libs AS (SELECT regexp_replace(read_group_id, '{_EDGE}', '', 'g') AS rg_key, min(library_name) AS library "
+        " FROM (SELECT DISTINCT " + _sql_blank("read_group_id") + ", " + _sql_blank("library_name")
+        + " FROM sample_sheet) GROUP BY 1), "
+        "r AS (SELECT a.rg_id, a.qname, a.read_no, a.flag, a.contig, a.five_prime, a.strand, l.library, c.ord, "
+        f" a.flag & 4 = 0 AS mapped, "
+        " coalesce(list_sum(list_filter(list_transform(string_split(a.qual, ''), lambda ch: ord(ch) - 33), "
+        f"  lambda q: q >= {MIN_SCORE_QUAL})), 0) AS score "
+        f" FROM a LEFT JOIN libs l ON regexp_replace(a.rg_id, '{_EDGE}', '', 'g') = l.rg_key "
+        " LEFT JOIN contigs c ON a.contig = c.contig WHERE a.flag & 2304 = 0), "
+        "t AS (SELECT coalesce(x.rg_id, y.rg_id) AS rg_id, coalesce(x.qname, y.qname) AS qname, "
+        f" coalesce(x.library, y.library) AS library, x.mapped AS m1, y.mapped AS m2, "
+        " {'o': coalesce(x.ord, 1073741824), 'p': x.five_prime, 's': x.strand, 'c': x.contig} AS e1, "
+        " {'o': coalesce(y.ord, 1073741824), 'p': y.five_prime, 's': y.strand, 'c': y.contig} AS e2, "
+        " x.score + y.score AS score "
+        " FROM (SELECT * FROM r WHERE read_no = 1) x FULL JOIN (SELECT * FROM r WHERE read_no = 2) y "
+        " ON x.rg_id = y.rg_id AND x.qname = y.qname), "
+        f"pairs AS (SELECT rg_id, qname, library, {group} AS grp, least(e1, e2) AS lo, greatest(e1, e2) AS hi, score "
+        " FROM t WHERE m1 AND m2), "
+        "ranked AS (SELECT *, count(*) OVER (PARTITION BY grp, lo, hi) AS set_size, "
+        " row_number() OVER (PARTITION BY grp, lo, hi ORDER BY score DESC, qname, rg_id) > 1 AS is_duplicate "
+        " FROM pairs), "
+        "frags AS (SELECT r.* FROM r WHERE r.mapped AND (r.flag & 8 <> 0 OR NOT EXISTS (SELECT 1 FROM r m "
+        " WHERE m.rg_id = r.rg_id AND m.qname = r.qname AND m.read_no <> r.read_no))), "
+        "pair_ends AS (SELECT DISTINCT library, lo.c AS contig, lo.p AS five_prime, lo.s AS strand FROM pairs "
+        " UNION SELECT DISTINCT library, hi.c, hi.p, hi.s FROM pairs), "
+        "frag_marks AS (SELECT f.rg_id, f.qname, f.read_no, f.library, EXISTS (SELECT 1 FROM pair_ends e WHERE "
+        " e.library IS NOT DISTINCT FROM f.library AND e.contig = f.contig AND e.five_prime = f.five_prime "
+        " AND e.strand = f.strand) OR row_number() OVER (PARTITION BY f.library, f.contig, f.five_prime, f.strand "
+        " ORDER BY f.score DESC, f.rg_id, f.qname, f.read_no) > 1 AS is_duplicate FROM frags f), "
+        "optical_sets AS (SELECT grp, lo, hi, count(*) - count(*) FILTER (WHERE brk) AS optical FROM ("
+        " SELECT grp, lo, hi, tile, coalesce(rw - lag(rw) OVER (PARTITION BY grp, lo, hi, tile ORDER BY rw) > 3, true)"
+        "  AS brk FROM (SELECT grp, lo, hi, "
+        f"  regexp_extract(qname, '{OPTICAL_NAME_PATTERN}', 1) AS tile, "
+        f"  CAST(nullif(regexp_extract(qname, '{OPTICAL_NAME_PATTERN}', 2), '') AS BIGINT) AS rw FROM pairs) "
+        "  WHERE tile <> '') GROUP BY grp, lo, hi)"
+    )
+
+
+DUPLICATE_MARKING_SQL = (
+    f"WITH {_dup_sql_ctes()}, marks AS ("
+    " SELECT r.rg_id, r.qname, r.read_no, k.is_duplicate FROM r JOIN ranked k USING (rg_id, qname) WHERE r.mapped "
+    " UNION ALL SELECT rg_id, qname, read_no, is_duplicate FROM frag_marks) "
+    "SELECT r.rg_id, r.qname, r.read_no, coalesce(bool_or(m.is_duplicate), false) AS is_duplicate FROM r "
+    "LEFT JOIN marks m USING (rg_id, qname, read_no) GROUP BY r.rg_id, r.qname, r.read_no"
+)
+
+FRAGMENT_DUPLICATES_SQL = f"WITH {_dup_sql_ctes()} SELECT rg_id, qname, read_no, is_duplicate FROM frag_marks"
+
+DUP_HISTOGRAM_SQL = (
+    f"WITH {_dup_sql_ctes()}, sets AS (SELECT grp, lo, hi, CAST(count(*) AS INTEGER) AS set_size FROM pairs "
+    " GROUP BY grp, lo, hi) SELECT grp AS library, set_size, count(*) AS n_sets FROM sets GROUP BY grp, set_size"
+)
+
+OPTICAL_DUPLICATES_SQL = (
+    f"WITH {_dup_sql_ctes()}, l AS (SELECT DISTINCT library FROM pairs) "
+    "SELECT l.library, count(o.grp) FILTER (WHERE o.optical > 0) AS n_sets_with_optical, "
+    "CAST(coalesce(sum(o.optical), 0) AS BIGINT) AS optical_pair_dups "
+    "FROM l LEFT JOIN optical_sets o ON o.grp IS NOT DISTINCT FROM l.library GROUP BY l.library"
+)
+
+DUP_METRICS_SQL = (
+    f"WITH {_dup_sql_ctes()}, "
+    f"allrows AS (SELECT d.flag, l.library FROM d LEFT JOIN libs l "
+    f" ON regexp_replace(d.rg_id, '{EDGE_SPACE}', '', 'g') = l.rg_key), "
+    "u AS ("
+    " SELECT library, 0 AS ue, 0 AS pe, CAST(count(*) FILTER (WHERE flag & 2304 <> 0) AS BIGINT) AS ss, "
+    "  CAST(count(*) FILTER (WHERE flag & 2304 = 0 AND flag & 4 <> 0) AS BIGINT) AS um, 0 AS ud, 0 AS pd, 0 AS od "
+    "  FROM allrows GROUP BY library "
+    " UNION ALL SELECT library, 0, count(*), 0, 0, 0, count(*) FILTER (WHERE is_duplicate), 0 FROM ranked "
+    "  GROUP BY library "
+    " UNION ALL SELECT library, count(*), 0, 0, 0, count(*) FILTER (WHERE is_duplicate), 0, 0 FROM frag_marks "
+    "  GROUP BY library "
+    " UNION ALL SELECT grp, 0, 0, 0, 0, 0, 0, sum(optical) FROM optical_sets GROUP BY grp), "
+    "m AS (SELECT library, CAST(sum(ue) AS BIGINT) AS unpaired_examined, CAST(sum(pe) AS BIGINT) AS pairs_examined, "
+    " CAST(sum(ss) AS BIGINT) AS secondary_supplementary, CAST(sum(um) AS BIGINT) AS unmapped, "
+    " CAST(sum(ud) AS BIGINT) AS unpaired_dups, CAST(sum(pd) AS BIGINT) AS pair_dups, "
+    " CAST(sum(od) AS BIGINT) AS optical_pair_dups FROM u GROUP BY library) "
+    "SELECT *, CASE WHEN unpaired_examined + 2 * pairs_examined > 0 THEN (unpaired_dups + 2 * pair_dups) / "
+    " (unpaired_examined + 2 * pairs_examined) END AS percent_duplication FROM m"
+)
+
+DUPLICATES_ACROSS_GROUPS_SQL = (
+    f"WITH {_dup_sql_ctes()}, "
+    "multi AS (SELECT grp AS library, count(*) FILTER (WHERE n_rg >= 2) AS n FROM (SELECT grp, lo, hi, "
+    " count(DISTINCT rg_id) AS n_rg FROM pairs GROUP BY grp, lo, hi) GROUP BY grp), "
+    "dl AS (SELECT library, count(*) FILTER (WHERE is_duplicate) AS n FROM ranked GROUP BY library), "
+    "g AS (SELECT library, rg_id, lo, hi, score, qname FROM pairs), "
+    "gr AS (SELECT library, row_number() OVER (PARTITION BY rg_id, lo, hi ORDER BY score DESC, qname) > 1 AS dup "
+    " FROM g), "
+    "dg AS (SELECT library, count(*) FILTER (WHERE dup) AS n FROM gr GROUP BY library), "
+    "u AS (SELECT library, n AS a, 0 AS b, 0 AS c FROM multi UNION ALL SELECT library, 0, n, 0 FROM dl "
+    " UNION ALL SELECT library, 0, 0, n FROM dg) "
+    "SELECT library, CAST(sum(a) AS BIGINT) AS n_sets_multi_group, CAST(sum(b) AS BIGINT) AS dups_library, "
+    "CAST(sum(c) AS BIGINT) AS dups_group FROM u GROUP BY library"
+)

@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, meta, runs
+from genoframe.operators import alignments, dups, meta, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -40,4 +40,10 @@ ORACLE_SQL: dict[str, str] = {
     "proper_pairs": alignments.PROPER_PAIRS_SQL,
     "known_sites_union": alignments.KNOWN_SITES_UNION_SQL,
     "start_downsampling": alignments.START_DOWNSAMPLING_SQL,
+    "duplicate_marking": dups.DUPLICATE_MARKING_SQL,
+    "fragment_duplicates": dups.FRAGMENT_DUPLICATES_SQL,
+    "dup_histogram": dups.DUP_HISTOGRAM_SQL,
+    "optical_duplicates": dups.OPTICAL_DUPLICATES_SQL,
+    "dup_metrics": dups.DUP_METRICS_SQL,
+    "duplicates_across_groups": dups.DUPLICATES_ACROSS_GROUPS_SQL,
 }

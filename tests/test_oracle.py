@@ -13,7 +13,9 @@ from conftest import data_dir
 
 # Reports that pair the two reads of a template: the small odd tables hold reads with two different
 # primary rows and mapped rows without contig or position, where pairing has no single right answer.
-PAIR_LEVEL = {"mate_info", "pair_orientation", "insert_size_stats", "proper_pairs", "primary_most_distant"}
+PAIR_LEVEL = {"mate_info", "pair_orientation", "insert_size_stats", "proper_pairs", "primary_most_distant",
+              "duplicate_marking", "fragment_duplicates", "dup_histogram", "optical_duplicates", "dup_metrics",
+              "duplicates_across_groups"}
 
 
 def job(name):
