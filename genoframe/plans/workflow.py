@@ -265,44 +265,54 @@ def gvcf_region(spark: SparkSession, records_path: str, sample: str, contig: str
 # --- the whole unit -------------------------------------------------------------------------------------
 
 def run_units(spark: SparkSession, folder: str, out: str) -> dict:
-    """Run every unit of the sheet from read files to GVCF; returns row counts per step."""
+    """Run every unit with read files from FASTQ text to GVCF, writing each step's table under `out`.
+
+    All units run in one job, partitioned by unit and position. Aligned and merged
+    reads are written before duplicate marking so the aligner runs once; the
+    later barriers are those of the steps themselves.
+    """
     t = Tables(spark, folder)
-    build_run_inputs(spark, t.sample_sheet, t.file_inventory, f"{out}/inputs")
     unmapped_reads_step(t.fastq_lines, t.sample_sheet, out)
     reads = spark.read.parquet(f"{out}/unmapped")
-    aligned = align_reads(reads, t.ref_bins, t.contigs)
-    merged = merge_alignments(reads, aligned, t.contigs)
+    align_reads(reads, t.ref_bins, t.contigs).write.mode("overwrite").parquet(f"{out}/aligned")
+    aligned = spark.read.parquet(f"{out}/aligned")
+    merge_alignments(reads, aligned, t.contigs).write.mode("overwrite").parquet(f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
     marked = mark_duplicates_step(merged, t.sample_sheet, t.contigs, out)
     fixed = fix_tags_step(marked, t.ref_bins, t.contigs, out)
     counts = recalibration_report_step(fixed, t.ref_bins, t.known_sites, out)
     apply_recalibration_step(fixed, counts, out)
     recal = spark.read.parquet(f"{out}/recalibrated")
     call_step(recal, t.ref_bins, t.sample_sheet, t.contigs, out)
-    return {"reads": reads.count(), "gvcf_records": spark.read.parquet(f"{out}/gvcf_records").count()}
+    return {"out": out}
+
+
+def stage_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per read group, the row count of every stage table a workflow run wrote under `out`."""
+    r = spark.read
+    stages = [
+        ("unmapped_reads", r.parquet(f"{out}/unmapped")),
+        ("aligned_records", r.parquet(f"{out}/aligned").filter(S.is_mapped())),
+        ("merged_mapped_reads", r.parquet(f"{out}/merged").filter(S.is_mapped())),
+        ("duplicate_reads", r.parquet(f"{out}/marked").filter(S.has("flag", S.DUPLICATE) & S.is_primary())),
+        ("recalibration_bases", r.parquet(f"{out}/recal_counts").withColumnRenamed("obs", "_w")),
+        ("gvcf_records", r.parquet(f"{out}/gvcf_records")),
+    ]
+    parts = []
+    for name, df in stages:
+        w = F.col("_w") if "_w" in df.columns else F.lit(1)
+        parts.append(df.groupBy("rg_id").agg(F.sum(w).cast("bigint").alias("n")).withColumn("stage", F.lit(name)))
+    outdf = parts[0]
+    for p in parts[1:]:
+        outdf = outdf.unionByName(p)
+    return outdf.select("rg_id", "stage", "n")
 
 
 def unit_workflow(spark: SparkSession, folder: str) -> DataFrame:
-    """Per unit, the record counts of each workflow stage computed from the unit's own read files."""
-    t = Tables(spark, folder)
-    reads = RD.unmapped_reads(t.fastq_lines, t.sample_sheet)
-    aligned = align_reads(reads, t.ref_bins, t.contigs)
-    merged = merge_alignments(reads, aligned, t.contigs)
-    flags = D.duplicate_flags(merged, t.sample_sheet, t.contigs)
-    counts = RC.covariate_counts(merged, t.ref_bins, t.known_sites)
-    per_rg = [
-        reads.groupBy("rg_id").agg(F.count("*").alias("n")).withColumn("stage", F.lit("unmapped_reads")),
-        aligned.filter(S.is_mapped()).groupBy("rg_id").agg(F.count("*").alias("n")).withColumn(
-            "stage", F.lit("aligned_records")),
-        merged.filter(S.is_mapped()).groupBy("rg_id").agg(F.count("*").alias("n")).withColumn(
-            "stage", F.lit("merged_mapped_reads")),
-        flags.filter("is_duplicate").groupBy("rg_id").agg(F.count("*").alias("n")).withColumn(
-            "stage", F.lit("duplicate_reads")),
-        counts.groupBy("rg_id").agg(F.sum("obs").alias("n")).withColumn("stage", F.lit("recalibration_bases")),
-    ]
-    out = per_rg[0]
-    for p in per_rg[1:]:
-        out = out.unionByName(p)
-    return out.select("rg_id", "stage", F.col("n").cast("bigint").alias("n"))
+    """Run the whole workflow for every unit and report per unit the row count of each stage table."""
+    out = scratch_path(spark, "unit-workflow")
+    run_units(spark, folder, out)
+    return stage_counts(spark, out)
 
 
 def cohort_submission(spark: SparkSession, folder: str) -> DataFrame:
