@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genoframe.functions import seq as S
 from genoframe.operators.alignments import filter_reason
 from genoframe.operators.bases import deletion_positions, explode_bases, reads_with_reference
-from genoframe.operators.common import consecutive_runs, sized_broadcast, units_of_sheet
+from genoframe.operators.common import consecutive_runs, sized_broadcast, stage, units_of_sheet
 from genoframe.functions.ids import strip_unicode
 from genoframe.operators.dups import duplicate_flags
 
@@ -82,7 +82,7 @@ PILEUP_COLS = ["rg_id", "contig", "ref_pos", "ref_base", "depth", "n_a", "n_c",
 
 
 def pileup_for(aln, ref_bins, sheet, contigs, min_mapq: int = 20, min_base_q: int = 10) -> DataFrame:
-    return wide_pileup(calling_reads(aln, ref_bins, sheet, contigs, min_mapq), min_base_q)
+    return stage(wide_pileup(calling_reads(aln, ref_bins, sheet, contigs, min_mapq), min_base_q))
 
 
 def locus_pileup(aln, ref_bins, sheet, contigs, min_mapq: int = 20, min_base_q: int = 10) -> DataFrame:

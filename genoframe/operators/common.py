@@ -106,3 +106,14 @@ def consecutive_runs(df: DataFrame, part_cols: list[str], pos: str, label: str,
         F.min("start").alias("start"), F.max("end").alias("end"),
         *[fn[k](name).alias(name) for name, (k, c) in aggs.items()],
     ).drop("_run")
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a report (pileups,
+    duplicate inputs, covariate counts): the branches read the written table
+    instead of each recomputing the scans and shuffles behind it, and a lost
+    executor costs a re-read, not a recomputation of the whole lineage.
+    """
+    return df.checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genoframe.functions import seq as S
 from genoframe.functions.ids import EDGE_SPACE
 from genoframe.operators.alignments import with_five_prime
-from genoframe.operators.common import distinct_rows, sized_broadcast, with_library
+from genoframe.operators.common import distinct_rows, sized_broadcast, stage, with_library
 
 # Read names carry the tile (flowcell, lane, column) and the row inside it.
 OPTICAL_NAME_PATTERN = r"^(.*L[0-9]+C[0-9]+)R([0-9]+)[0-9]{7}$"
@@ -30,9 +30,9 @@ def _primary_reads(aln: DataFrame, sheet: DataFrame, contigs: DataFrame) -> Data
     ords = sized_broadcast(contigs.select("contig", "ord"))
     d = d.join(ords, "contig", "left")
     d = with_five_prime(d)
-    return d.withColumn("score", F.expr(S.quality_sum_expr("qual", MIN_SCORE_QUAL))).select(
+    return stage(d.withColumn("score", F.expr(S.quality_sum_expr("qual", MIN_SCORE_QUAL))).select(
         "rg_id", "qname", "read_no", "flag", "library", "contig", "ord", "strand", "five_prime", "score",
-        S.is_mapped().alias("mapped"))
+        S.is_mapped().alias("mapped")))
 
 
 def _templates(reads: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from genoframe.functions import seq as S
 from genoframe.functions.cigar import walk_expr
 from genoframe.operators.bases import explode_bases, reads_with_reference
-from genoframe.operators.common import sized_broadcast
+from genoframe.operators.common import sized_broadcast, stage
 
 RECAL_EXCLUDE = S.UNMAPPED | S.SECONDARY | S.QC_FAIL | S.DUPLICATE | S.SUPPLEMENTARY
 MIN_BASE_Q = 6
@@ -37,8 +37,8 @@ def recal_bases(reads: DataFrame, min_q: int = MIN_BASE_Q) -> DataFrame:
 def covariate_counts(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
     """(rg_id, qual, cycle, context, obs, errors): the compact table all reports derive from."""
     b = recal_bases(recal_reads(aln, ref_bins, sites))
-    return b.groupBy("rg_id", "qual", "cycle", "context").agg(
-        F.count("*").alias("obs"), F.count_if(F.col("base") != F.col("ref_base")).alias("errors"))
+    return stage(b.groupBy("rg_id", "qual", "cycle", "context").agg(
+        F.count("*").alias("obs"), F.count_if(F.col("base") != F.col("ref_base")).alias("errors")))
 
 
 def tables_from_counts(c: DataFrame) -> DataFrame:
