@@ -110,7 +110,8 @@ def _attach_long(r: DataFrame, ref_bins: DataFrame, sites, bin_size: int, cols)
 
 
 def reference_bases(aln: DataFrame, ref_bins: DataFrame) -> DataFrame:
-    d = distinct_rows(aln).filter((F.col("flag").bitwiseAND(4) == 0) & F.col("cigar").isNotNull())
+    d = distinct_rows(aln).filter((F.col("flag").bitwiseAND(4) == 0) & F.col("cigar").isNotNull()
+                                  & F.col("contig").isNotNull() & F.col("pos").isNotNull())
     d = with_spans(d).select("rg_id", "qname", "read_no", "flag", "contig", "pos", "end")
     return attach_reference(d, ref_bins).select("rg_id", "qname", "read_no", "flag", "pos", "ref_seq")
 

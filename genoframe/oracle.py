@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, dups, meta, runs
+from genoframe.operators import alignments, bases, dups, meta, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -46,4 +46,7 @@ ORACLE_SQL: dict[str, str] = {
     "optical_duplicates": dups.OPTICAL_DUPLICATES_SQL,
     "dup_metrics": dups.DUP_METRICS_SQL,
     "duplicates_across_groups": dups.DUPLICATES_ACROSS_GROUPS_SQL,
+    "base_observations": bases.BASE_OBSERVATIONS_SQL,
+    "known_site_masking": bases.KNOWN_SITE_MASKING_SQL,
+    "reference_bases": bases.REFERENCE_BASES_SQL,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 import decimal
 import math
 import os
@@ -58,7 +59,8 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     want = rows_of(cur.fetchall())
     assert df.columns == want_cols, f"columns {df.columns} != {want_cols}"
     if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
+        g, w = Counter(got), Counter(want)
+        extra = sorted((g - w).elements(), key=repr)[:5]
+        missing = sorted((w - g).elements(), key=repr)[:5]
         raise AssertionError(f"{len(got)} vs {len(want)} rows; only in Spark: {extra}; only in SQL: {missing}")
     return len(got)
