@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, bases, dups, meta, runs
+from genoframe.operators import alignments, bases, dups, meta, reads, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -49,4 +49,7 @@ ORACLE_SQL: dict[str, str] = {
     "base_observations": bases.BASE_OBSERVATIONS_SQL,
     "known_site_masking": bases.KNOWN_SITE_MASKING_SQL,
     "reference_bases": bases.REFERENCE_BASES_SQL,
+    "fastq_records": reads.FASTQ_RECORDS_SQL,
+    "quality_encoding": reads.QUALITY_ENCODING_SQL,
+    "read_pairs": reads.READ_PAIRS_SQL,
 }
