@@ -116,4 +116,7 @@ def stage(df: DataFrame) -> DataFrame:
     instead of each recomputing the scans and shuffles behind it, and a lost
     executor costs a re-read, not a recomputation of the whole lineage.
     """
+    from genoframe.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
