@@ -418,3 +418,81 @@ def start_downsampling(aln: DataFrame, n: int = 50, salts: int = 64) -> DataFram
     w2 = Window.partitionBy("rg_id", "contig", "pos").orderBy(*order)
     d = d.withColumn("_r2", F.row_number().over(w2)).filter(F.col("_r2") <= n)
     return d.select("rg_id", "qname", "read_no", "contig", "pos")
+
+
+# --- reference SQL (DuckDB) of the calling reports -----------------------------------------------------------
+
+def _calling_sql_ctes() -> str:
+    from genoframe.operators.bases import _bases_sql_ctes
+    from genoframe.operators.dups import _dup_sql_ctes
+
+    dup_reads = (
+        "SELECT r.rg_id, r.qname, r.read_no FROM r JOIN ranked k USING (rg_id, qname) WHERE r.mapped AND k.is_duplicate "
+        "UNION SELECT rg_id, qname, read_no FROM frag_marks WHERE is_duplicate"
+    )
+    keep = (f"AND flag & 1536 = 0 AND mapq >= 20 AND (rg_id, qname, read_no) NOT IN ({dup_reads})")
+    return (
+        f"{_dup_sql_ctes()}, {_bases_sql_ctes(keep, spans=False)}, "
+        "counted AS (SELECT * FROM obs WHERE qual >= 10), "
+        "dels AS (SELECT pr.rg_id, pr.contig, pr.pos + x.r0 + x.j AS ref_pos FROM (SELECT *, unnest(range(len)) AS j "
+        " FROM w WHERE op = 'D') x JOIN pr USING (rid)), "
+        "loci AS (SELECT rg_id, contig, ref_pos FROM counted UNION SELECT rg_id, contig, ref_pos FROM dels), "
+        "bagg AS (SELECT rg_id, contig, ref_pos, count(*) AS depth, "
+        + ", ".join(f"count(*) FILTER (WHERE base = '{x}') AS n_{x.lower()}" for x in LETTERS)
+        + ", count(*) FILTER (WHERE base NOT IN ('A','C','G','T')) AS n_n, "
+        " count(*) FILTER (WHERE strand = '+') AS n_fwd, count(*) FILTER (WHERE strand = '-') AS n_rev, "
+        " avg(qual) AS mean_q, sqrt(avg(CAST(mapq AS DOUBLE) * mapq)) AS rms_mapq FROM counted "
+        " GROUP BY rg_id, contig, ref_pos), "
+        "dagg AS (SELECT rg_id, contig, ref_pos, count(*) AS n_del FROM dels GROUP BY rg_id, contig, ref_pos), "
+        "pile AS (SELECT l.rg_id, l.contig, l.ref_pos, upper(substring(g.cs, CAST(l.ref_pos AS INTEGER), 1)) AS ref_base, "
+        " CAST(coalesce(b.depth, 0) AS INTEGER) AS depth, "
+        + ", ".join(f"CAST(coalesce(b.n_{x}, 0) AS INTEGER) AS n_{x}" for x in ("a", "c", "g", "t", "n", "fwd", "rev"))
+        + ", CAST(coalesce(d.n_del, 0) AS INTEGER) AS n_del, b.mean_q, b.rms_mapq FROM loci l "
+        " LEFT JOIN bagg b USING (rg_id, contig, ref_pos) LEFT JOIN dagg d USING (rg_id, contig, ref_pos) "
+        " LEFT JOIN genome g ON g.contig = l.contig), "
+        "cand AS (SELECT rg_id, contig, ref_pos, ref_base, alt, CAST(n AS INTEGER) AS n, n / depth AS frac FROM ("
+        + " UNION ALL ".join(f"SELECT *, '{x}' AS alt, n_{x.lower()} AS n FROM pile" for x in LETTERS)
+        + ") WHERE ref_base IN ('A','C','G','T') AND alt <> ref_base AND n >= 2 AND n / depth >= 0.2), "
+        "site AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rg_id, contig, ref_pos ORDER BY n DESC, alt) "
+        " AS rk FROM cand) WHERE rk = 1), "
+        "lik AS (SELECT c.rg_id, c.contig, c.ref_pos, s.ref_base AS ref, s.alt, "
+        " power(10, -c.qual / 10.0) AS e, c.base FROM counted c JOIN site s USING (rg_id, contig, ref_pos) "
+        " WHERE c.base IN ('A','C','G','T')), "
+        "lp AS (SELECT *, CASE WHEN base = ref THEN 1 - e ELSE e / 3 END AS p_r, "
+        " CASE WHEN base = alt THEN 1 - e ELSE e / 3 END AS p_a FROM lik), "
+        "gl AS (SELECT rg_id, contig, ref_pos, ref, alt, "
+        " CAST(sum(round(1e6 * log10(p_r))) AS BIGINT) AS gl_rr, "
+        " CAST(sum(round(1e6 * log10((p_r + p_a) / 2))) AS BIGINT) AS gl_ra, "
+        " CAST(sum(round(1e6 * log10(p_a))) AS BIGINT) AS gl_aa FROM lp GROUP BY rg_id, contig, ref_pos, ref, alt), "
+        "pl AS (SELECT *, CAST(round(-10 * (gl_rr - greatest(gl_rr, gl_ra, gl_aa)) / 1e6) AS INTEGER) AS p0, "
+        " CAST(round(-10 * (gl_ra - greatest(gl_rr, gl_ra, gl_aa)) / 1e6) AS INTEGER) AS p1, "
+        " CAST(round(-10 * (gl_aa - greatest(gl_rr, gl_ra, gl_aa)) / 1e6) AS INTEGER) AS p2 FROM gl), "
+        "calls AS (SELECT rg_id, contig, ref_pos, ref, alt, "
+        " CASE WHEN p0 = 0 THEN '0/0' WHEN p1 = 0 THEN '0/1' ELSE '1/1' END AS gt, [p0, p1, p2] AS pl, "
+        " CAST(least(list_sort([p0, p1, p2])[2], 99) AS INTEGER) AS gq, "
+        " CASE WHEN p0 = 0 THEN 0 ELSE p0 END AS qual FROM pl)"
+    )
+
+
+LOCUS_PILEUP_SQL = (
+    f"WITH {_calling_sql_ctes()} SELECT rg_id, contig, ref_pos, ref_base, depth, n_a, n_c, n_g, n_t, n_n, n_fwd, "
+    "n_rev, n_del, mean_q, rms_mapq FROM pile"
+)
+
+ALLELE_CANDIDATES_SQL = f"WITH {_calling_sql_ctes()} SELECT rg_id, contig, ref_pos, alt, n, frac FROM cand"
+
+GENOTYPE_LIKELIHOODS_SQL = f"WITH {_calling_sql_ctes()} SELECT * FROM gl"
+
+GENOTYPE_CALLS_SQL = f"WITH {_calling_sql_ctes()} SELECT * FROM calls"
+
+SITE_ANNOTATIONS_SQL = (
+    f"WITH {_calling_sql_ctes()} SELECT c.rg_id, c.contig, c.ref_pos, p.depth AS dp, "
+    "[CAST(CASE c.ref WHEN 'A' THEN p.n_a WHEN 'C' THEN p.n_c WHEN 'G' THEN p.n_g ELSE p.n_t END AS INTEGER), "
+    " CAST(CASE c.alt WHEN 'A' THEN p.n_a WHEN 'C' THEN p.n_c WHEN 'G' THEN p.n_g ELSE p.n_t END AS INTEGER)] AS ad, "
+    "p.rms_mapq AS mq, "
+    "CAST((SELECT count(*) FROM counted k WHERE k.rg_id = c.rg_id AND k.contig = c.contig AND k.ref_pos = c.ref_pos "
+    " AND k.base = c.alt AND k.strand = '+') AS INTEGER) AS alt_fwd, "
+    "CAST((SELECT count(*) FROM counted k WHERE k.rg_id = c.rg_id AND k.contig = c.contig AND k.ref_pos = c.ref_pos "
+    " AND k.base = c.alt AND k.strand = '-') AS INTEGER) AS alt_rev "
+    "FROM calls c JOIN pile p USING (rg_id, contig, ref_pos) WHERE c.gt <> '0/0'"
+)

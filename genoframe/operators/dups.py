@@ -245,13 +245,13 @@ def _merge_counts(tables: list[DataFrame], key: str, cols: list[str]) -> DataFra
 
 # --- reference SQL (DuckDB) of the duplicate reports ------------------------------------------------------
 
-def _dup_sql_ctes(group: str = "library") -> str:
+def _dup_sql_ctes(group: str = "library", spans: bool = True) -> str:
     from genoframe.operators.alignments import ALN_SPANS_CTE
     from genoframe.operators.meta import _EDGE, _sql_blank
 
     return (
-        f"{ALN_SPANS_CTE}, "
-        f"libs AS (SELECT regexp_replace(read_group_id, '{_EDGE}', '', 'g') AS rg_key, min(library_name) AS library "
+        (f"{ALN_SPANS_CTE}, " if spans else "")
+        + f"libs AS (SELECT regexp_replace(read_group_id, '{_EDGE}', '', 'g') AS rg_key, min(library_name) AS library "
         " FROM (SELECT DISTINCT " + _sql_blank("read_group_id") + ", " + _sql_blank("library_name")
         + " FROM sample_sheet) GROUP BY 1), "
         "r AS (SELECT a.rg_id, a.qname, a.read_no, a.flag, a.contig, a.five_prime, a.strand, l.library, c.ord, "

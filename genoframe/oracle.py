@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, bases, dups, meta, reads, runs
+from genoframe.operators import alignments, bases, call, dups, meta, reads, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -52,4 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "fastq_records": reads.FASTQ_RECORDS_SQL,
     "quality_encoding": reads.QUALITY_ENCODING_SQL,
     "read_pairs": reads.READ_PAIRS_SQL,
+    "locus_pileup": call.LOCUS_PILEUP_SQL,
+    "allele_candidates": call.ALLELE_CANDIDATES_SQL,
+    "genotype_likelihoods": call.GENOTYPE_LIKELIHOODS_SQL,
+    "genotype_calls": call.GENOTYPE_CALLS_SQL,
+    "site_annotations": call.SITE_ANNOTATIONS_SQL,
 }

@@ -15,7 +15,8 @@ from conftest import data_dir
 # primary rows and mapped rows without contig or position, where pairing has no single right answer.
 PAIR_LEVEL = {"mate_info", "pair_orientation", "insert_size_stats", "proper_pairs", "primary_most_distant",
               "duplicate_marking", "fragment_duplicates", "dup_histogram", "optical_duplicates", "dup_metrics",
-              "duplicates_across_groups"}
+              "duplicates_across_groups", "locus_pileup", "allele_candidates", "genotype_likelihoods",
+              "genotype_calls", "site_annotations"}
 
 
 def job(name):
