@@ -201,3 +201,42 @@ def recal_effect(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataF
     b = recalibrated_bases(r, lookup)
     return b.groupBy("rg_id", F.col("old_q").alias("old_qual"), F.col("new_q").alias("new_qual")).agg(
         F.count("*").alias("n_bases"))
+
+
+# --- reference SQL (DuckDB) of the recalibration reports -------------------------------------------------------
+
+def _recal_sql_ctes() -> str:
+    from genoframe.operators.bases import _bases_sql_ctes
+
+    return (
+        f"{_bases_sql_ctes('AND flag & 1536 = 0')}, "
+        "kp AS (SELECT DISTINCT contig, unnest(range(pos, \"end\" + 1)) AS p FROM known_sites WHERE \"end\" >= pos), "
+        f"rb AS (SELECT o.* FROM obs o WHERE o.base <> 'N' AND o.ref_base <> 'N' AND o.ref_base IS NOT NULL "
+        f" AND o.qual >= {MIN_BASE_Q} AND NOT EXISTS (SELECT 1 FROM kp WHERE kp.contig = o.contig AND kp.p = o.ref_pos)), "
+        "tabs AS (SELECT CASE WHEN grouping(qual) = 1 THEN 'rg' WHEN grouping(cycle) = 0 THEN 'cycle' "
+        "  WHEN grouping(context) = 0 THEN 'context' ELSE 'qual' END AS \"table\", rg_id, "
+        " CAST(qual AS INTEGER) AS qual, CASE WHEN grouping(cycle) = 0 THEN 'cycle' "
+        "  WHEN grouping(context) = 0 THEN 'context' END AS covariate, "
+        " CASE WHEN grouping(cycle) = 0 THEN CAST(cycle AS VARCHAR) WHEN grouping(context) = 0 THEN context END AS value, "
+        " count(*) AS obs, count(*) FILTER (WHERE base <> ref_base) AS errors FROM rb "
+        " GROUP BY GROUPING SETS ((rg_id), (rg_id, qual), (rg_id, qual, cycle), (rg_id, qual, context)))"
+    )
+
+
+RECALIBRATION_TABLES_SQL = f"WITH {_recal_sql_ctes()} SELECT * FROM tabs"
+
+EMPIRICAL_QUALITY_SQL = (
+    f"WITH {_recal_sql_ctes()}, e AS (SELECT *, least({float(MAX_EMPIRICAL_Q)}, "
+    " -10 * log10((errors + 1.0) / (obs + 2.0))) AS empirical_q FROM tabs) "
+    "SELECT \"table\", rg_id, qual, covariate, value, empirical_q, "
+    "CAST(floor(empirical_q + 0.5) AS INTEGER) AS empirical_q_int FROM e"
+)
+
+QUALITY_QUANTIZE_SQL = (
+    f"WITH {_recal_sql_ctes()}, h AS (SELECT qual, CAST(sum(obs) AS BIGINT) AS obs FROM tabs "
+    " WHERE \"table\" = 'qual' GROUP BY qual), "
+    "b AS (SELECT qual, obs, CAST(least(floor(16 * coalesce(sum(obs) OVER (ORDER BY qual ROWS BETWEEN UNBOUNDED "
+    " PRECEDING AND 1 PRECEDING), 0) / sum(obs) OVER ()), 15) AS INTEGER) AS bin FROM h) "
+    "SELECT qual, obs, bin, CAST(floor(sum(qual * obs) OVER (PARTITION BY bin) / sum(obs) OVER (PARTITION BY bin) "
+    " + 0.5) AS INTEGER) AS level FROM b"
+)

@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, bases, call, dups, meta, reads, runs
+from genoframe.operators import alignments, bases, call, dups, meta, reads, recal, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -57,4 +57,7 @@ ORACLE_SQL: dict[str, str] = {
     "genotype_likelihoods": call.GENOTYPE_LIKELIHOODS_SQL,
     "genotype_calls": call.GENOTYPE_CALLS_SQL,
     "site_annotations": call.SITE_ANNOTATIONS_SQL,
+    "recalibration_tables": recal.RECALIBRATION_TABLES_SQL,
+    "empirical_quality": recal.EMPIRICAL_QUALITY_SQL,
+    "quality_quantize": recal.QUALITY_QUANTIZE_SQL,
 }
