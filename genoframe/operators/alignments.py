@@ -483,3 +483,12 @@ START_DOWNSAMPLING_SQL = (
     " FROM d WHERE flag & 2304 = 0 AND flag & 4 = 0) "
     "SELECT rg_id, qname, read_no, contig, pos FROM r WHERE rn <= 50"
 )
+
+DATASET_DIGEST_SQL = (
+    "WITH t AS (SELECT concat_ws(chr(9), "
+    + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in DIGEST_COLS)
+    + ", coalesce(array_to_string(list_transform(list_sort(map_entries(tags)), lambda e: e.key || '=' || e.value), "
+    "';'), '')) AS txt FROM alignments) "
+    "SELECT count(*) AS n_rows, CAST(coalesce(sum(CAST(('0x' || left(md5(txt), 15)) AS BIGINT)), 0) "
+    "% 1152921504606846976 AS BIGINT) AS digest FROM t"
+)

@@ -496,3 +496,23 @@ SITE_ANNOTATIONS_SQL = (
     " AND k.base = c.alt AND k.strand = '-') AS INTEGER) AS alt_rev "
     "FROM calls c JOIN pile p USING (rg_id, contig, ref_pos) WHERE c.gt <> '0/0'"
 )
+
+CONTIG_COVERAGE_SQL = (
+    f"WITH {_calling_sql_ctes()}, per AS (SELECT rg_id, contig, count(*) FILTER (WHERE depth >= 1) AS cov, "
+    " sum(depth) AS ds, count(*) FILTER (WHERE depth >= 10) AS n10 FROM pile GROUP BY rg_id, contig), "
+    "grid AS (SELECT r.rg_id, c.contig, c.length FROM (SELECT DISTINCT rg_id FROM pile) r, contigs c) "
+    "SELECT g.rg_id, g.contig, g.length, CAST(coalesce(p.cov, 0) AS BIGINT) AS bases_covered, "
+    "coalesce(p.ds, 0) / g.length AS mean_depth, coalesce(p.n10, 0) / g.length AS share_10x "
+    "FROM grid g LEFT JOIN per p USING (rg_id, contig)"
+)
+
+KNOWN_SITE_CONCORDANCE_SQL = (
+    f"WITH {_calling_sql_ctes()}, v AS (SELECT c.*, "
+    " EXISTS (SELECT 1 FROM known_sites k WHERE k.source = 'dbsnp' AND k.contig = c.contig AND k.pos = c.ref_pos) "
+    "  AS known, "
+    " EXISTS (SELECT 1 FROM known_sites k WHERE k.source = 'dbsnp' AND k.contig = c.contig AND k.pos = c.ref_pos "
+    "  AND list_contains(string_split(k.alt, ','), c.alt)) AS allele_match FROM calls c WHERE c.gt <> '0/0') "
+    "SELECT rg_id, count(*) AS n_calls, count(*) FILTER (WHERE known) AS n_known, "
+    "count(*) FILTER (WHERE allele_match) AS n_allele_match, count(*) FILTER (WHERE known) / count(*) AS share_known "
+    "FROM v GROUP BY rg_id"
+)

@@ -60,4 +60,7 @@ ORACLE_SQL: dict[str, str] = {
     "recalibration_tables": recal.RECALIBRATION_TABLES_SQL,
     "empirical_quality": recal.EMPIRICAL_QUALITY_SQL,
     "quality_quantize": recal.QUALITY_QUANTIZE_SQL,
+    "contig_coverage": call.CONTIG_COVERAGE_SQL,
+    "known_site_concordance": call.KNOWN_SITE_CONCORDANCE_SQL,
+    "dataset_digest": alignments.DATASET_DIGEST_SQL,
 }
