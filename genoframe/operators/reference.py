@@ -189,3 +189,16 @@ def best_alignment(hits: DataFrame, reads: DataFrame, contigs: DataFrame, max_ma
     return h.filter(m > 0).select(
         "rg_id", "qname", "read_no", "contig", "strand", F.greatest(F.col("start"), F.lit(1)).alias("pos"),
         cigar.alias("cigar"), mapq.alias("mapq"), "votes", (F.col("rank") > 1).alias("secondary"))
+
+
+# --- reference SQL (DuckDB) of the k-mer index ------------------------------------------------------------------
+
+KMER_INDEX_SQL = (
+    "WITH genome AS (SELECT contig, upper(string_agg(seq, '' ORDER BY bin)) AS cs FROM (SELECT DISTINCT contig, bin, "
+    " seq FROM ref_bins) GROUP BY contig), "
+    "w AS (SELECT contig, p, substring(cs, CAST(p AS INTEGER), 19) AS kmer FROM (SELECT contig, cs, "
+    " unnest(range(1, length(cs) - 17)) AS p FROM genome)), "
+    "ok AS (SELECT * FROM w WHERE strpos(kmer, 'N') = 0), "
+    "c AS (SELECT kmer, count(*) AS n FROM ok GROUP BY kmer) "
+    "SELECT kmer, contig, CAST(p AS BIGINT) AS pos FROM ok JOIN c USING (kmer) WHERE n <= 500"
+)

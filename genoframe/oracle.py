@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, bases, call, dups, meta, reads, recal, runs
+from genoframe.operators import alignments, bases, call, dups, meta, reads, recal, reference, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -63,4 +63,5 @@ ORACLE_SQL: dict[str, str] = {
     "contig_coverage": call.CONTIG_COVERAGE_SQL,
     "known_site_concordance": call.KNOWN_SITE_CONCORDANCE_SQL,
     "dataset_digest": alignments.DATASET_DIGEST_SQL,
+    "kmer_index": reference.KMER_INDEX_SQL,
 }
