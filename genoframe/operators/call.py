@@ -516,3 +516,29 @@ KNOWN_SITE_CONCORDANCE_SQL = (
     "count(*) FILTER (WHERE allele_match) AS n_allele_match, count(*) FILTER (WHERE known) / count(*) AS share_known "
     "FROM v GROUP BY rg_id"
 )
+
+REFERENCE_BLOCKS_SQL = (
+    f"WITH {_calling_sql_ctes()}, "
+    "homref AS (SELECT p.* FROM pile p WHERE p.ref_base IN ('A','C','G','T') AND NOT EXISTS (SELECT 1 FROM cand c "
+    " WHERE c.rg_id = p.rg_id AND c.contig = p.contig AND c.ref_pos = p.ref_pos)), "
+    "other AS (SELECT rg_id, contig, ref_pos, ref_base, depth, alt FROM (SELECT *, row_number() OVER (PARTITION BY "
+    " rg_id, contig, ref_pos ORDER BY n DESC, alt) AS rk FROM ("
+    + " UNION ALL ".join(f"SELECT *, '{x}' AS alt, n_{x.lower()} AS n FROM homref" for x in LETTERS)
+    + ") WHERE alt <> ref_base) WHERE rk = 1), "
+    "hl AS (SELECT o.rg_id, o.contig, o.ref_pos, o.depth, power(10, -k.qual / 10.0) AS e, k.base, o.ref_base AS ref, "
+    " o.alt FROM other o LEFT JOIN counted k ON k.rg_id = o.rg_id AND k.contig = o.contig AND k.ref_pos = o.ref_pos "
+    " AND k.base IN ('A','C','G','T')), "
+    "hp AS (SELECT *, CASE WHEN base = ref THEN 1 - e ELSE e / 3 END AS p_r, "
+    " CASE WHEN base = alt THEN 1 - e ELSE e / 3 END AS p_a FROM hl), "
+    "hg AS (SELECT rg_id, contig, ref_pos, min(depth) AS depth, coalesce(sum(round(1e6 * log10(p_r))), 0) AS gl_rr, "
+    " coalesce(sum(round(1e6 * log10((p_r + p_a) / 2))), 0) AS gl_ra, coalesce(sum(round(1e6 * log10(p_a))), 0) "
+    " AS gl_aa FROM hp GROUP BY rg_id, contig, ref_pos), "
+    "gq AS (SELECT *, CAST(least(99, greatest(0, floor(10 * (gl_rr - greatest(gl_ra, gl_aa)) / 1e6 + 0.5))) "
+    " AS INTEGER) AS gq_ref FROM hg), "
+    "bd AS (SELECT *, CASE "
+    + " ".join(f"WHEN gq_ref >= {b} THEN {b}" for b in sorted(GQ_BANDS, reverse=True))
+    + f" ELSE {GQ_BANDS[0]} END AS band FROM gq), "
+    "isl AS (SELECT *, ref_pos - row_number() OVER (PARTITION BY rg_id, contig, band ORDER BY ref_pos) AS grp FROM bd) "
+    "SELECT rg_id, contig, min(ref_pos) AS start, max(ref_pos) AS \"end\", band, min(depth) AS min_dp, "
+    "min(gq_ref) AS min_gq FROM isl GROUP BY rg_id, contig, band, grp"
+)

@@ -64,4 +64,5 @@ ORACLE_SQL: dict[str, str] = {
     "known_site_concordance": call.KNOWN_SITE_CONCORDANCE_SQL,
     "dataset_digest": alignments.DATASET_DIGEST_SQL,
     "kmer_index": reference.KMER_INDEX_SQL,
+    "reference_blocks": call.REFERENCE_BLOCKS_SQL,
 }

@@ -16,7 +16,8 @@ from conftest import data_dir
 PAIR_LEVEL = {"mate_info", "pair_orientation", "insert_size_stats", "proper_pairs", "primary_most_distant",
               "duplicate_marking", "fragment_duplicates", "dup_histogram", "optical_duplicates", "dup_metrics",
               "duplicates_across_groups", "locus_pileup", "allele_candidates", "genotype_likelihoods",
-              "genotype_calls", "site_annotations", "contig_coverage", "known_site_concordance"}
+              "genotype_calls", "site_annotations", "contig_coverage", "known_site_concordance",
+              "reference_blocks"}
 
 
 def job(name):
