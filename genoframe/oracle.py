@@ -65,4 +65,6 @@ ORACLE_SQL: dict[str, str] = {
     "dataset_digest": alignments.DATASET_DIGEST_SQL,
     "kmer_index": reference.KMER_INDEX_SQL,
     "reference_blocks": call.REFERENCE_BLOCKS_SQL,
+    "unmapped_reads_build": reads.UNMAPPED_READS_BUILD_SQL,
+    "fastq_interleave": reads.FASTQ_INTERLEAVE_SQL,
 }
