@@ -67,4 +67,5 @@ ORACLE_SQL: dict[str, str] = {
     "reference_blocks": call.REFERENCE_BLOCKS_SQL,
     "unmapped_reads_build": reads.UNMAPPED_READS_BUILD_SQL,
     "fastq_interleave": reads.FASTQ_INTERLEAVE_SQL,
+    "merge_join": reads.MERGE_JOIN_SQL,
 }
