@@ -492,3 +492,15 @@ DATASET_DIGEST_SQL = (
     "SELECT count(*) AS n_rows, CAST(coalesce(sum(CAST(('0x' || left(md5(txt), 15)) AS BIGINT)), 0) "
     "% 1152921504606846976 AS BIGINT) AS digest FROM t"
 )
+
+PRIMARY_MOST_DISTANT_SQL = (
+    f"WITH {ALN_SPANS_CTE}, c AS (SELECT a.*, coalesce(k.ord, 1073741824) AS o FROM a LEFT JOIN contigs k "
+    " ON a.contig = k.contig WHERE a.flag & 4 = 0 AND a.flag & 2048 = 0 AND a.cigar IS NOT NULL), "
+    "p AS (SELECT x.rg_id, x.qname, x.contig AS r1_contig, x.pos AS r1_pos, y.contig AS r2_contig, y.pos AS r2_pos, "
+    " CASE WHEN x.contig = y.contig THEN greatest(x.\"end\", y.\"end\") - least(x.pos, y.pos) + 1 "
+    "  ELSE 4611686018427387904 END AS distance, x.mapq + y.mapq AS ms, x.o AS o1 "
+    " FROM c x JOIN c y ON x.rg_id = y.rg_id AND x.qname = y.qname AND x.read_no = 1 AND y.read_no = 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY rg_id, qname ORDER BY distance DESC, ms DESC, o1, r1_pos, r2_pos) "
+    " AS rk FROM p) "
+    "SELECT rg_id, qname, r1_contig, r1_pos, r2_contig, r2_pos, CAST(distance AS BIGINT) AS distance FROM r WHERE rk = 1"
+)

@@ -68,4 +68,5 @@ ORACLE_SQL: dict[str, str] = {
     "unmapped_reads_build": reads.UNMAPPED_READS_BUILD_SQL,
     "fastq_interleave": reads.FASTQ_INTERLEAVE_SQL,
     "merge_join": reads.MERGE_JOIN_SQL,
+    "primary_most_distant": alignments.PRIMARY_MOST_DISTANT_SQL,
 }
