@@ -504,3 +504,35 @@ PRIMARY_MOST_DISTANT_SQL = (
     " AS rk FROM p) "
     "SELECT rg_id, qname, r1_contig, r1_pos, r2_contig, r2_pos, CAST(distance AS BIGINT) AS distance FROM r WHERE rk = 1"
 )
+
+
+def _dataset_validation_sql() -> str:
+    from genoframe.functions.ids import EDGE_SPACE
+    from genoframe.operators.meta import _sql_blank
+
+    span = ("coalesce(list_sum(list_transform(regexp_extract_all(cigar, '[0-9]+[{ops}]'), "
+            "lambda t: CAST(regexp_extract(t, '^[0-9]+') AS INTEGER))), 0)")
+    return (
+        f"WITH rgs AS (SELECT DISTINCT regexp_replace(read_group_id, '{EDGE_SPACE}', '', 'g') AS k FROM "
+        f" (SELECT {_sql_blank('read_group_id')} FROM sample_sheet)), "
+        f"x AS (SELECT al.*, {span.format(ops='MIS=X')} AS qs, al.pos + {span.format(ops='MDN=X')} - 1 AS e, "
+        " c.length AS clen, c.contig IS NOT NULL AS known FROM alignments al LEFT JOIN contigs c ON al.contig = c.contig), "
+        "n AS (SELECT count(*) AS n, "
+        f" count(*) FILTER (WHERE regexp_replace(rg_id, '{EDGE_SPACE}', '', 'g') NOT IN (SELECT k FROM rgs) "
+        "  OR rg_id IS NULL) AS unknown_read_group, "
+        " count(*) FILTER (WHERE flag < 0 OR flag > 4095) AS bad_flag, "
+        " count(*) FILTER (WHERE flag & 4 = 0 AND cigar IS NULL) AS mapped_without_cigar, "
+        " count(*) FILTER (WHERE length(seq) <> length(qual)) AS seq_qual_length, "
+        " count(*) FILTER (WHERE cigar IS NOT NULL AND qs <> length(seq)) AS cigar_length, "
+        " count(*) FILTER (WHERE contig IS NOT NULL AND coalesce(NOT known OR pos < 1 OR e > clen, false)) "
+        "  AS outside_contig FROM x) "
+        "SELECT 'empty' AS rule, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS BIGINT) AS bad_rows FROM n "
+        + "".join(f"UNION ALL SELECT '{r}', CAST({r} AS BIGINT) FROM n " for r in (
+            "unknown_read_group", "bad_flag", "mapped_without_cigar", "seq_qual_length", "cigar_length",
+            "outside_contig"))
+        + "UNION ALL SELECT 'repeated_row', CAST((SELECT count(*) FROM alignments) - "
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM alignments)) AS BIGINT)"
+    )
+
+
+DATASET_VALIDATION_SQL = _dataset_validation_sql()

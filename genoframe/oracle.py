@@ -69,4 +69,5 @@ ORACLE_SQL: dict[str, str] = {
     "fastq_interleave": reads.FASTQ_INTERLEAVE_SQL,
     "merge_join": reads.MERGE_JOIN_SQL,
     "primary_most_distant": alignments.PRIMARY_MOST_DISTANT_SQL,
+    "dataset_validation": alignments.DATASET_VALIDATION_SQL,
 }
