@@ -117,3 +117,14 @@ def test_digest_ignores_order(spark, sf001):
     a = A.dataset_digest(aln).collect()[0]
     b = A.dataset_digest(aln.repartition(7).orderBy(F.rand(3))).collect()[0]
     assert a == b and a.n_rows == aln.count()
+
+
+def test_insert_size_approx_close_to_exact(spark, sf001):
+    exact = {r.rg_id: r for r in jobs.insert_size_stats(spark, sf001).collect()}
+    approx = {r.rg_id: r for r in jobs.insert_size_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for rg, a in approx.items():
+        e = exact[rg]
+        assert a.n == e.n and math.isclose(a.mean, e.mean, rel_tol=1e-9)
+        for got, want in ((a.q1, e.q1), (a.median, e.median), (a.q3, e.q3)):
+            assert abs(got - want) <= max(1.0, 0.05 * want)
