@@ -240,3 +240,18 @@ QUALITY_QUANTIZE_SQL = (
     "SELECT qual, obs, bin, CAST(floor(sum(qual * obs) OVER (PARTITION BY bin) / sum(obs) OVER (PARTITION BY bin) "
     " + 0.5) AS INTEGER) AS level FROM b"
 )
+
+INDEL_OBSERVATIONS_SQL = (
+    f"WITH {_recal_sql_ctes()}, "
+    "ev AS (SELECT pr.rg_id, w.op AS type, CAST((CASE WHEN pr.read_no = 2 THEN -1 ELSE 1 END) * (CASE WHEN "
+    " pr.flag & 16 <> 0 THEN length(pr.seq) - (w.q0 - 1) ELSE w.q0 END) AS INTEGER) AS cycle, pr.contig, "
+    " pr.pos + w.r0 - 1 AS anchor, pr.pos FROM w JOIN pr USING (rid) WHERE w.op IN ('I', 'D') AND w.q0 >= 1), "
+    "evk AS (SELECT * FROM ev WHERE NOT (anchor >= greatest(pos, 1) AND EXISTS (SELECT 1 FROM kp "
+    " WHERE kp.contig = ev.contig AND kp.p = ev.anchor))), "
+    "events AS (SELECT rg_id, type, cycle, count(*) AS events FROM evk GROUP BY rg_id, type, cycle), "
+    "opp AS (SELECT rg_id, cycle, count(*) AS opportunities FROM rb GROUP BY rg_id, cycle), "
+    "types AS (SELECT rg_id, t.type, cycle, opportunities FROM opp, (VALUES ('I'), ('D')) t(type)) "
+    "SELECT coalesce(t.rg_id, e.rg_id) AS rg_id, coalesce(t.type, e.type) AS type, coalesce(t.cycle, e.cycle) AS cycle, "
+    "CAST(coalesce(e.events, 0) AS BIGINT) AS events, CAST(coalesce(t.opportunities, 0) AS BIGINT) AS opportunities "
+    "FROM types t FULL JOIN events e ON t.rg_id = e.rg_id AND t.type = e.type AND t.cycle = e.cycle"
+)

@@ -70,4 +70,5 @@ ORACLE_SQL: dict[str, str] = {
     "merge_join": reads.MERGE_JOIN_SQL,
     "primary_most_distant": alignments.PRIMARY_MOST_DISTANT_SQL,
     "dataset_validation": alignments.DATASET_VALIDATION_SQL,
+    "indel_observations": recal.INDEL_OBSERVATIONS_SQL,
 }
