@@ -193,12 +193,34 @@ def best_alignment(hits: DataFrame, reads: DataFrame, contigs: DataFrame, max_ma
 
 # --- reference SQL (DuckDB) of the k-mer index ------------------------------------------------------------------
 
-KMER_INDEX_SQL = (
-    "WITH genome AS (SELECT contig, upper(string_agg(seq, '' ORDER BY bin)) AS cs FROM (SELECT DISTINCT contig, bin, "
+_KMER_CTE = (
+    "genome AS (SELECT contig, upper(string_agg(seq, '' ORDER BY bin)) AS cs FROM (SELECT DISTINCT contig, bin, "
     " seq FROM ref_bins) GROUP BY contig), "
     "w AS (SELECT contig, p, substring(cs, CAST(p AS INTEGER), 19) AS kmer FROM (SELECT contig, cs, "
     " unnest(range(1, length(cs) - 17)) AS p FROM genome)), "
     "ok AS (SELECT * FROM w WHERE strpos(kmer, 'N') = 0), "
-    "c AS (SELECT kmer, count(*) AS n FROM ok GROUP BY kmer) "
-    "SELECT kmer, contig, CAST(p AS BIGINT) AS pos FROM ok JOIN c USING (kmer) WHERE n <= 500"
+    "c AS (SELECT kmer, count(*) AS n FROM ok GROUP BY kmer), "
+    "idx AS (SELECT kmer, contig, CAST(p AS BIGINT) AS pos FROM ok JOIN c USING (kmer) WHERE n <= 500)"
 )
+
+KMER_INDEX_SQL = f"WITH {_KMER_CTE} SELECT * FROM idx"
+
+
+def _seed_hits_sql() -> str:
+    from genoframe.operators.reads import _unmapped_reads_sql
+
+    return (
+        _unmapped_reads_sql()
+        + f", rd AS (SELECT * FROM o2 WHERE rk = 1), {_KMER_CTE}, "
+        "sr AS (SELECT rg_id, qname, read_no, '+' AS strand, seq AS sq FROM rd UNION ALL "
+        " SELECT rg_id, qname, read_no, '-', reverse(translate(seq, 'ACGTacgt', 'TGCAtgca')) FROM rd), "
+        "rkm AS (SELECT rg_id, qname, read_no, strand, o, substring(sq, CAST(o AS INTEGER) + 1, 19) AS kmer "
+        " FROM (SELECT *, unnest(range(0, length(sq) - 18)) AS o FROM sr)), "
+        "hits AS (SELECT r.rg_id, r.qname, r.read_no, i.contig, r.strand, i.pos - r.o AS start FROM rkm r "
+        " JOIN idx i ON r.kmer = i.kmer WHERE strpos(r.kmer, 'N') = 0) "
+        "SELECT rg_id, qname, read_no, contig, strand, CAST(start AS BIGINT) AS start, count(*) AS votes FROM hits "
+        "GROUP BY rg_id, qname, read_no, contig, strand, start"
+    )
+
+
+SEED_HITS_SQL = _seed_hits_sql()

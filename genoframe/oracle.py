@@ -71,4 +71,5 @@ ORACLE_SQL: dict[str, str] = {
     "primary_most_distant": alignments.PRIMARY_MOST_DISTANT_SQL,
     "dataset_validation": alignments.DATASET_VALIDATION_SQL,
     "indel_observations": recal.INDEL_OBSERVATIONS_SQL,
+    "seed_hits": reference.SEED_HITS_SQL,
 }
