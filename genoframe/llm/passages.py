@@ -26,7 +26,7 @@ SORTED_BYTES = 1 << 20
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Row, first start, number of starts, key and content hash of the stretches of strings of `length` bytes."""
-    gram = max(1, length * 8 // 25)
+    gram = max(1, length * 2 // 25)
     span = max(1, (length - gram + 1) // 2)  # starts under one key, so that all of them share length - span + 1 bytes
     n, none = len(data), np.zeros(0, np.int64)
     if n < length:
@@ -154,7 +154,9 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     texts = documents.join(wanted, "doc").select("doc", "text", "wanted")
     bodies = texts.mapInArrow(_cut_out(length), "key long, doc long, first long, n long, body binary")
     sorted_out = bodies.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(length), "doc long, begin long, end long")
-    return scratch.write(copied.unionByName(sorted_out), "spans")
+    spans = scratch.write(copied.unionByName(sorted_out), "spans")
+    scratch.drop(every, kinds)
+    return spans
 
 
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:

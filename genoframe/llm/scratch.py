@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from genoframe.session import checkpoint_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Writes tables under spark.checkpoint.dir, so a lost executor costs a re-read instead of a recomputation.
@@ -23,11 +27,25 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        with self._shuffles_freed():
+            df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = (table, path)
         return table
 
+    @contextmanager
+    def _shuffles_freed(self) -> Iterator[None]:
+        """Delete a write's shuffle files when it ends; what follows reads the written table."""
+        before = self.spark.conf.get(FREE_SHUFFLES, None)
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            if before is None:
+                self.spark.conf.unset(FREE_SHUFFLES)
+            else:
+                self.spark.conf.set(FREE_SHUFFLES, before)
+
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
             _, path = self.paths.pop(id(table))
