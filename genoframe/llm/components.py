@@ -21,6 +21,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
                 .where(F.col("a") != F.col("b")).distinct())
 
     now = scratch.write(ordered(links.where(F.col("a").isNotNull() & F.col("b").isNotNull())), "links")
+    if now.isEmpty():
+        return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     seen = None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
