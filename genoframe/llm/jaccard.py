@@ -23,6 +23,12 @@ from genoframe.llm.text import NOT_BLANK, shingles, words_of
 # Two sets of sizes m and n are linked if their overlap is at least 3 (m + n) / 7, which is a similarity of 0.75.
 # A shingle in at least one document of this many counts as common and goes to the end of the global order.
 COMMON = 1000
+# Each set also has this many bits, or twice its size if that is more. Shingles flip theirs, so two sets differ in at
+# least as many shingles as bits.
+PARITY_BITS = 2048
+# Linked sets share at least this many of their first shingles (fewer if they are small), for which the indexed part of
+# a set is that much longer.
+SHARED_FIRST = 8
 # Turns in which each index list is compared with one leader only, before what is left is compared in full.
 LEADER_TURNS = 2
 # Bits of the filter that tells which documents may have a partner.
@@ -70,7 +76,8 @@ def index_sets(documents: DataFrame) -> DataFrame:
                 if weight.any():
                     order = np.lexsort((weight, row))
                     value, weight = value[order], weight[order]
-                length = np.where(n > 0, n - (3 * n + 3) // 4 + 1, 0)
+                needed = (3 * n + 3) // 4
+                length = n - needed + np.minimum(needed, SHARED_FIRST)
                 first = np.arange(len(value)) - ends[row] < length[row]
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(value[first].view(np.int64)))
                 rare = np.bincount(row[weight == 0], minlength=j - i)
@@ -111,8 +118,22 @@ def shared_postings(index: DataFrame) -> DataFrame:
     return shared.unionByName(every.where("position >= rare").select(*columns))
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    bits = max(PARITY_BITS, 1 << (2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount(shingles % np.uint64(bits), minlength=bits) & 1).tobytes()
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """Shingles that two sets differ in at least; the longer row of bits is folded to the length of the other."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in `wanted`: sorted 64-bit hashes as bytes.
+    """(doc_id, shingles, parity) of the documents in `wanted`: sorted 64-bit hashes as bytes, and the set's parity bits.
 
     A filter of fixed size, made from the wanted ids, keeps most other texts out of the work; the join is exact.
     """
@@ -130,14 +151,16 @@ def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 row, value = shingles(words)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=j - i))) * 8
                 sets = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(value)])
-                yield pa.record_batch([batch.column("doc_id")[i:j], sets], ["doc_id", "shingles"])
+                parity = [_parity(value[a:b]) for a, b in zip(ends[:-1] // 8, ends[1:] // 8, strict=True)]
+                yield pa.record_batch([batch.column("doc_id")[i:j], sets, pa.array(parity, pa.binary())], ["doc_id", "shingles", "parity"])
 
-    found = documents.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, shingles binary")
+    found = documents.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id long, shingles binary, parity binary")
     return found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add `overlap`, the number of shingles that documents a and b share."""
+    """Pairs with `overlap`, the number of shingles that documents a and b share; without pairs whose parity bits show
+    that they differ too much to be linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = []
@@ -148,9 +171,18 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             kept = [batch.column(c) for c in ("a", "b", "na", "nb")]
             yield pa.record_batch([*kept, pa.array(counts, pa.int64())], ["a", "b", "na", "nb", "overlap"])
 
-    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    return joined.select("a", "b", "na", "nb", "x", "y").mapInArrow(run, "a long, b long, na long, nb long, overlap long")
+    def differ_little(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.array([_least_difference(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)], np.int64)
+            size = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+            yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(7 * least <= size))
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a")
+                .join(sets.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "na", "nb", "x", "y"))
+
+    near = with_both(pairs, "parity").mapInArrow(differ_little, "a long, b long, na long, nb long")
+    return with_both(near, "shingles").mapInArrow(run, "a long, b long, na long, nb long, overlap long")
 
 
 def similar(overlap: Column) -> Column:
@@ -199,11 +231,17 @@ def group_similar(documents: DataFrame) -> DataFrame:
     null or empty text has none and stands alone, as does a row without doc_id. Repeated rows are returned each.
     """
     scratch = Scratch(documents.sparkSession)
-    index = scratch.write(index_sets(documents), "sets")
+    indexed = scratch.write(index_sets(documents), "indexed-sets")
+    index = scratch.write(indexed.drop("prefix", "rare"), "sets")
     same = ["n", "s1", "s2"]
     classes = scratch.write(index.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
-    firsts = classes.select(F.col("first").alias("doc_id"))
-    postings = scratch.write(shared_postings(index).join(firsts, "doc_id", "left_semi").distinct(), "postings")
+    every = scratch.write(shared_postings(indexed), "shared-postings")
+    scratch.drop(indexed)
+    smallest_partner = F.ceil(0.75 * F.col("n"))
+    enough = (every.groupBy("doc_id", "n").count().where(F.col("count") >= F.least(F.lit(SHARED_FIRST), F.ceil(0.75 * smallest_partner)))
+              .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    postings = scratch.write(every.join(enough, "doc_id", "left_semi").distinct(), "postings")
+    scratch.drop(every)
     sets = scratch.write(whole_sets(documents, postings.select("doc_id").distinct()), "whole-sets")
     tested, links, groups = None, None, None
     for turn in range(LEADER_TURNS + 1):
@@ -240,5 +278,5 @@ def group_similar(documents: DataFrame) -> DataFrame:
         groups = connected_components(links, scratch)
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").withColumn(
         "first", F.coalesce("component", "first"))
-    return (index.drop("prefix").join(named.select(*same, "first"), same, "left")
+    return (index.join(named.select(*same, "first"), same, "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")))
