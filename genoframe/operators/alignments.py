@@ -110,7 +110,7 @@ def alignment_stats(aln: DataFrame) -> DataFrame:
         F.avg(F.when(prim & S.is_mapped(), F.col("mapq"))).alias("mean_mapq"),
     )
     w = Window.partitionBy("rg_id")
-    return g.withColumn("reads_share", F.col("primary") / F.sum("primary").over(w))
+    return g.withColumn("reads_share", F.try_divide(F.col("primary"), F.sum("primary").over(w)))
 
 
 def _primary_with_spans(aln: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoframe.operators.common import stage
 from genoframe.operators.meta import STATUS_ROOT
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -127,7 +128,7 @@ def failed_steps(logs: DataFrame) -> DataFrame:
     return a.filter("failed").groupBy(F.col("stop_step").alias("step")).agg(F.count("*").alias("n_failed"))
 
 
-def provenance_chain(records: DataFrame, max_depth: int = 64) -> DataFrame:
+def provenance_chain(records: DataFrame) -> DataFrame:
     """Root, depth and step chain of every program record, by repeated parent joins.
 
     Each round moves every unfinished record one link up; rounds are bounded by
@@ -140,9 +141,9 @@ def provenance_chain(records: DataFrame, max_depth: int = 64) -> DataFrame:
     cur = recs.join(ids.select("_pid"), recs["parent_id"] == F.col("_pid"), "left").select(
         "record_id", "sample_uid", F.array("step").alias("chain"), F.lit(0).alias("depth"),
         F.col("record_id").alias("root_id"), F.col("_pid").alias("next_id"))
-    for _ in range(max_depth):
-        if cur.filter(F.col("next_id").isNotNull()).limit(1).count() == 0:
-            break
+    turn = 0
+    while not cur.filter(F.col("next_id").isNotNull()).isEmpty():
+        turn += 1
         j = cur.join(ids, cur["next_id"] == ids["_pid"], "left")
         ok = F.col("_pid").isNotNull()
         nxt_exists = ids.select(F.col("_pid").alias("_gp"))
@@ -153,7 +154,7 @@ def provenance_chain(records: DataFrame, max_depth: int = 64) -> DataFrame:
             F.when(ok, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
             F.when(ok, F.col("_pid")).otherwise(F.col("root_id")).alias("root_id"),
             F.when(ok, F.col("_gp")).alias("next_id"))
-        cur = cur.checkpoint(eager=True) if _ % 8 == 7 else cur
+        cur = stage(cur) if turn % 8 == 0 else cur
     return cur.select("record_id", "sample_uid", F.col("depth").cast("int"), "root_id", "chain")
 
 

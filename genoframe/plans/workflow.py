@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions import seq as S
@@ -28,7 +28,6 @@ from genoframe.operators.common import distinct_rows
 from genoframe.session import scratch_path
 from genoframe.sources.tables import Tables
 
-WORKFLOW = "XYCM_Germline_GVCF"
 # Tool and resource settings every run configuration carries (builder defaults).
 RUN_SETTINGS = {
     "gatk_path": "gatk", "bwa_mem2_path": "bwa-mem2", "samtools_path": "samtools", "compression_level": 5,
@@ -57,7 +56,7 @@ def _require(cond: bool, msg: str) -> None:
 # --- step 0: run inputs ------------------------------------------------------------------
 
 def build_run_inputs(spark: SparkSession, sheet: DataFrame, inventory: DataFrame, out: str,
-                     prefix: str = WORKFLOW, bundle: dict | None = None, settings: dict | None = None) -> DataFrame:
+                     prefix: str, bundle: dict | None = None, settings: dict | None = None) -> DataFrame:
     """Check columns, bundle and read files over all rows; write configurations, manifest and quarantine.
 
     Fails on a missing required column or a missing bundle file. Rejected rows
@@ -67,7 +66,7 @@ def build_run_inputs(spark: SparkSession, sheet: DataFrame, inventory: DataFrame
     """
     M.check_columns(sheet)
     gaps = M.bundle_gaps(inventory, bundle)
-    missing = [r.path for r in gaps.limit(20).collect()]
+    missing = [r.path for r in gaps.collect()]  # of fourteen files at most
     if missing:
         raise FileNotFoundError(f"reference bundle files absent: {missing}")
     screened = M.screened_rows(sheet, inventory)
@@ -140,7 +139,7 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame) -> Da
     """Every read keeps a row; aligned fields from the chosen placement; mate fields recomputed.
 
     The primary placement of a template is the mate pair with the greatest
-    outer span; the read's own bases and qualities are kept (reverse-complemented
+    outer span; a template with placements of one read only keeps that read's best one. The read's own bases and qualities are kept (reverse-complemented
     on the reverse strand).
     """
     choice = A.primary_most_distant(aln, contigs)
@@ -148,10 +147,14 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame) -> Da
         F.trim("rg_id").alias("_rg"), "qname", "read_no", F.col("flag").alias("_aflag"), "contig", "pos", "mapq",
         "cigar", "tags")
     ch = choice.select(F.trim("rg_id").alias("_rg"), "qname", "r1_contig", "r1_pos", "r2_contig", "r2_pos")
-    picked = cand.join(ch, ["_rg", "qname"]).filter(
-        ((F.col("read_no") == 1) & (F.col("contig") == F.col("r1_contig")) & (F.col("pos") == F.col("r1_pos")))
+    picked = cand.join(ch, ["_rg", "qname"], "left").filter(
+        (F.col("r1_contig").isNull() | F.col("r2_contig").isNull())
+        | ((F.col("read_no") == 1) & (F.col("contig") == F.col("r1_contig")) & (F.col("pos") == F.col("r1_pos")))
         | ((F.col("read_no") == 2) & (F.col("contig") == F.col("r2_contig")) & (F.col("pos") == F.col("r2_pos"))))
-    picked = picked.dropDuplicates(["_rg", "qname", "read_no"]).drop("r1_contig", "r1_pos", "r2_contig", "r2_pos")
+    best = Window.partitionBy("_rg", "qname", "read_no").orderBy(
+        S.has("_aflag", S.SECONDARY), F.desc("mapq"), "contig", "pos", "cigar", "_aflag")
+    picked = picked.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") == 1).drop(
+        "_place", "r1_contig", "r1_pos", "r2_contig", "r2_pos")
     r = reads.withColumn("_rg", F.trim("rg_id"))
     j = r.join(picked, ["_rg", "qname", "read_no"], "left")
     aligned = F.col("contig").isNotNull()

@@ -128,3 +128,26 @@ def test_insert_size_approx_close_to_exact(spark, sf001):
         assert a.n == e.n and math.isclose(a.mean, e.mean, rel_tol=1e-9)
         for got, want in ((a.q1, e.q1), (a.median, e.median), (a.q3, e.q3)):
             assert abs(got - want) <= max(1.0, 0.05 * want)
+
+
+def test_provenance_follows_chains_of_any_length(spark):
+    from genoframe.operators.runs import provenance_chain
+
+    records = spark.createDataFrame([(i, "unit", f"s{i}", i - 1 if i else None) for i in range(70)],
+                                    "record_id long, sample_uid string, step string, parent_id long")
+    last = provenance_chain(records).where("record_id = 69").first()
+    assert (last["depth"], last["root_id"], len(last["chain"])) == (69, 0, 70)
+
+
+def test_merge_keeps_the_alignment_of_a_read_with_an_unmapped_mate(spark):
+    from genoframe.plans.workflow import merge_alignments
+
+    reads = spark.createDataFrame([("g", "q", 1, "ACGT", "IIII", True), ("g", "q", 2, "ACGT", "IIII", True)],
+                                  "rg_id string, qname string, read_no int, seq string, qual string, pf boolean")
+    aln = spark.createDataFrame([("g", "q", 1, 73, "c", 5, 60, "4M", None), ("g", "q", 2, 133, "c", 5, 0, "*", None)],
+                                "rg_id string, qname string, read_no int, flag int, contig string, pos long, mapq int, cigar string, "
+                                "tags map<string,string>")
+    contigs = spark.createDataFrame([("c", 100, 1, "linear")], "contig string, length long, ord int, topology string")
+    merged = {r["read_no"]: r for r in merge_alignments(reads, aln, contigs).collect()}
+    assert (merged[1]["contig"], merged[1]["pos"], merged[1]["cigar"]) == ("c", 5, "4M")
+    assert not merged[1]["flag"] & 4 and merged[2]["flag"] & 4
