@@ -29,8 +29,8 @@ PARITY_BITS = 2048
 # Linked sets share at least this many of their first shingles (fewer if they are small), for which the indexed part of
 # a set is that much longer.
 SHARED_FIRST = 8
-# Turns in which each index list is compared with one leader only, before what is left is compared in full.
-LEADER_TURNS = 2
+# Leaders that each index list is compared with in the first turns, before what is left is compared in full.
+LEADERS = (8, 48)
 # Bits of the filter that tells which documents may have a partner.
 FILTER_BITS = 1 << 23
 
@@ -224,6 +224,16 @@ def _settled(pairs: DataFrame, known: DataFrame) -> DataFrame:
                          .otherwise(F.least("na", "nb")).alias("most"))
 
 
+def list_leaders(placed: DataFrame, count: int, turn: int) -> DataFrame:
+    """(shingle, block, leaders, low, high): up to `count` postings of every index list, one from each slice of its
+    documents by hash, and the smallest and largest component in the list."""
+    order = F.xxhash64("doc_id", F.lit(turn))
+    slices = placed.groupBy("shingle", "block", F.pmod(order, F.lit(count)).alias("slice")).agg(
+        F.min_by(F.struct("doc_id", "n", "left", "component"), order).alias("leader"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    return slices.groupBy("shingle", "block").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def group_similar(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): component_id is the smallest doc_id reachable through links.
 
@@ -244,20 +254,19 @@ def group_similar(documents: DataFrame) -> DataFrame:
     scratch.drop(every)
     sets = scratch.write(whole_sets(documents, postings.select("doc_id").distinct()), "whole-sets")
     tested, links, groups = None, None, None
-    for turn in range(LEADER_TURNS + 1):
+    for turn in range(len(LEADERS) + 1):
         placed = postings.withColumn("component", F.col("doc_id")) if groups is None else (
             postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        # Every posting first meets one leader of its list and size block, another one in each turn. What is linked
-        # to the leader needs no further comparison within the group.
-        leader = (placed.groupBy("shingle", "block")
-                  .agg(F.min_by(F.struct("doc_id", "n", "left", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("t"),
-                       F.min("component").alias("low"), F.max("component").alias("high")))
-        if turn < LEADER_TURNS:
-            against = leader.where("low != high").select("shingle", "block", "t.*")
+        # Every posting first meets a few leaders of its list and size block, others in each turn. What is linked to a
+        # leader needs no further comparison within the group.
+        leaders = list_leaders(placed, LEADERS[min(turn, len(LEADERS) - 1)], turn)
+        if turn < len(LEADERS):
+            against = leaders.where("low != high").select("shingle", "block", F.inline("leaders"))
             pairs = _pairs(placed, against)
-        else:  # what is still outside the leader's group is compared with the whole list
-            main = leader.select("shingle", "block", F.col("t.component").alias("main"))
+        else:  # what is still outside the group of most leaders is compared with the whole list
+            main = (leaders.select("shingle", "block", F.explode("leaders.component").alias("component"))
+                    .groupBy("shingle", "block").agg(F.mode("component", True).alias("main")))
             outside = placed.join(main, ["shingle", "block"]).where("component != main").drop("main")
             # Groups that meet only across the border of two size blocks.
             above = main.select("shingle", (F.col("block") - 1).alias("block"), F.col("main").alias("next"))
