@@ -120,6 +120,18 @@ def _gl(ref_idx: str, alt_idx: str) -> dict[str, F.Column]:
     }
 
 
+def _gl_other(ref_idx: str, alt_idx: str) -> dict[str, F.Column]:
+    """Likelihood sums of the genotypes with <NON_REF>, which stands for the letters that are neither ref nor alt."""
+    def rest(sums: str) -> str:
+        return f"(aggregate({sums}, 0L, (a, v) -> a + v) - element_at({sums}, {ref_idx}) - element_at({sums}, {alt_idx}))"
+
+    return {
+        "gl_rn": F.expr(f"element_at(s_het, {ref_idx}) + {rest('s_het')} + element_at(s_err, {alt_idx})"),
+        "gl_an": F.expr(f"element_at(s_het, {alt_idx}) + {rest('s_het')} + element_at(s_err, {ref_idx})"),
+        "gl_nn": F.expr(f"{rest('s_true')} + element_at(s_err, {ref_idx}) + element_at(s_err, {alt_idx})"),
+    }
+
+
 def likelihoods_from_pileup(p: DataFrame, min_n: int = 2, min_frac: float = 0.2) -> DataFrame:
     """Candidate sites (best alt per locus, ties A<C<G<T) with gl_rr, gl_ra, gl_aa in micro-log10."""
     c = candidates_from_pileup(p, min_n, min_frac)
@@ -127,7 +139,7 @@ def likelihoods_from_pileup(p: DataFrame, min_n: int = 2, min_frac: float = 0.2)
     c = c.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1")
     c = c.withColumn("_r", F.instr(F.lit(LETTERS), F.col("ref_base"))).withColumn(
         "_a", F.instr(F.lit(LETTERS), F.col("alt")))
-    g = _gl("_r", "_a")
+    g = _gl("_r", "_a") | _gl_other("_r", "_a")
     return c.select(*PILEUP_COLS, "fwd_by_base", F.col("ref_base").alias("ref"), "alt", "n", "_a",
                     *[v.cast("bigint").alias(k) for k, v in g.items()])
 
@@ -287,21 +299,26 @@ def sample_of_read_group(sheet: DataFrame) -> DataFrame:
 def gvcf_records(p: DataFrame, sheet: DataFrame, contigs: DataFrame) -> DataFrame:
     """Variant rows and reference blocks per sample, each with a <NON_REF> allele, in contig/position order.
 
-    Candidate sites called 0/0 become one-locus reference records.
+    Candidate sites called 0/0 become one-locus reference records. `ad` has one value per allele and `pl` one per genotype
+    in VCF order; genotypes with <NON_REF> count from the best of the called alleles, and not below 0.
     """
     calls = calls_from_likelihoods(likelihoods_from_pileup(p))
     counts = _counts_array()
     n_ref = F.element_at(counts, F.instr(F.lit(LETTERS), F.col("ref")))
     n_alt = F.element_at(counts, F.col("_a"))
+    n_other = F.col("n_a") + F.col("n_c") + F.col("n_g") + F.col("n_t") - n_ref
+    best = F.greatest("gl_rr", "gl_ra", "gl_aa")
+    non_ref = [F.greatest(F.round(-10.0 * (F.col(g) - best) / 1e6, 0), F.lit(0)).cast("int") for g in ("gl_rn", "gl_an", "gl_nn")]
     var = calls.filter(F.col("gt") != "0/0").select(
         "rg_id", "contig", F.col("ref_pos").alias("start"), F.col("ref_pos").alias("end"), "ref",
         F.array(F.col("alt"), F.lit("<NON_REF>")).alias("alt"), "gt", F.col("depth").alias("dp"),
-        F.array(n_ref, n_alt).alias("ad"), "gq", F.col("depth").alias("min_dp"), "pl", "qual",
+        F.array(n_ref, n_alt, n_other - n_alt).alias("ad"), "gq", F.col("depth").alias("min_dp"),
+        F.concat("pl", F.array(*non_ref)).alias("pl"), "qual",
         F.lit(False).alias("is_block"))
     homref_sites = calls.filter(F.col("gt") == "0/0").select(
         "rg_id", "contig", F.col("ref_pos").alias("start"), F.col("ref_pos").alias("end"), "ref",
         F.array(F.lit("<NON_REF>")).alias("alt"), F.lit("0/0").alias("gt"), F.col("depth").alias("dp"),
-        F.array(n_ref).alias("ad"), "gq", F.col("depth").alias("min_dp"), "pl",
+        F.array(n_ref, n_other).alias("ad"), "gq", F.col("depth").alias("min_dp"), "pl",
         F.lit(None).cast("int").alias("qual"), F.lit(True).alias("is_block"))
     conf = ref_confidence_from_pileup(p)
     blocks = blocks_from_confidence(conf)

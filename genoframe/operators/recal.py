@@ -8,17 +8,20 @@ grouping sets, so the per-base rows never cross the network.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions import seq as S
 from genoframe.functions.cigar import walk_expr
 from genoframe.operators.bases import explode_bases, reads_with_reference
-from genoframe.operators.common import sized_broadcast, stage
+from genoframe.operators.common import distinct_rows, stage
 
 RECAL_EXCLUDE = S.UNMAPPED | S.SECONDARY | S.QC_FAIL | S.DUPLICATE | S.SUPPLEMENTARY
 MIN_BASE_Q = 6
 MAX_EMPIRICAL_Q = 60
+QUALITIES = 94  # printable Phred+33 characters
 
 
 def recal_reads(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def quality_quantize(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame, leve
 
 def indel_observations(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
     """I and D events per (rg_id, type, cycle of the read base before the event), off known sites,
-    against opportunities = counted aligned bases at that cycle."""
+    against opportunities = aligned bases at that cycle."""
     reads = recal_reads(aln, ref_bins, sites)
     walk = F.expr(walk_expr("ops"))
     ev = reads.withColumn("_w", walk).select(
@@ -105,40 +108,44 @@ def indel_observations(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) ->
     ev = ev.withColumn("_ridx", ridx).withColumn("cycle", cyc)
     ev = ev.filter(~F.coalesce(F.expr("_ridx >= 1 and substring(mask_seq, _ridx, 1) = '1'"), F.lit(False)))
     events = ev.groupBy("rg_id", F.col("e.op").alias("type"), "cycle").agg(F.count("*").alias("events"))
-    opp = recal_bases(reads).groupBy("rg_id", "cycle").agg(F.count("*").alias("opportunities"))
+    opp = explode_bases(reads).groupBy("rg_id", "cycle").agg(F.count("*").alias("opportunities"))
     types = opp.select("rg_id", "cycle", F.explode(F.array(F.lit("I"), F.lit("D"))).alias("type"), "opportunities")
     out = types.join(events, ["rg_id", "type", "cycle"], "full")
     return out.select("rg_id", "type", "cycle", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
                       F.coalesce("opportunities", F.lit(0)).cast("bigint").alias("opportunities"))
 
 
-def recal_lookup_from_counts(c: DataFrame) -> DataFrame:
-    """Final quality per (rg_id, qual, cycle, context): read-group shift + quality shift + covariate shifts.
+def quality_shifts(c: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Shifts (rg_id, qual, shift_rg, shift_qual), (rg_id, qual, cycle, shift_cycle), (rg_id, qual, context, shift_context).
 
     Each shift is an empirical quality minus what the coarser level predicts,
-    in the hierarchical manner of published base recalibration.
+    in the hierarchical manner of published base recalibration. Contexts with an N have none.
     """
-    rg = c.groupBy("rg_id").agg(
-        empirical_q(F.sum("obs"), F.sum("errors")).alias("rg_emp"),
-        (F.sum(F.col("qual") * F.col("obs")) / F.sum("obs")).alias("rg_rep"))
-    rg = rg.withColumn("d_rg", F.col("rg_emp") - F.col("rg_rep")).select("rg_id", "d_rg")
-    q = c.groupBy("rg_id", "qual").agg(empirical_q(F.sum("obs"), F.sum("errors")).alias("q_emp"))
-    q = q.join(rg, "rg_id").withColumn("d_q", F.col("q_emp") - F.col("qual") - F.col("d_rg"))
-    cy = c.groupBy("rg_id", "qual", "cycle").agg(empirical_q(F.sum("obs"), F.sum("errors")).alias("cy_emp"))
-    cx = c.groupBy("rg_id", "qual", "context").agg(empirical_q(F.sum("obs"), F.sum("errors")).alias("cx_emp"))
-    keys = c.select("rg_id", "qual", "cycle", "context").distinct()
-    j = keys.join(q.select("rg_id", "qual", "d_rg", "d_q", "q_emp"), ["rg_id", "qual"]) \
-        .join(cy, ["rg_id", "qual", "cycle"], "left") \
-        .join(cx, [keys["rg_id"].eqNullSafe(cx["rg_id"]) & keys["qual"].eqNullSafe(cx["qual"])
-                   & keys["context"].eqNullSafe(cx["context"])], "left") \
-        .select(keys["rg_id"], keys["qual"], keys["cycle"], keys["context"], "d_rg", "d_q", "q_emp", "cy_emp",
-                "cx_emp")
-    d_cy = F.coalesce(F.col("cy_emp") - F.col("q_emp"), F.lit(0.0))
-    d_cx = F.coalesce(F.col("cx_emp") - F.col("q_emp"), F.lit(0.0))
-    new_q = F.col("qual") + F.col("d_rg") + F.col("d_q") + d_cy + d_cx
-    return j.select("rg_id", "qual", "cycle", "context", F.round("d_rg", 4).alias("shift_rg"),
-                    F.round("d_q", 4).alias("shift_qual"), F.round(d_cy, 4).alias("shift_cycle"),
-                    F.round(d_cx, 4).alias("shift_context"),
+    rg = c.groupBy("rg_id").agg((empirical_q(F.sum("obs"), F.sum("errors"))
+                                 - F.sum(F.col("qual") * F.col("obs")) / F.sum("obs")).alias("shift_rg"))
+    by_qual = c.groupBy("rg_id", "qual").agg(empirical_q(F.sum("obs"), F.sum("errors")).alias("_q"))
+
+    def finer(covariate: str) -> DataFrame:
+        known = F.col("context").rlike("^[ACGT]{2}$") if covariate == "context" else F.lit(True)
+        found = c.filter(known).groupBy("rg_id", "qual", covariate).agg(
+            empirical_q(F.sum("obs"), F.sum("errors")).alias("_e"))
+        return found.join(by_qual, ["rg_id", "qual"]).select(
+            "rg_id", "qual", covariate, (F.col("_e") - F.col("_q")).alias(f"shift_{covariate}"))
+
+    q = by_qual.join(rg, "rg_id").select(
+        "rg_id", "qual", "shift_rg", (F.col("_q") - F.col("qual") - F.col("shift_rg")).alias("shift_qual"))
+    return q, finer("cycle"), finer("context")
+
+
+def recal_lookup_from_counts(c: DataFrame) -> DataFrame:
+    """Final quality of every counted (rg_id, qual, cycle, context): the quality plus its four shifts, 0 where absent."""
+    q, cycle, context = quality_shifts(c)
+    j = (c.select("rg_id", "qual", "cycle", "context").distinct().join(q, ["rg_id", "qual"])
+         .join(cycle, ["rg_id", "qual", "cycle"], "left").join(context, ["rg_id", "qual", "context"], "left")
+         .fillna(0.0, ["shift_cycle", "shift_context"]))
+    shifts = ["shift_rg", "shift_qual", "shift_cycle", "shift_context"]
+    new_q = F.col("qual") + F.col("shift_rg") + F.col("shift_qual") + F.col("shift_cycle") + F.col("shift_context")
+    return j.select("rg_id", "qual", "cycle", "context", *[F.round(s, 4).alias(s) for s in shifts],
                     F.least(F.greatest(F.round(new_q, 0), F.lit(1.0)), F.lit(float(MAX_EMPIRICAL_Q)))
                     .cast("int").alias("new_qual"))
 
@@ -147,60 +154,66 @@ def recal_lookup(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataF
     return recal_lookup_from_counts(covariate_counts(aln, ref_bins, sites))
 
 
-def recalibrated_bases(reads: DataFrame, lookup: DataFrame, preserve_below: int = MIN_BASE_Q) -> DataFrame:
-    """(_rid, rg_id, o, old_q, new_q) for every base of every read.
+def shift_arrays(c: DataFrame) -> DataFrame:
+    """One row per read group with its shifts as arrays, of a size set by qualities, cycles and contexts only.
 
-    Each base (clips and insertions included) is looked up by its (rg_id, qual,
-    cycle, context); combinations without a row keep their quality, and
-    qualities below preserve_below are kept. The lookup is broadcast when a count
-    proves it within bound, otherwise it is joined by shuffle.
+    by_qual[q] is the shift of the read group and of quality q together. by_cycle holds `cycles` values for read 1 and as
+    many for read 2 of each quality, by_context sixteen of each quality. Combinations that were not counted are 0.
     """
-    n = F.length("seq")
-    b = reads.select("_rid", "rg_id", "read_no", "flag", "seq", "qual",
-                     F.explode(F.sequence(F.lit(0), n - 1)).alias("o"))
-    o = F.col("o")
-    rev = S.has("flag", S.REVERSE)
-    cyc = F.when(rev, n - o).otherwise(o + 1)
-    b = b.select(
-        "_rid", "rg_id", "o",
-        (F.expr("ascii(substring(qual, o + 1, 1))") - 33).alias("q"),
-        F.when(F.col("read_no") == 2, -cyc).otherwise(cyc).cast("int").alias("cycle"),
-        F.when(rev, F.when(o < n - 1, S.complement(F.reverse(F.upper(F.expr("substring(seq, o + 1, 2)"))))))
-        .otherwise(F.when(o >= 1, F.upper(F.expr("substring(seq, o, 2)")))).alias("context"))
-    lk = sized_broadcast(lookup.select(F.col("rg_id").alias("l_rg"), F.col("qual").alias("l_q"),
-                                       F.col("cycle").alias("l_cycle"), F.col("context").alias("l_context"),
-                                       "new_qual"))
-    j = b.join(lk, (b["rg_id"] == lk["l_rg"]) & (b["q"] == lk["l_q"]) & (b["cycle"] == lk["l_cycle"])
-               & b["context"].eqNullSafe(lk["l_context"]), "left")
-    newq = F.when(F.col("q") < preserve_below, F.col("q")).otherwise(F.coalesce("new_qual", "q"))
-    return j.select("_rid", "rg_id", "o", F.col("q").alias("old_q"), newq.alias("new_q"))
-
-
-def with_read_id(reads: DataFrame) -> DataFrame:
-    return reads.withColumn("_rid", F.xxhash64("rg_id", "qname", "read_no", "flag", "contig", "pos", "cigar",
-                                               "seq", "qual"))
-
-
-def apply_recalibration(reads: DataFrame, lookup: DataFrame, preserve_below: int = MIN_BASE_Q) -> DataFrame:
-    """Reads with `new_qual_str`: the recalibrated Phred+33 string, re-assembled in offset order."""
-    r = with_read_id(reads)
-    j = recalibrated_bases(r, lookup, preserve_below)
-    per_read = j.groupBy("_rid").agg(F.array_sort(F.collect_list(F.struct("o", "new_q"))).alias("_qs"))
-    per_read = per_read.select("_rid", F.expr("array_join(transform(_qs, x -> char(x.new_q + 33)), '')")
-                               .alias("new_qual_str"))
-    return r.join(per_read, "_rid", "left").drop("_rid")
+    q, cycle, context = quality_shifts(c)
+    rows = (q.unionByName(cycle, allowMissingColumns=True).unionByName(context, allowMissingColumns=True)
+            .select("rg_id", "qual", "cycle", (4 * F.instr(F.lit("ACGT"), F.substring("context", 1, 1))
+                                               + F.instr(F.lit("ACGT"), F.substring("context", 2, 1)) - 5).alias("context"),
+                    "shift_rg", "shift_qual", "shift_cycle", "shift_context"))
+
+    def fill(table: pa.Table) -> pa.Table:
+        column = {name: table[name].to_numpy() for name in table.column_names if name != "rg_id"}
+        cycles = int(np.nanmax(np.abs(column["cycle"]), initial=1))
+        by_cycle, by_context = np.zeros((QUALITIES, 2, cycles)), np.zeros((QUALITIES, 16))
+        qual = column["qual"].astype(int)
+        whole, at, pair = (~np.isnan(column[f"shift_{name}"]) for name in ("qual", "cycle", "context"))
+        by_qual = np.full(QUALITIES, column["shift_rg"][whole][0])
+        by_qual[qual[whole]] += column["shift_qual"][whole]
+        place = column["cycle"][at].astype(int)
+        by_cycle[qual[at], (place < 0).astype(int), np.abs(place) - 1] = column["shift_cycle"][at]
+        by_context[qual[pair], column["context"][pair].astype(int)] = column["shift_context"][pair]
+        return pa.table({"rg_id": table["rg_id"][:1], "cycles": [cycles], "by_qual": [by_qual], "by_cycle": [by_cycle.ravel()],
+                         "by_context": [by_context.ravel()]})
+
+    return rows.groupBy("rg_id").applyInArrow(
+        fill, "rg_id string, cycles long, by_qual array<double>, by_cycle array<double>, by_context array<double>")
+
+
+def apply_recalibration(reads: DataFrame, counts: DataFrame, preserve_below: int = MIN_BASE_Q) -> DataFrame:
+    """Reads with `new_qual_str`, the recalibrated Phred+33 string, made inside each read's own row.
+
+    Every base (clips and insertions included) gets the shifts of its read group, quality, cycle and context. Qualities
+    under `preserve_below`, reads of a group without counts, and reads without one quality per base keep what they have.
+    """
+    rev = F.coalesce(S.has("flag", S.REVERSE), F.lit(False))
+    r = reads.join(shift_arrays(counts), "rg_id", "left")
+    r = r.withColumn("_s", F.when(rev, S.revcomp(F.upper("seq"))).otherwise(F.upper("seq"))).withColumn(
+        "_q", F.when(rev, F.reverse("qual")).otherwise(F.col("qual")))
+    bases = """transform(sequence(1, length(_q)), i -> named_struct('i', i, 'q', ascii(substring(_q, i, 1)) - 33,
+        'before', if(i > 1, instr('ACGT', substring(_s, i - 1, 1)), 0), 'base', instr('ACGT', substring(_s, i, 1))))"""
+    shifted = f"""x.q + get(by_qual, x.q)
+        + if(x.i <= cycles, get(by_cycle, cast((2 * x.q + if(read_no = 2, 1, 0)) * cycles + x.i - 1 as int)), 0)
+        + if(x.before > 0 and x.base > 0, get(by_context, 16 * x.q + 4 * x.before + x.base - 5), 0)"""
+    text = F.expr(f"""array_join(transform({bases}, x -> char(33 + if(x.q < {preserve_below}, x.q,
+        cast(least(greatest(round({shifted}), 1), {MAX_EMPIRICAL_Q}) as int)))), '')""")
+    known = F.col("cycles").isNotNull() & (F.length("seq") == F.length("qual")) & (F.length("qual") > 0)
+    return r.select(*reads.columns, F.when(known, F.when(rev, F.reverse(text)).otherwise(text)).otherwise(F.col("qual"))
+                    .alias("new_qual_str"))
 
 
 def recal_effect(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
-    """Bases by (rg_id, old quality, new quality) after applying the lookup to the counted reads."""
-    reads = recal_reads(aln, ref_bins, sites)
-    lookup = recal_lookup_from_counts(
-        recal_bases(reads).groupBy("rg_id", "qual", "cycle", "context").agg(
-            F.count("*").alias("obs"), F.count_if(F.col("base") != F.col("ref_base")).alias("errors")))
-    r = with_read_id(reads.select("rg_id", "qname", "read_no", "flag", "contig", "pos", "cigar", "seq", "qual"))
-    b = recalibrated_bases(r, lookup)
-    return b.groupBy("rg_id", F.col("old_q").alias("old_qual"), F.col("new_q").alias("new_qual")).agg(
-        F.count("*").alias("n_bases"))
+    """Bases by (rg_id, old quality, new quality) after rewriting the reads that were counted."""
+    reads = distinct_rows(aln).filter(S.lacks("flag", RECAL_EXCLUDE)).select("rg_id", "read_no", "flag", "seq", "qual")
+    new = apply_recalibration(reads, covariate_counts(aln, ref_bins, sites)).filter(F.length("qual") > 0)
+    b = new.select("rg_id", F.explode(F.expr(
+        "transform(sequence(1, length(qual)), i -> named_struct('old_qual', ascii(substring(qual, i, 1)) - 33, "
+        "'new_qual', ascii(substring(new_qual_str, i, 1)) - 33))")).alias("x"))
+    return b.groupBy("rg_id", "x.old_qual", "x.new_qual").agg(F.count("*").alias("n_bases"))
 
 
 # --- reference SQL (DuckDB) of the recalibration reports -------------------------------------------------------
@@ -249,7 +262,7 @@ INDEL_OBSERVATIONS_SQL = (
     "evk AS (SELECT * FROM ev WHERE NOT (anchor >= greatest(pos, 1) AND EXISTS (SELECT 1 FROM kp "
     " WHERE kp.contig = ev.contig AND kp.p = ev.anchor))), "
     "events AS (SELECT rg_id, type, cycle, count(*) AS events FROM evk GROUP BY rg_id, type, cycle), "
-    "opp AS (SELECT rg_id, cycle, count(*) AS opportunities FROM rb GROUP BY rg_id, cycle), "
+    "opp AS (SELECT rg_id, cycle, count(*) AS opportunities FROM obs GROUP BY rg_id, cycle), "
     "types AS (SELECT rg_id, t.type, cycle, opportunities FROM opp, (VALUES ('I'), ('D')) t(type)) "
     "SELECT coalesce(t.rg_id, e.rg_id) AS rg_id, coalesce(t.type, e.type) AS type, coalesce(t.cycle, e.cycle) AS cycle, "
     "CAST(coalesce(e.events, 0) AS BIGINT) AS events, CAST(coalesce(t.opportunities, 0) AS BIGINT) AS opportunities "

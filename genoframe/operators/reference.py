@@ -1,11 +1,10 @@
 """Reference genome access: bases under reads, known-site masks, k-mer index and seeding.
 
 The reference is stored as fixed-size bins. Each bin is joined once with its
-successor ("extended bin"), so a read whose reference span fits in one bin
-plus one base needs exactly one equi-join on (contig, bin) to get its
+successor ("extended bin"), so one equi-join on (contig, bin) gives a read its
 reference bases and its known-site mask; no per-base shuffle and no interval
-join is needed. Longer spans take an exact slower path (explode bins, join,
-re-assemble).
+join is needed. Spans that reach further are put together from their bins, once
+per distinct span.
 """
 
 from __future__ import annotations
@@ -63,50 +62,27 @@ def attach_reference(reads: DataFrame, ref_bins: DataFrame, sites: DataFrame | N
                      bin_size: int = BIN) -> DataFrame:
     """Add `ref_seq` (case kept, bases pos..end cut at the contig end) and, with sites, `mask_seq`.
 
-    `reads` needs contig, pos and end. Rows without a contig or end get nulls.
+    `reads` needs contig, pos and end. Every row is kept; rows without a contig, position or end get nulls.
     """
-    ext = extended_bins(ref_bins, sites, bin_size)
-    start = F.greatest(F.col("pos"), F.lit(1))
-    r = reads.withColumn("_start", start).withColumn(
-        "_len", (F.col("end") - F.col("_start") + 1).cast("int"))
-    short = r.filter(F.col("_len") <= bin_size + 1)
-    long_ = r.filter(F.col("_len") > bin_size + 1)
-    short = short.withColumn("bin", F.floor((F.col("_start") - 1) / bin_size).cast("bigint"))
-    short = short.withColumn("_off", (F.col("_start") - F.col("bin") * bin_size).cast("int"))
-    j = short.join(ext, ["contig", "bin"], "left")
-    cols = [F.expr("substring(ext_seq, _off, _len)").alias("ref_seq")]
-    if sites is not None:
-        cols.append(F.expr("substring(ext_mask, _off, _len)").alias("mask_seq"))
-    out = j.select(*reads.columns, *cols)
-    return out.unionByName(_attach_long(long_, ref_bins, sites, bin_size, reads.columns))
-
-
-def _attach_long(r: DataFrame, ref_bins: DataFrame, sites, bin_size: int, cols) -> DataFrame:
-    """Exact path for spans longer than a bin: one row per covered bin, pieces re-joined in bin order."""
-    key = ["_rid"]
-    r = r.withColumn("_rid", F.xxhash64(*[F.col(c).cast("string") for c in cols if c != "tags"]))
-    b0 = F.floor((F.col("_start") - 1) / bin_size)
-    b1 = F.floor((F.col("end") - 1) / bin_size)
-    ex = r.select("_rid", "contig", "_start", "end", F.explode(F.sequence(b0, b1)).alias("bin"))
-    bins = ref_bins.select("contig", "bin", "seq").dropDuplicates(["contig", "bin"])
-    if sites is not None:
-        bins = bins.join(masks_by_bin(sites, bin_size), ["contig", "bin"], "left").withColumn(
-            "mask", _mask_string("length(seq)", "offs"))
-    pj = ex.join(bins, ["contig", "bin"])
-    lo = F.greatest(F.col("_start") - F.col("bin") * bin_size, F.lit(1)).cast("int")
-    hi = F.least(F.col("end") - F.col("bin") * bin_size, F.lit(bin_size)).cast("int")
-    pj = pj.withColumn("_lo", lo).withColumn("_hi", hi)
-    agg = [F.array_sort(F.collect_list(F.struct("bin", F.expr("substring(seq, _lo, _hi - _lo + 1)").alias("s"))))
-           .alias("_ps")]
-    if sites is not None:
-        agg.append(F.array_sort(F.collect_list(F.struct("bin", F.expr("substring(mask, _lo, _hi - _lo + 1)")
-                                                        .alias("s")))).alias("_ms"))
-    g = pj.groupBy(*key).agg(*agg)
-    out = r.join(g, key, "left")
-    sel = [F.expr("array_join(transform(_ps, p -> p.s), '')").alias("ref_seq")]
-    if sites is not None:
-        sel.append(F.expr("array_join(transform(_ms, p -> p.s), '')").alias("mask_seq"))
-    return out.select(*cols, *sel)
+    start = F.when(F.col("pos").isNotNull(), F.greatest("pos", F.lit(1)))
+    first = F.floor((F.col("_start") - 1) / bin_size)
+    r = reads.withColumn("_start", start).withColumn("_len", (F.col("end") - F.col("_start") + 1).cast("int"))
+    names = {"ext_seq": "ref_seq"} if sites is None else {"ext_seq": "ref_seq", "ext_mask": "mask_seq"}
+    ext = extended_bins(ref_bins, sites, bin_size).withColumnRenamed("bin", "_bin")
+    r = r.withColumn("_bin", first.cast("bigint")).withColumn("_off", (F.col("_start") - F.col("_bin") * bin_size).cast("int"))
+    j = r.join(ext, ["contig", "_bin"], "left")
+
+    spans = r.filter(F.col("_len") > bin_size + 1).select("contig", "_start", "end").distinct()
+    pieces = spans.select("*", F.explode(F.sequence(first, F.floor((F.col("end") - 1) / bin_size))).alias("_bin")).join(
+        ext, ["contig", "_bin"])
+    lo = F.greatest(F.col("_start") - F.col("_bin") * bin_size, F.lit(1)).cast("int")
+    hi = F.least(F.col("end") - F.col("_bin") * bin_size, F.lit(bin_size)).cast("int")
+    pieces = pieces.groupBy("contig", "_start", "end").agg(*[
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_bin", F.substring(e, lo, hi - lo + 1).alias("s")))),
+                                 lambda p: p["s"]), "").alias(f"_{e}") for e in names])
+    j = j.join(pieces, ["contig", "_start", "end"], "left")
+    return j.select(*reads.columns, *[F.coalesce(f"_{e}", F.substring(e, F.col("_off"), F.col("_len"))).alias(name)
+                                      for e, name in names.items()])
 
 
 def reference_bases(aln: DataFrame, ref_bins: DataFrame) -> DataFrame:

@@ -90,19 +90,19 @@ def build_run_inputs(spark: SparkSession, sheet: DataFrame, inventory: DataFrame
 
 # --- step 1: unmapped reads -------------------------------------------------------------
 
-def unmapped_reads_step(lines: DataFrame, sheet: DataFrame, out: str) -> dict:
-    """Write the unmapped read table; report one-sided names and cut records; check the output."""
+def unmapped_reads_step(lines: DataFrame, sheet: DataFrame, out: str) -> DataFrame:
+    """The unmapped read table, written and checked; one-sided names and cut records are reported beside it."""
     reads = RD.unmapped_reads(lines, sheet)
     reads.write.mode("overwrite").partitionBy("sample_uid").parquet(f"{out}/unmapped")
     RD.read_pairs(lines, sheet).filter(F.col("status") != "paired").write.mode("overwrite").parquet(
         f"{out}/unpaired_names")
     RD.cut_records(lines).write.mode("overwrite").parquet(f"{out}/cut_records")
-    written = reads.sparkSession.read.parquet(f"{out}/unmapped")
+    written = reads.sparkSession.read.schema(reads.schema).parquet(f"{out}/unmapped")
     stats = written.agg(F.count("*").alias("n"),
                         F.count_if(F.col("sample").isNull() | F.col("library").isNull()).alias("no_rg")).first()
     _require(stats.n > 0, "unmapped read table is empty")
     _require(stats.no_rg == 0, "unmapped reads without read-group fields")
-    return {"reads": stats.n}
+    return written
 
 
 # --- step 2: alignment -------------------------------------------------------------------
@@ -221,11 +221,9 @@ def recalibration_report_step(aln: DataFrame, ref_bins: DataFrame, sites: DataFr
 
 
 def recalibrated_alignments(aln: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every distinct row with its qualities rewritten from the report's lookup."""
-    lookup = RC.recal_lookup_from_counts(counts)
-    d = distinct_rows(aln)
-    applied = RC.apply_recalibration(d, lookup)
-    return applied.withColumn("qual", F.coalesce("new_qual_str", "qual")).drop("new_qual_str")
+    """Every distinct row with its qualities rewritten by the report's shifts."""
+    applied = RC.apply_recalibration(distinct_rows(aln), counts)
+    return applied.withColumn("qual", F.col("new_qual_str")).drop("new_qual_str")
 
 
 def apply_recalibration_step(aln: DataFrame, counts: DataFrame, out: str) -> None:
@@ -246,7 +244,7 @@ def call_step(aln: DataFrame, ref_bins: DataFrame, sheet: DataFrame, contigs: Da
     (recs.repartitionByRange("sample", F.asc_nulls_last("ord"), "start")
      .sortWithinPartitions("sample", F.asc_nulls_last("ord"), "start")
      .write.mode("overwrite").partitionBy("sample").parquet(f"{out}/gvcf_records"))
-    written = aln.sparkSession.read.parquet(f"{out}/gvcf_records")
+    written = aln.sparkSession.read.schema(recs.schema).parquet(f"{out}/gvcf_records")
     C.write_gvcf_text(C.vcf_line(written), f"{out}/gvcf")
     _require(written.limit(1).count() == 1, "GVCF is empty")
 
@@ -275,8 +273,7 @@ def run_units(spark: SparkSession, folder: str, out: str) -> dict:
     later barriers are those of the steps themselves.
     """
     t = Tables(spark, folder)
-    unmapped_reads_step(t.fastq_lines, t.sample_sheet, out)
-    reads = spark.read.parquet(f"{out}/unmapped")
+    reads = unmapped_reads_step(t.fastq_lines, t.sample_sheet, out)
     align_reads(reads, t.ref_bins, t.contigs).write.mode("overwrite").parquet(f"{out}/aligned")
     aligned = spark.read.parquet(f"{out}/aligned")
     merge_alignments(reads, aligned, t.contigs).write.mode("overwrite").parquet(f"{out}/merged")
@@ -285,7 +282,7 @@ def run_units(spark: SparkSession, folder: str, out: str) -> dict:
     fixed = fix_tags_step(marked, t.ref_bins, t.contigs, out)
     counts = recalibration_report_step(fixed, t.ref_bins, t.known_sites, out)
     apply_recalibration_step(fixed, counts, out)
-    recal = spark.read.parquet(f"{out}/recalibrated")
+    recal = spark.read.schema(fixed.schema).parquet(f"{out}/recalibrated")
     call_step(recal, t.ref_bins, t.sample_sheet, t.contigs, out)
     return {"out": out}
 

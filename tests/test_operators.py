@@ -151,3 +151,74 @@ def test_merge_keeps_the_alignment_of_a_read_with_an_unmapped_mate(spark):
     merged = {r["read_no"]: r for r in merge_alignments(reads, aln, contigs).collect()}
     assert (merged[1]["contig"], merged[1]["pos"], merged[1]["cigar"]) == ("c", 5, "4M")
     assert not merged[1]["flag"] & 4 and merged[2]["flag"] & 4
+
+
+def test_reference_of_long_spans_and_rows_without_position(spark):
+    from genoframe.operators.reference import attach_reference
+
+    genome = "".join("ACGT"[(i * i + i // 7) % 4] for i in range(2600))
+    bins = spark.createDataFrame([("c1", i, genome[i * 1000:i * 1000 + 1000]) for i in range(3)], "contig string, bin bigint, seq string")
+    rows = [("long", 1, 700, 2209), ("long", 2, 700, 2209), ("past", 1, 2590, 2700), ("lost", 1, None, None), ("short", 1, 999, 1002)]
+    reads = spark.createDataFrame(rows, "qname string, nm int, pos long, end long").withColumn("contig", F.lit("c1"))
+    found = {(r.qname, r.nm): r.ref_seq for r in attach_reference(reads, bins).collect()}
+    assert found == {("long", 1): genome[699:2209], ("long", 2): genome[699:2209], ("past", 1): genome[2589:], ("lost", 1): None,
+                     ("short", 1): genome[998:1002]}
+
+
+def test_recalibration_adds_the_shifts_it_knows(spark):
+    from genoframe.operators import recal as RC
+
+    counts = spark.createDataFrame(
+        [("rg1", 30, 1, None, 9998, 99), ("rg1", 30, 2, "AC", 9998, 99), ("rg1", 20, -1, None, 98, 0)],
+        "rg_id string, qual int, cycle int, context string, obs long, errors long")
+    rows = [aln_row("a", 1, 0, 5, "4M", "ACGT", "???!"), aln_row("a", 1, 16, 5, "4M", "ACGT", "!???"),
+            aln_row("b", 1, 0, 5, "3M", "ACG", "III"), aln_row("b", 1, 0, 5, "3M", "ACG", "III", tags={"X": "1"})]
+    other = [("rg9", *aln_row("c", 1, 0, 5, "2M", "AC", "?5")[1:])]
+    out = RC.apply_recalibration(spark.createDataFrame(rows + other, ALN_SCHEMA), counts).collect()
+    assert len(out) == 5 and all(len(r.new_qual_str) == len(r.qual) for r in out)
+    new = {(r.qname, r.flag): [ord(c) - 33 for c in r.new_qual_str] for r in out}
+    shifts = RC.quality_shifts(counts)[0].first().shift_rg
+    assert new["a", 0] == [20, 20, 20, 0]        # cycle 3 was not counted and gets the other shifts
+    assert new["a", 16] == [0, 20, 20, 20]       # low qualities stay where they are
+    assert new["b", 0] == [round(40 + shifts)] * 3  # quality 40 was not counted
+    assert new["c", 0] == [30, 20]               # a read group without counts keeps its qualities
+
+
+def test_recalibrated_reads_match_the_lookup(spark, sf0001):
+    from genoframe.operators import recal as RC
+
+    t = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("alignments", "ref_bins", "known_sites")}
+    counts = RC.covariate_counts(*t.values())
+    lookup = {(r.rg_id, r.qual, r.cycle, r.context): r.new_qual for r in RC.recal_lookup_from_counts(counts).collect()}
+    complement = str.maketrans("ACGT", "TGCA")
+    hits = 0
+    for r in RC.apply_recalibration(t["alignments"].where("qual is not null").limit(300), counts).collect():
+        seq, old, new = r.seq.upper(), r.qual, r.new_qual_str
+        if r.flag & 16:
+            seq, old, new = seq.translate(complement)[::-1], old[::-1], new[::-1]
+        for i in range(len(seq)):
+            key = (r.rg_id, ord(old[i]) - 33, -i - 1 if r.read_no == 2 else i + 1, seq[i - 1:i + 1] if i else None)
+            if key in lookup:
+                hits += 1
+                assert ord(new[i]) - 33 == lookup[key]
+    assert hits > 1000
+
+
+def test_gvcf_values_fit_the_alleles(spark, sf0001):
+    records = jobs.gvcf_assembly(spark, sf0001).collect()
+    assert any(len(r.alt) == 2 for r in records)
+    for r in records:
+        alleles = 1 + len(r.alt)
+        assert len(r.pl) == alleles * (alleles + 1) // 2 and min(r.pl) == 0
+        assert r.ad is None or (len(r.ad) == alleles and min(r.ad) >= 0 and sum(r.ad) <= r.dp)
+
+
+def test_stale_tags_count_every_mapped_row(spark):
+    lost = aln_row("lost", 1, 0, None, "4M", "ACGT")
+    per = jobs_stale(spark, [aln_row("m", 1, 0, 1, "4M", "ACGT"), lost])
+    assert per == {"NM": 2, "MD": 2, "UQ": 2}
+
+
+def jobs_stale(spark, rows):
+    table = B.stale_tags(spark.createDataFrame(rows, ALN_SCHEMA), ref(spark, "ACGTACGT"))
+    return {r.tag: r.n for r in table.groupBy("tag").agg(F.sum("n").alias("n")).collect()}
