@@ -189,7 +189,8 @@ def link_embeddings(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     pairs = scratch.write(first_graph(points, least), "pairs")
     links, graph = pairs.where(F.col("near") >= least).select("a", "b"), scratch.write(nearest_of(pairs), "graph")
     for turn in range(MOST_ROUNDS):
-        pairs = scratch.write(descend(graph, points, least), "pairs")
+        # Other planes in each turn: a vector without any neighbour near enough gets new ones to start from.
+        pairs = scratch.write(descend(graph, points, least).unionByName(first_graph(points, least, turn + 2)), "pairs")
         links = links.unionByName(pairs.where(F.col("near") >= least).select("a", "b"))
         better = scratch.write(nearest_of(graph.unionByName(pairs)), "graph")
         scratch.drop(graph)
@@ -202,7 +203,7 @@ def link_embeddings(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
                   .groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("n")))
         in_full = count_in_group(members, least)
         counts = scratch.write(listed.join(in_full, "id", "left_anti").unionByName(in_full), "link-counts")
-        found = truth.join(counts.withColumnRenamed("n", "got"), "id", "left").agg(F.sum("n"), F.sum(F.least("n", "got"))).first()
+        found = truth.join(counts.withColumnRenamed("n", "got"), "id", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("got", F.lit(0))))).first()
         if (found[1] or 0) >= recall * (found[0] or 0):
             break
     equal = points.select("kind", "v", "id", "copies").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from genoframe.llm import byte_pairs
+from genoframe.llm import byte_pairs, nearest
 from genoframe.llm.components import connected_components
 from genoframe.llm.contamination import hit_words, mark_passages
 from genoframe.llm.jaccard import group_similar
@@ -155,6 +155,21 @@ def test_embedding_links(spark):
     assert sorted(map(tuple, got)) == sorted((i, count[i], group[i], i == group[i]) for i, _, _ in rows)
 
 
+def test_link_missing_from_the_first_graph(spark, monkeypatch):
+    graphs = []
+
+    def first_graph(*args):
+        graphs.append(make_graph(*args))
+        return graphs[-1].where("near < 0.98") if len(graphs) == 1 else graphs[-1]
+
+    make_graph = nearest.first_graph
+    monkeypatch.setattr(nearest, "first_graph", first_graph)
+    monkeypatch.setattr(nearest, "descend", lambda graph, *_: graph)
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1)]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
