@@ -2,7 +2,8 @@
 
 Every vector starts with neighbours from blocks of vectors that lie on the same side of random planes. Then neighbours of
 neighbours are compared until a sample's links, counted in full, are found. A list in which every neighbour is near
-enough is saturated: the vectors of its group are then compared with the whole group, block by block.
+enough is saturated: the vectors of its group are then compared with the whole group, block by block, and the list goes on
+behind the group with the nearest vectors outside it, so that a tight group still finds others close by.
 """
 
 from __future__ import annotations
@@ -43,14 +44,17 @@ def usable(vectors: DataFrame) -> DataFrame:
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
 
-def _best(near: np.ndarray, ids: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each row's nearest others, and one more link of it, which ties large groups together."""
+def _best(near: np.ndarray, ids: np.ndarray, group: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each row's nearest others in its group and outside it, and one more link of it, which ties large groups together."""
     k = min(NEIGHBOURS, near.shape[1] - 1)
     if k < 1:
         return
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    own = group[:, None] == group
     row = np.repeat(np.arange(len(near)), k)
-    yield ids[row], ids[top.ravel()], near[row, top.ravel()]
+    for part in (own, ~own):
+        there = np.where(part, near, -9)
+        top = np.argpartition(-there, k - 1, axis=1)[:, :k]
+        yield ids[row], ids[top.ravel()], there[row, top.ravel()]
     first = (near >= least).argmax(axis=1)
     row = np.flatnonzero(near[np.arange(len(near)), first] >= least)
     yield ids[row], ids[first[row]], near[row, first[row]]
@@ -63,7 +67,7 @@ def _batch(found: list) -> pa.RecordBatch:
 
 
 def first_graph(points: DataFrame, least: float, seed: int = 1) -> DataFrame:
-    """Pairs from blocks of neighbouring signatures in each of TABLES arrangements."""
+    """Pairs from blocks of neighbouring signatures in each of TABLES arrangements of `points` (with component)."""
     sides = max(1, int(np.log2(max(2, points.count() / BLOCK))))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +78,13 @@ def first_graph(points: DataFrame, least: float, seed: int = 1) -> DataFrame:
                 planes = np.random.default_rng([seed, int(dim)]).normal(size=(int(dim), TABLES * sides))
                 bits = (unit(part.column("v")) @ planes > 0).reshape(len(part), TABLES, sides)
                 places = (bits << np.arange(sides)).sum(axis=2)
-                yield pa.record_batch([part.column("id"), part.column("kind"), part.column("v"),
+                yield pa.record_batch([part.column("id"), part.column("kind"), part.column("component"), part.column("v"),
                                        pa.FixedSizeListArray.from_arrays(pa.array(places.ravel()), TABLES).cast(pa.list_(pa.int64()))],
-                                      ["id", "kind", "v", "places"])
+                                      ["id", "kind", "component", "v", "places"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kind, table = (batch.column(c).to_numpy() for c in ("id", "kind", "arrangement"))
+            ids, kind, group, table = (batch.column(c).to_numpy() for c in ("id", "kind", "component", "arrangement"))
             border = np.flatnonzero(np.append(True, (kind[1:] != kind[:-1]) | (table[1:] != table[:-1])))
             found = []
             for i, j in zip(border, np.append(border[1:], len(ids)), strict=True):
@@ -89,32 +93,39 @@ def first_graph(points: DataFrame, least: float, seed: int = 1) -> DataFrame:
                     at = max(0, min(at, j - i - BLOCK))
                     near = x[at:at + BLOCK] @ x[at:at + BLOCK].T
                     np.fill_diagonal(near, -9)
-                    found.extend(_best(near, ids[i + at:i + at + BLOCK], least))
+                    found.extend(_best(near, ids[i:j][at:at + BLOCK], group[i:j][at:at + BLOCK], least))
             yield _batch(found)
 
-    placed = points.select("id", "kind", "v").mapInArrow(sign, "id long, kind long, v array<double>, places array<long>")
+    placed = points.select("id", "kind", "component", "v").mapInArrow(sign, "id long, kind long, component long, v array<double>, places array<long>")
     order = ["arrangement", "kind", "place", F.xxhash64("id", "arrangement")]
-    rows = placed.select("id", "kind", "v", F.posexplode("places").alias("arrangement", "place"))
+    rows = placed.select("id", "kind", "component", "v", F.posexplode("places").alias("arrangement", "place"))
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, PAIR)
 
 
-def nearest_of(pairs: DataFrame) -> DataFrame:
-    """(a, b, near): the NEIGHBOURS nearest b of every a."""
-    order = Window.partitionBy("a").orderBy(F.desc("near"), "b")
-    return (pairs.groupBy("a", "b").agg(F.max("near").alias("near"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place"))
+def with_groups(rows: DataFrame, groups: DataFrame, key: str = "id", name: str = "component") -> DataFrame:
+    """`rows` with the group of the vector in column `key`; a vector without links is a group of its own."""
+    return (rows.join(groups.select(F.col("node").alias(key), F.col("component").alias(name)), key, "left")
+            .withColumn(name, F.coalesce(name, key)))
 
 
-def descend(graph: DataFrame, points: DataFrame, least: float) -> DataFrame:
+def nearest_of(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b, near): the NEIGHBOURS nearest b of every a in its own group, and as many outside it."""
+    order = Window.partitionBy("a", "own").orderBy(F.desc("near"), "b")
+    once = pairs.groupBy("a", "b").agg(F.max("near").alias("near"))
+    placed = with_groups(with_groups(once, groups, "a", "of_a"), groups, "b", "of_b").withColumn("own", F.expr("of_a = of_b"))
+    return placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).select("a", "b", "near")
+
+
+def descend(graph: DataFrame, points: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """Pairs among the neighbours of each vector, in either direction of the graph, with itself.
 
-    Of the vectors that name one as neighbour, the NEIGHBOURS nearest take part, as many as it names itself.
+    Of the vectors that name one as neighbour, the nearest take part, as many as it names itself.
     """
-    back = nearest_of(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"))
+    back = nearest_of(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"), groups)
     around = (graph.select("a", "b").unionByName(back.select("a", "b"))
               .unionByName(points.select(F.col("id").alias("a"), F.col("id").alias("b"))).distinct())
-    lists = (around.join(points.select(F.col("id").alias("b"), "v"), "b")
-             .groupBy("a").agg(F.collect_list(F.struct("b", "v")).alias("near_by")).where(F.size("near_by") > 1))
+    lists = (around.join(points.select(F.col("id").alias("b"), "component", "v"), "b")
+             .groupBy("a").agg(F.collect_list(F.struct("b", "component", "v")).alias("near_by")).where(F.size("near_by") > 1))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +135,7 @@ def descend(graph: DataFrame, points: DataFrame, least: float) -> DataFrame:
                     x = unit(members.values.field("v"))
                     near = x @ x.T
                     np.fill_diagonal(near, -9)
-                    found.extend(_best(near, members.values.field("b").to_numpy(), least))
+                    found.extend(_best(near, *(members.values.field(c).to_numpy() for c in ("b", "component")), least))
                 yield _batch(found)
 
     return lists.select("near_by").mapInArrow(compare, PAIR)
@@ -186,16 +197,19 @@ def link_embeddings(vectors: DataFrame, least: float = 0.98, recall: float = 0.9
     scratch = Scratch(vectors.sparkSession)
     points = scratch.write(usable(vectors), "points")
     truth = scratch.write(full_counts(points, least), "full-counts")
-    pairs = scratch.write(first_graph(points, least), "pairs")
-    links, graph = pairs.where(F.col("near") >= least).select("a", "b"), scratch.write(nearest_of(pairs), "graph")
+    pairs = scratch.write(first_graph(points.withColumn("component", F.col("id")), least), "pairs")
+    links = pairs.where(F.col("near") >= least).select("a", "b")
+    groups = connected_components(links, scratch)
+    graph = scratch.write(nearest_of(pairs, groups), "graph")
     for turn in range(MOST_ROUNDS):
         # Other planes in each turn: a vector without any neighbour near enough gets new ones to start from.
-        pairs = scratch.write(descend(graph, points, least).unionByName(first_graph(points, least, turn + 2)), "pairs")
+        grouped = with_groups(points, groups)
+        pairs = scratch.write(descend(graph, grouped, groups, least).unionByName(first_graph(grouped, least, turn + 2)), "pairs")
         links = links.unionByName(pairs.where(F.col("near") >= least).select("a", "b"))
-        better = scratch.write(nearest_of(graph.unionByName(pairs)), "graph")
+        groups = connected_components(links, scratch)
+        better = scratch.write(nearest_of(graph.unionByName(pairs), groups), "graph")
         scratch.drop(graph)
         graph = better
-        groups = connected_components(links, scratch)
         near = graph.where(F.col("near") >= least).groupBy("a").agg(F.count("*").alias("near_by"))
         full = (near.where(F.col("near_by") >= NEIGHBOURS).join(groups, F.col("a") == F.col("node")).select("component").distinct())
         members = groups.join(full, "component", "left_semi").join(points, F.col("node") == F.col("id")).select("component", "id", "v", "copies")

@@ -170,6 +170,16 @@ def test_link_missing_from_the_first_graph(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_tight_groups_that_only_a_weak_pair_joins(spark, monkeypatch):
+    # Degrees on a circle. Vectors 0 and 12 are just too far apart to be linked; all other pairs are links.
+    degrees = [0] + [1 + i / 100 for i in range(11)] + [12] + [11 - i / 100 for i in range(11)]
+    x = np.array([(np.cos(d), np.sin(d)) for d in np.radians(degrees)])
+    start = [(a, b, float(x[a] @ x[b])) for a in range(24) for b in range(24) if a != b and (a // 12 == b // 12 or {a, b} == {0, 12})]
+    monkeypatch.setattr(nearest, "first_graph", lambda *_: spark.createDataFrame(start, nearest.PAIR))
+    got = link_embeddings(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(i, 22 if i in (0, 12) else 23, 0, i == 0) for i in range(24)]
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
