@@ -1,7 +1,7 @@
 """Groups of nearly equal embeddings from a neighbour graph refined by NN-descent.
 
 Every vector starts with neighbours from blocks of vectors that lie on the same side of random planes. Then neighbours of
-neighbours are compared until a sample's links, counted in full, are found. A list in which every neighbour is near
+neighbours are compared until no new link turns up and a sample's links, counted in full, are found. A list in which every neighbour is near
 enough is saturated: the vectors of its group are then compared with the whole group, block by block, and the list goes on
 behind the group with the nearest vectors outside it, so that a tight group still finds others close by.
 """
@@ -23,8 +23,10 @@ NEIGHBOURS = 10
 TABLES = 6  # random arrangements that the first graph is made from
 BLOCK = 64  # vectors compared with each other in an arrangement
 GROUP_BLOCK = 512
-SAMPLE = 500  # vectors whose links are counted in full to measure recall
-MOST_ROUNDS = 6
+SAMPLE = 500  # vectors whose links are counted in full to measure recall, at first
+LINKED = 300  # vectors with links that the sample should hold; it is enlarged for them
+MOST_SAMPLED = 32_000
+IDLE_TURNS = 4  # turns without a new link after which a recall that is too low is an error
 PAIR = "a long, b long, near double"
 
 
@@ -166,60 +168,100 @@ def count_in_group(members: DataFrame, least: float) -> DataFrame:
     return asked.unionByName(base).groupBy("component", "i", "j").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def full_counts(points: DataFrame, least: float) -> DataFrame:
-    """(id, n): links of about SAMPLE vectors, counted against all vectors."""
-    share = min(1.0, SAMPLE / max(1, points.count()))
+def full_counts(points: DataFrame, size: int, least: float) -> DataFrame:
+    """(id, n): links of about `size` vectors, counted against all vectors; those without links are left out."""
+    share = min(1.0, size / max(1, points.count()))
     asked = points.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))).select("id", "kind", "v").toArrow()
     shared = points.sparkSession.sparkContext.broadcast(asked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value.combine_chunks()
-        kinds, ids = asked["kind"].to_numpy(), asked["id"].to_numpy()
+        kinds = asked["kind"].to_numpy()
+        parts = {k: asked.filter(pa.array(kinds == k)) for k in np.unique(kinds)}
         for batch in batches:
             kind, copies = batch.column("kind").to_numpy(), batch.column("copies").to_numpy()
             for k in np.intersect1d(kinds, kind):
-                x, y = unit(asked.filter(pa.array(kinds == k))["v"].combine_chunks()), unit(batch.column("v").filter(pa.array(kind == k)))
-                near = x @ y.T >= least
-                near[ids[kinds == k][:, None] == batch.column("id").to_numpy()[kind == k]] = False
-                yield pa.record_batch([pa.array(ids[kinds == k]), pa.array(near @ copies[kind == k])], ["id", "n"])
+                y, others = unit(batch.column("v").filter(pa.array(kind == k))), batch.column("id").to_numpy()[kind == k]
+                for at in range(0, len(parts[k]), SAMPLE):
+                    part = parts[k].slice(at, SAMPLE).combine_chunks()
+                    ids = part["id"].to_numpy()
+                    near = unit(part["v"].combine_chunks()) @ y.T >= least
+                    near[ids[:, None] == others] = False
+                    n = near @ copies[kind == k]
+                    yield pa.record_batch([pa.array(ids[n > 0]), pa.array(n[n > 0])], ["id", "n"])
 
     return points.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def sample_links(points: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """full_counts of a sample with at least LINKED vectors that have links, or of MOST_SAMPLED or all vectors."""
+    size, most = SAMPLE, min(MOST_SAMPLED, points.count())
+    while True:
+        truth = scratch.write(full_counts(points, size, least), "full-counts")
+        linked = truth.count()
+        if linked >= LINKED or size >= most:
+            return truth
+        scratch.drop(truth)
+        size = min(most, max(2 * size, size * LINKED * 5 // (4 * max(1, linked))))
+
+
+def recall_of(truth: DataFrame, counts: DataFrame) -> float:
+    """Mean share of its links that a vector of `truth` has in `counts`, so large groups weigh no more than pairs."""
+    found = truth.join(counts.select("id", F.col("n").alias("got")), "id", "left")
+    mean = found.agg(F.avg(F.least("n", F.coalesce("got", F.lit(0))) / F.col("n"))).first()[0]
+    return 1.0 if mean is None else mean
+
+
+def count_links(graph: DataFrame, groups: DataFrame, points: DataFrame, least: float) -> DataFrame:
+    """(id, n): links of each vector by its list, or counted in its whole group if a list of the group is saturated."""
+    linked = graph.where(F.col("near") >= least)
+    near = linked.groupBy("a").agg(F.count("*").alias("near_by"))
+    full = near.where(F.col("near_by") >= NEIGHBOURS).join(groups, F.col("a") == F.col("node")).select("component").distinct()
+    members = groups.join(full, "component", "left_semi").join(points, F.col("node") == F.col("id")).select("component", "id", "v", "copies")
+    listed = (linked.join(points.select(F.col("id").alias("b"), "copies"), "b")
+              .groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("n")))
+    in_full = count_in_group(members, least)
+    return listed.join(in_full, "id", "left_anti").unionByName(in_full)
+
+
 def link_embeddings(vectors: DataFrame, least: float = 0.98, recall: float = 0.97) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of `vectors` (vec_id, embedding, label).
 
     Two vectors are linked if their labels are equal and their cosine is at least `least`. The graph is refined until
-    `recall` of a sample's links are found, MOST_ROUNDS times at most. A null label, and a vector that is null, zero,
+    a turn finds no new link and the vectors of a sample have `recall` of their links on average. If further turns find
+    nothing and it is still lower, a RuntimeError gives the recall measured. A null label, and a vector that is null, zero,
     or holds null or non-finite numbers, has no links. Equal vectors, repeated rows too, are linked with each other
     and searched for once. component_id is the smallest vec_id reachable; kept is true for that vector.
     """
     scratch = Scratch(vectors.sparkSession)
     points = scratch.write(usable(vectors), "points")
-    truth = scratch.write(full_counts(points, least), "full-counts")
+    truth = sample_links(points, least, scratch)
     pairs = scratch.write(first_graph(points.withColumn("component", F.col("id")), least), "pairs")
-    links = pairs.where(F.col("near") >= least).select("a", "b")
-    groups = connected_components(links, scratch)
+    groups = connected_components(pairs.where(F.col("near") >= least), scratch)
     graph = scratch.write(nearest_of(pairs, groups), "graph")
-    for turn in range(MOST_ROUNDS):
-        # Other planes in each turn: a vector without any neighbour near enough gets new ones to start from.
+    scratch.drop(pairs)
+    turn, idle, before = 1, 0, None
+    while True:
+        # Links show as longer lists or, where lists are saturated, as groups that have merged.
+        known = (graph.where(F.col("near") >= least).count(), groups.count(), groups.where("node = component").count())
+        idle = idle + 1 if known == before else 0
+        if idle:
+            counts = scratch.write(count_links(graph, groups, points, least), "link-counts")
+            found = recall_of(truth, counts)
+            if found >= recall:
+                break
+            if idle >= IDLE_TURNS:
+                raise RuntimeError(f"only {found:.4f} of the sampled vectors' links were found, {recall} are asked for")
+        before, turn = known, turn + 1
         grouped = with_groups(points, groups)
-        pairs = scratch.write(descend(graph, grouped, groups, least).unionByName(first_graph(grouped, least, turn + 2)), "pairs")
-        links = links.unionByName(pairs.where(F.col("near") >= least).select("a", "b"))
-        groups = connected_components(links, scratch)
+        # Other planes in each turn: a vector without any neighbour near enough gets new ones to start from.
+        pairs = scratch.write(descend(graph, grouped, groups, least).unionByName(first_graph(grouped, least, turn)), "pairs")
+        links = pairs.where(F.col("near") >= least).select("a", "b")
+        groups = connected_components(links.unionByName(groups.toDF("a", "b")), scratch)
         better = scratch.write(nearest_of(graph.unionByName(pairs), groups), "graph")
-        scratch.drop(graph)
+        scratch.drop(graph, pairs)
         graph = better
-        near = graph.where(F.col("near") >= least).groupBy("a").agg(F.count("*").alias("near_by"))
-        full = (near.where(F.col("near_by") >= NEIGHBOURS).join(groups, F.col("a") == F.col("node")).select("component").distinct())
-        members = groups.join(full, "component", "left_semi").join(points, F.col("node") == F.col("id")).select("component", "id", "v", "copies")
-        listed = (graph.where(F.col("near") >= least).join(points.select(F.col("id").alias("b"), "copies"), "b")
-                  .groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("n")))
-        in_full = count_in_group(members, least)
-        counts = scratch.write(listed.join(in_full, "id", "left_anti").unionByName(in_full), "link-counts")
-        found = truth.join(counts.withColumnRenamed("n", "got"), "id", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("got", F.lit(0))))).first()
-        if (found[1] or 0) >= recall * (found[0] or 0):
-            break
+    scratch.drop(graph, truth)
     equal = points.select("kind", "v", "id", "copies").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
     keyed = vectors.select("vec_id", F.xxhash64("label", F.size("embedding")).alias("kind"), F.transform("embedding", lambda x: x.cast("double")).alias("v"),
                            F.col("label").isNotNull().alias("labelled"))

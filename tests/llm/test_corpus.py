@@ -180,6 +180,16 @@ def test_tight_groups_that_only_a_weak_pair_joins(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(i, 22 if i in (0, 12) else 23, 0, i == 0) for i in range(24)]
 
 
+def test_links_that_cannot_be_found_are_an_error(spark, monkeypatch):
+    # One group holds nearly all links; of the ten pairs beside it none is ever compared.
+    group = [(i, [1.0, i / 1000] + [0.0] * 10, 1) for i in range(40)]
+    pairs = [(100 + 2 * i + j, [0.0, 0.0] + [float(k == i) + j * k / 1000 for k in range(10)], 1) for i in range(10) for j in range(2)]
+    make_graph = nearest.first_graph
+    monkeypatch.setattr(nearest, "first_graph", lambda *args: make_graph(*args).where("a < 100 and b < 100"))
+    with pytest.raises(RuntimeError, match="only 0.6667 "):
+        link_embeddings(spark.createDataFrame(group + pairs, "vec_id long, embedding array<double>, label int"))
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
