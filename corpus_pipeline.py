@@ -33,9 +33,21 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near copies; repeated rows leave one."""
-    firsts = group_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id of every group of near copies; repeated rows leave one.
+
+    Different texts under one doc_id are documents of their own. A document without doc_id stands alone.
+    """
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high")
+    # Written, so that its size is known and documents need not move to meet the few doc_ids with several texts.
+    shared = Scratch(spark).write(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    keyed = docs.join(shared, "doc_id", "left").withColumn("key", F.when(F.col("shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    groups = group_similar(keyed.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = docs.join(shared, "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), "doc_id").distinct()
+    firsts = (groups.where("key IS NOT NULL").join(ids, "key", "left").groupBy("component_id")
+              .agg(F.min(F.struct(F.coalesce("doc_id", "key").alias("doc_id"), "key")).alias("first")).select("first.key"))
+    kept = keyed.join(firsts, "key", "left_semi").unionByName(keyed.where("doc_id IS NULL"))
+    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

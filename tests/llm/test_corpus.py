@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from corpus_pipeline import one_of_each
 from genoframe.llm import byte_pairs, nearest
 from genoframe.llm.components import connected_components
 from genoframe.llm.contamination import hit_words, mark_passages
@@ -74,6 +75,14 @@ def test_similar_documents(spark):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), want[i]) for i, _ in rows)
 
 
+def test_one_of_each_keeps_every_different_document(spark):
+    first, other, third = ("one two three four five six seven eight nine ten", "a b c d e f g h", "p q r s t u v w")
+    rows = [(None, first), (None, first), (None, third), (3, first), (3, first), (4, first + " end"), (4, other), (5, other), (6, third), (6, None)]
+    got = one_of_each(spark, documents(spark, rows), "")
+    assert {(r.doc_id, r.text) for r in got.collect()} == {(None, first), (None, third), (3, first), (4, other), (6, third), (6, None)}
+    assert got.count() == 6 and got.columns == documents(spark, rows).columns
+
+
 @pytest.mark.parametrize("length", [8, 30])
 def test_repeated_passages(spark, length):
     rows = made_up_texts(3)
