@@ -39,14 +39,28 @@ def page_key(url: Column) -> Column:
     return F.when(host_of(url) != "", page)
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """The full address that a link with `target` on `page` leads to. Its scheme is always http, which no key depends on."""
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(page), r"^/(.*/)?", 1))
+    joined = (F.when(target.startswith("/"), target).when(target.startswith("?"), F.concat(path_of(page), target))
+              .otherwise(F.concat(folder, target)))
+    path = F.regexp_extract(joined, r"^[^?#]*", 0)
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.array_append(done, step))))
+    local = F.concat(F.lit("http://"), host_of(page), F.array_join(steps, "/"), F.substring(joined, F.length(path) + 1, F.length(joined)))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("#"), page).when((target != "") & (host_of(page) != ""), local))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """(a, b): page keys joined by a canonical link or a redirect that the page's HTML declares with a full address."""
+    """(a, b): page keys joined by a canonical link or a redirect that the page's HTML declares."""
     html = F.col("html")
     targets = F.array(
         F.regexp_extract(F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0), r"(?i)\bhref=[\"']?([^\"' >]+)", 1),
         F.regexp_extract(F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*>", 0), r"(?i)\burl=[\"']?([^\"' >]+)", 1))
-    found = pages.select(page_key(F.col("url")).alias("a"), F.explode(targets).alias("target"))
-    return found.select("a", page_key(F.col("target")).alias("b")).where("a is not null and b is not null and a != b")
+    found = pages.select("url", F.explode(targets).alias("target")).where("target != ''").select("url", resolved(F.col("target"), F.col("url")).alias("to"))
+    return found.select(page_key(F.col("url")).alias("a"), page_key(F.col("to")).alias("b")).where("a is not null and b is not null and a != b")
 
 
 def matching_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:

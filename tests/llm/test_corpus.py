@@ -25,7 +25,7 @@ from genoframe.llm.scratch import Scratch
 from genoframe.llm.sharding import assign_shards
 from genoframe.llm.suffix_array import Suffixes
 from genoframe.llm.toxicity import score_toxicity
-from genoframe.llm.url_filter import judge_pages
+from genoframe.llm.url_filter import declared_links, judge_pages
 
 DOCUMENT = "doc_id long, text string, n_lines int, found string, kept int"  # the last three clash with results
 
@@ -151,6 +151,18 @@ def test_page_verdicts(spark):
                    (4, "", "", None, "allow"), (5, "x.bad.net", "/free/1", "bad.net/free/", "allow"), (6, "other.org", "", None, "allow")]
 
 
+def test_page_verdicts_through_relative_links(spark):
+    targets = ["/bad/x", "//site.org/bad/x", "../bad/./x", "x?to=http://else.org", "?p=2", "#top", "mailto:a@site.org"]
+    links = [(f"https://www.site.org/de/{i}?q", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    links.append(("https://site.org", '<meta http-equiv="refresh" content="0; url=bad/x">'))
+    got = declared_links(spark.createDataFrame(links, "url string, html string")).collect()
+    ends = ["/bad/x"] * 3 + ["/de/x?to=http://else.org", "/de/4?p=2"]
+    assert sorted(map(tuple, got)) == sorted([(f"site.org/de/{i}?q", "site.org" + end) for i, end in enumerate(ends)] + [("site.org", "site.org/bad/x")])
+    pages = spark.createDataFrame([(i, *link) for i, link in enumerate(links)] + [(9, "http://site.org/bad/x", None)], "page_id long, url string, html string")
+    verdicts = judge_pages(pages, spark.createDataFrame([("site.org", "/bad/", "block")], "host string, path string, action string"))
+    assert {r.page_id for r in verdicts.where("verdict = 'block'").collect()} == {0, 1, 2, 7, 9}
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(150, 8))
