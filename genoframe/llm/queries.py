@@ -11,9 +11,11 @@ from genoframe.llm import byte_pairs, contamination
 from genoframe.llm.jaccard import group_similar
 from genoframe.llm.line_dedup import drop_shared_lines
 from genoframe.llm.nearest import link_embeddings
+from genoframe.llm.packing import packed_pieces
 from genoframe.llm.passages import remove_repeats
 from genoframe.llm.quality import score_quality
 from genoframe.llm.sharding import assign_shards
+from genoframe.llm.token_pieces import cut_into_pieces
 from genoframe.llm.toxicity import score_toxicity
 from genoframe.llm.url_filter import judge_pages
 from genoframe.sources.tables import load
@@ -21,6 +23,7 @@ from genoframe.sources.tables import load
 # Site decisions: host, path, action.
 SITE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def digest(text: Column) -> Column:
@@ -95,3 +98,14 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly equal sets of word runs."""
     return group_similar(load(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens.
+
+    TOKENIZER_DIR names the folder of the tokenizer file.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
+        pieces = cut_into_pieces(load(spark, folder, "documents"), file.read())
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packed_pieces(digests)
