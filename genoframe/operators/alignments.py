@@ -113,9 +113,28 @@ def alignment_stats(aln: DataFrame) -> DataFrame:
     return g.withColumn("reads_share", F.try_divide(F.col("primary"), F.sum("primary").over(w)))
 
 
+def is_placed() -> F.Column:
+    """Mapped with contig, position and CIGAR."""
+    return S.is_mapped() & F.col("contig").isNotNull() & F.col("pos").isNotNull() & F.col("cigar").isNotNull()
+
+
+READ_COLS = ["rg_id", "qname", "read_no", "flag", "contig", "pos", "mapq", "cigar", "qual"]
+
+
+def one_row_per_read(aln: DataFrame) -> DataFrame:
+    """The primary row that stands for each read, with the columns that pairs and duplicates need.
+
+    Of several different primary rows a placed one comes first, then the smallest flag, contig, position, CIGAR and
+    qualities, nulls last. Rows meet on (rg_id, qname), which later windows and groupings over templates reuse.
+    """
+    order = [F.when(is_placed(), 0).otherwise(1), "flag", *[F.asc_nulls_last(c) for c in ("contig", "pos", "cigar", "qual")]]
+    w = Window.partitionBy("rg_id", "qname", "read_no").orderBy(*order)
+    d = aln.select(*READ_COLS).filter(S.is_primary()).repartition("rg_id", "qname")
+    return d.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def _primary_with_spans(aln: DataFrame) -> DataFrame:
-    d = distinct_rows(aln).filter(S.is_primary())
-    return with_five_prime(d)
+    return with_five_prime(one_row_per_read(aln))
 
 
 def _mate_side(df: DataFrame) -> DataFrame:
@@ -125,7 +144,6 @@ def _mate_side(df: DataFrame) -> DataFrame:
         S.is_mapped().alias("mapped"), F.col("contig").alias("contig"), F.col("pos").alias("pos"),
         F.col("end").alias("end"), S.has("flag", S.REVERSE).alias("reverse"), F.col("cigar").alias("cigar"),
         F.col("five_prime").alias("five_prime"), F.col("mapq").alias("mapq"), F.col("flag").alias("flag"),
-        F.col("tlen").alias("tlen"),
     )
     return (df.withColumn("_r1", F.max(F.when(F.col("read_no") == 1, info)).over(w))
             .withColumn("_r2", F.max(F.when(F.col("read_no") == 2, info)).over(w))
@@ -136,7 +154,8 @@ def _mate_side(df: DataFrame) -> DataFrame:
 def mate_info(aln: DataFrame) -> DataFrame:
     d = _mate_side(_primary_with_spans(aln))
     mate_ok = F.col("mate.mapped").isNotNull() & F.col("mate.mapped")
-    both_same = S.is_mapped() & mate_ok & (F.col("contig") == F.col("mate.contig"))
+    both_same = (S.is_mapped() & mate_ok & (F.col("contig") == F.col("mate.contig"))
+                 & F.col("end").isNotNull() & F.col("mate.end").isNotNull())
     span = F.greatest("end", "mate.end") - F.least("pos", "mate.pos") + 1
     left = (F.col("pos") < F.col("mate.pos")) | ((F.col("pos") == F.col("mate.pos")) & (F.col("read_no") == 1))
     return d.select(
@@ -145,7 +164,7 @@ def mate_info(aln: DataFrame) -> DataFrame:
         F.when(mate_ok, F.col("mate.pos")).alias("mate_pos"),
         F.when(mate_ok, F.col("mate.reverse")).alias("mate_reverse"),
         F.when(mate_ok, F.col("mate.cigar")).alias("mate_cigar"),
-        F.when(both_same, F.when(left, span).otherwise(-span)).otherwise(F.lit(0)).cast("bigint").alias("tlen"),
+        F.coalesce(F.when(both_same, F.when(left, span).otherwise(-span)), F.lit(0)).cast("bigint").alias("tlen"),
     )
 
 
@@ -166,7 +185,7 @@ def _orientation(t: DataFrame) -> DataFrame:
     fwd = F.when(F.col("r1.reverse"), F.col("r2.five_prime")).otherwise(F.col("r1.five_prime"))
     rev = F.when(F.col("r1.reverse"), F.col("r1.five_prime")).otherwise(F.col("r2.five_prime"))
     orient = (F.when(F.col("r1.reverse") == F.col("r2.reverse"), "TANDEM")
-              .when(fwd <= rev, "FR").otherwise("RF"))
+              .when(fwd <= rev, "FR").when(fwd > rev, "RF"))
     both = (F.col("r1.mapped") & F.col("r2.mapped") & (F.col("r1.contig") == F.col("r2.contig")))
     return t.withColumn("orientation", F.when(F.coalesce(both, F.lit(False)), orient))
 
@@ -424,9 +443,16 @@ ALIGNMENT_STATS_SQL = (
     "SELECT *, \"primary\" / sum(\"primary\") OVER (PARTITION BY rg_id) AS reads_share FROM g"
 )
 
-# Primary rows of each template side by side: r1 and r2 (each null when absent).
+# The primary row that stands for each read.
+READ_ROWS_CTE = (
+    "p AS (SELECT * FROM a WHERE flag & 2304 = 0 QUALIFY row_number() OVER (PARTITION BY rg_id, qname, read_no ORDER BY "
+    " flag & 4 = 0 AND contig IS NOT NULL AND pos IS NOT NULL AND cigar IS NOT NULL DESC, flag, contig NULLS LAST, "
+    " pos NULLS LAST, cigar NULLS LAST, qual NULLS LAST) = 1)"
+)
+
+# Reads of each template side by side: r1 and r2 (each null when absent).
 _TEMPLATE_CTE = (
-    "p AS (SELECT * FROM a WHERE flag & 2304 = 0), "
+    f"{READ_ROWS_CTE}, "
     "t AS (SELECT coalesce(r1.rg_id, r2.rg_id) AS rg_id, coalesce(r1.qname, r2.qname) AS qname, "
     " r1.flag & 4 = 0 AS m1, r2.flag & 4 = 0 AS m2, r1.contig AS c1, r2.contig AS c2, r1.pos AS p1, r2.pos AS p2, "
     " r1.\"end\" AS e1, r2.\"end\" AS e2, r1.strand AS s1, r2.strand AS s2, r1.five_prime AS f1, "
@@ -436,7 +462,7 @@ _TEMPLATE_CTE = (
     "tp AS (SELECT *, CASE WHEN coalesce(m1 AND m2 AND c1 = c2, false) THEN greatest(e1, e2) - least(p1, p2) + 1 "
     " ELSE 0 END AS span, CASE WHEN NOT coalesce(m1 AND m2 AND c1 = c2, false) THEN NULL WHEN s1 = s2 THEN 'TANDEM' "
     " WHEN (CASE WHEN s1 = '+' THEN f1 ELSE f2 END) <= (CASE WHEN s1 = '+' THEN f2 ELSE f1 END) THEN 'FR' "
-    " ELSE 'RF' END AS orientation FROM t)"
+    " WHEN f1 IS NOT NULL AND f2 IS NOT NULL THEN 'RF' END AS orientation FROM t)"
 )
 
 PAIR_ORIENTATION_SQL = (
@@ -445,13 +471,13 @@ PAIR_ORIENTATION_SQL = (
 )
 
 MATE_INFO_SQL = (
-    f"WITH {ALN_SPANS_CTE}, p AS (SELECT * FROM a WHERE flag & 2304 = 0) "
+    f"WITH {ALN_SPANS_CTE}, {READ_ROWS_CTE} "
     "SELECT x.rg_id, x.qname, x.read_no, "
     "CASE WHEN y.flag & 4 = 0 THEN y.contig END AS mate_contig, CASE WHEN y.flag & 4 = 0 THEN y.pos END AS mate_pos, "
     "CASE WHEN y.flag & 4 = 0 THEN y.flag & 16 <> 0 END AS mate_reverse, "
     "CASE WHEN y.flag & 4 = 0 THEN y.cigar END AS mate_cigar, "
-    "CASE WHEN x.flag & 4 = 0 AND y.flag & 4 = 0 AND x.contig = y.contig THEN "
-    " (greatest(x.\"end\", y.\"end\") - least(x.pos, y.pos) + 1) * "
+    "CASE WHEN x.flag & 4 = 0 AND y.flag & 4 = 0 AND x.contig = y.contig AND x.\"end\" IS NOT NULL AND y.\"end\" IS NOT NULL "
+    " THEN (greatest(x.\"end\", y.\"end\") - least(x.pos, y.pos) + 1) * "
     " CASE WHEN x.pos < y.pos OR (x.pos = y.pos AND x.read_no = 1) THEN 1 ELSE -1 END ELSE 0 END AS tlen "
     "FROM p x LEFT JOIN p y ON x.rg_id = y.rg_id AND x.qname = y.qname AND x.read_no <> y.read_no"
 )
@@ -468,7 +494,7 @@ PROPER_PAIRS_SQL = (
     f"WITH {ALN_SPANS_CTE}, {_TEMPLATE_CTE}, {_FR_VALUES_CTE}, "
     "f AS (SELECT rg_id, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY rg_id) "
     "SELECT tp.rg_id, tp.qname, coalesce(tp.orientation = 'FR' AND abs(tp.span) BETWEEN f.q1 - 3 * (f.q3 - f.q1) "
-    " AND f.q3 + 3 * (f.q3 - f.q1), false) AS proper, tp.flag1 & 2 <> 0 AS stored_proper "
+    " AND f.q3 + 3 * (f.q3 - f.q1), false) AS proper, coalesce(tp.flag1 & 2 <> 0, false) AS stored_proper "
     "FROM tp LEFT JOIN f ON tp.rg_id = f.rg_id"
 )
 

@@ -440,14 +440,14 @@ def start_downsampling(aln: DataFrame, n: int = 50, salts: int = 64) -> DataFram
 # --- reference SQL (DuckDB) of the calling reports -----------------------------------------------------------
 
 def _calling_sql_ctes() -> str:
-    from genoframe.operators.bases import _bases_sql_ctes
+    from genoframe.operators.bases import PLACED_SQL, _bases_sql_ctes
     from genoframe.operators.dups import _dup_sql_ctes
 
     dup_reads = (
         "SELECT r.rg_id, r.qname, r.read_no FROM r JOIN ranked k USING (rg_id, qname) WHERE r.mapped AND k.is_duplicate "
         "UNION SELECT rg_id, qname, read_no FROM frag_marks WHERE is_duplicate"
     )
-    keep = (f"AND flag & 1536 = 0 AND mapq >= 20 AND (rg_id, qname, read_no) NOT IN ({dup_reads})")
+    keep = (f"{PLACED_SQL} AND flag & 1536 = 0 AND mapq >= 20 AND (rg_id, qname, read_no) NOT IN ({dup_reads})")
     return (
         f"{_dup_sql_ctes()}, {_bases_sql_ctes(keep, spans=False)}, "
         "counted AS (SELECT * FROM obs WHERE qual >= 10), "

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions import seq as S
 from genoframe.functions.ids import EDGE_SPACE
-from genoframe.operators.alignments import with_five_prime
+from genoframe.operators.alignments import is_placed, one_row_per_read, with_five_prime
 from genoframe.operators.common import distinct_rows, sized_broadcast, stage, with_library
 
 # Read names carry the tile (flowcell, lane, column) and the row inside it.
@@ -24,15 +24,20 @@ BIG_ORD = 1 << 30
 
 
 def _primary_reads(aln: DataFrame, sheet: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Distinct primary rows with library, contig order, strand, 5' end and quality score."""
-    d = distinct_rows(aln).filter(S.is_primary())
-    d = with_library(d, sheet)
+    """One row per read with library, contig order, strand, 5' end, quality score and whether its mate is mapped.
+
+    A read without contig, position or CIGAR counts as unmapped; `mate_mapped` is null when there is no mate.
+    """
+    d = with_library(one_row_per_read(aln), sheet)
     ords = sized_broadcast(contigs.select("contig", "ord"))
     d = d.join(ords, "contig", "left")
     d = with_five_prime(d)
-    return stage(d.withColumn("score", F.expr(S.quality_sum_expr("qual", MIN_SCORE_QUAL))).select(
+    d = d.withColumn("score", F.expr(S.quality_sum_expr("qual", MIN_SCORE_QUAL))).select(
         "rg_id", "qname", "read_no", "flag", "library", "contig", "ord", "strand", "five_prime", "score",
-        S.is_mapped().alias("mapped")))
+        F.coalesce(is_placed(), F.lit(False)).alias("mapped"))
+    w = Window.partitionBy("rg_id", "qname")
+    one, two = (F.max(F.when(F.col("read_no") == n, F.col("mapped"))).over(w) for n in (1, 2))
+    return stage(d.withColumn("mate_mapped", F.when(F.col("read_no") == 1, two).otherwise(one)))
 
 
 def _templates(reads: DataFrame) -> DataFrame:
@@ -78,11 +83,8 @@ def marked_pairs(reads: DataFrame, group_col: str = "library") -> DataFrame:
 
 
 def _fragments(reads: DataFrame) -> DataFrame:
-    """Mapped primary reads whose mate is unmapped (0x8) or absent (window on the template partitioning)."""
-    w = Window.partitionBy("rg_id", "qname")
-    r = reads.withColumn("_mates", F.collect_set("read_no").over(w))
-    mate_absent = F.expr("size(array_remove(_mates, read_no)) = 0")
-    return r.filter(F.col("mapped") & (S.has("flag", S.MATE_UNMAPPED) | mate_absent)).drop("_mates")
+    """Mapped reads whose mate is unmapped or absent."""
+    return reads.filter(F.col("mapped") & ~F.coalesce("mate_mapped", F.lit(False)))
 
 
 def fragment_duplicates(aln: DataFrame, sheet: DataFrame, contigs: DataFrame) -> DataFrame:
@@ -179,11 +181,9 @@ def dup_histogram(aln: DataFrame, sheet: DataFrame, contigs: DataFrame) -> DataF
 
 def dup_metrics(aln: DataFrame, sheet: DataFrame, contigs: DataFrame, distance: int = 3) -> DataFrame:
     d = with_library(distinct_rows(aln), sheet)
-    base = d.groupBy("library").agg(
-        F.count_if(~S.is_primary()).alias("secondary_supplementary"),
-        F.count_if(S.is_primary() & S.has("flag", S.UNMAPPED)).alias("unmapped"),
-    )
+    base = d.groupBy("library").agg(F.count_if(~S.is_primary()).alias("secondary_supplementary"))
     reads = _primary_reads(aln, sheet, contigs)
+    unmapped = reads.groupBy("library").agg(F.count_if(~F.col("mapped")).alias("unmapped"))
     pairs = marked_pairs(reads)
     p = pairs.groupBy(F.col("lib").alias("library")).agg(
         F.count("*").alias("pairs_examined"), F.count_if("is_duplicate").alias("pair_dups"))
@@ -193,7 +193,7 @@ def dup_metrics(aln: DataFrame, sheet: DataFrame, contigs: DataFrame, distance:
         F.sum("optical").alias("optical_pair_dups"))
     cnt = ["unpaired_examined", "pairs_examined", "secondary_supplementary", "unmapped", "unpaired_dups",
            "pair_dups", "optical_pair_dups"]
-    out = _merge_counts([base, p, frag, opt], "library", cnt)
+    out = _merge_counts([base, unmapped, p, frag, opt], "library", cnt)
     denom = F.col("unpaired_examined") + 2 * F.col("pairs_examined")
     return out.withColumn("percent_duplication", F.when(
         denom > 0, (F.col("unpaired_dups") + 2 * F.col("pair_dups")) / denom))
@@ -246,20 +246,20 @@ def _merge_counts(tables: list[DataFrame], key: str, cols: list[str]) -> DataFra
 # --- reference SQL (DuckDB) of the duplicate reports ------------------------------------------------------
 
 def _dup_sql_ctes(group: str = "library", spans: bool = True) -> str:
-    from genoframe.operators.alignments import ALN_SPANS_CTE
+    from genoframe.operators.alignments import ALN_SPANS_CTE, READ_ROWS_CTE
     from genoframe.operators.meta import _EDGE, _sql_blank
 
     return (
         (f"{ALN_SPANS_CTE}, " if spans else "")
-        + f"libs AS (SELECT regexp_replace(read_group_id, '{_EDGE}', '', 'g') AS rg_key, min(library_name) AS library "
+        + f"{READ_ROWS_CTE}, libs AS (SELECT regexp_replace(read_group_id, '{_EDGE}', '', 'g') AS rg_key, min(library_name) AS library "
         " FROM (SELECT DISTINCT " + _sql_blank("read_group_id") + ", " + _sql_blank("library_name")
         + " FROM sample_sheet) GROUP BY 1), "
         "r AS (SELECT a.rg_id, a.qname, a.read_no, a.flag, a.contig, a.five_prime, a.strand, l.library, c.ord, "
-        f" a.flag & 4 = 0 AS mapped, "
+        " a.flag & 4 = 0 AND a.contig IS NOT NULL AND a.pos IS NOT NULL AND a.cigar IS NOT NULL AS mapped, "
         " coalesce(list_sum(list_filter(list_transform(string_split(a.qual, ''), lambda ch: ord(ch) - 33), "
         f"  lambda q: q >= {MIN_SCORE_QUAL})), 0) AS score "
-        f" FROM a LEFT JOIN libs l ON regexp_replace(a.rg_id, '{_EDGE}', '', 'g') = l.rg_key "
-        " LEFT JOIN contigs c ON a.contig = c.contig WHERE a.flag & 2304 = 0), "
+        f" FROM p a LEFT JOIN libs l ON regexp_replace(a.rg_id, '{_EDGE}', '', 'g') = l.rg_key "
+        " LEFT JOIN contigs c ON a.contig = c.contig), "
         "t AS (SELECT coalesce(x.rg_id, y.rg_id) AS rg_id, coalesce(x.qname, y.qname) AS qname, "
         f" coalesce(x.library, y.library) AS library, x.mapped AS m1, y.mapped AS m2, "
         " {'o': coalesce(x.ord, 1073741824), 'p': x.five_prime, 's': x.strand, 'c': x.contig} AS e1, "
@@ -272,8 +272,8 @@ def _dup_sql_ctes(group: str = "library", spans: bool = True) -> str:
         "ranked AS (SELECT *, count(*) OVER (PARTITION BY grp, lo, hi) AS set_size, "
         " row_number() OVER (PARTITION BY grp, lo, hi ORDER BY score DESC, qname, rg_id) > 1 AS is_duplicate "
         " FROM pairs), "
-        "frags AS (SELECT r.* FROM r WHERE r.mapped AND (r.flag & 8 <> 0 OR NOT EXISTS (SELECT 1 FROM r m "
-        " WHERE m.rg_id = r.rg_id AND m.qname = r.qname AND m.read_no <> r.read_no))), "
+        "frags AS (SELECT r.* FROM r WHERE r.mapped AND NOT EXISTS (SELECT 1 FROM r m "
+        " WHERE m.rg_id = r.rg_id AND m.qname = r.qname AND m.read_no <> r.read_no AND m.mapped)), "
         "pair_ends AS (SELECT DISTINCT library, lo.c AS contig, lo.p AS five_prime, lo.s AS strand FROM pairs "
         " UNION SELECT DISTINCT library, hi.c, hi.p, hi.s FROM pairs), "
         "frag_marks AS (SELECT f.rg_id, f.qname, f.read_no, f.library, EXISTS (SELECT 1 FROM pair_ends e WHERE "
@@ -317,8 +317,8 @@ DUP_METRICS_SQL = (
     f" ON regexp_replace(d.rg_id, '{EDGE_SPACE}', '', 'g') = l.rg_key), "
     "u AS ("
     " SELECT library, 0 AS ue, 0 AS pe, CAST(count(*) FILTER (WHERE flag & 2304 <> 0) AS BIGINT) AS ss, "
-    "  CAST(count(*) FILTER (WHERE flag & 2304 = 0 AND flag & 4 <> 0) AS BIGINT) AS um, 0 AS ud, 0 AS pd, 0 AS od "
-    "  FROM allrows GROUP BY library "
+    "  0 AS um, 0 AS ud, 0 AS pd, 0 AS od FROM allrows GROUP BY library "
+    " UNION ALL SELECT library, 0, 0, 0, count(*) FILTER (WHERE NOT mapped), 0, 0, 0 FROM r GROUP BY library "
     " UNION ALL SELECT library, 0, count(*), 0, 0, 0, count(*) FILTER (WHERE is_duplicate), 0 FROM ranked "
     "  GROUP BY library "
     " UNION ALL SELECT library, count(*), 0, 0, 0, count(*) FILTER (WHERE is_duplicate), 0, 0 FROM frag_marks "

@@ -219,10 +219,10 @@ def recal_effect(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataF
 # --- reference SQL (DuckDB) of the recalibration reports -------------------------------------------------------
 
 def _recal_sql_ctes() -> str:
-    from genoframe.operators.bases import _bases_sql_ctes
+    from genoframe.operators.bases import PLACED_SQL, _bases_sql_ctes
 
     return (
-        f"{_bases_sql_ctes('AND flag & 1536 = 0')}, "
+        f"{_bases_sql_ctes(f'AND flag & 1536 = 0 {PLACED_SQL}')}, "
         "kp AS (SELECT DISTINCT contig, unnest(range(pos, \"end\" + 1)) AS p FROM known_sites WHERE \"end\" >= pos), "
         f"rb AS (SELECT o.* FROM obs o WHERE o.base <> 'N' AND o.ref_base <> 'N' AND o.ref_base IS NOT NULL "
         f" AND o.qual >= {MIN_BASE_Q} AND NOT EXISTS (SELECT 1 FROM kp WHERE kp.contig = o.contig AND kp.p = o.ref_pos)), "

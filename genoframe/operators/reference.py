@@ -86,8 +86,8 @@ def attach_reference(reads: DataFrame, ref_bins: DataFrame, sites: DataFrame | N
 
 
 def reference_bases(aln: DataFrame, ref_bins: DataFrame) -> DataFrame:
-    d = distinct_rows(aln).filter((F.col("flag").bitwiseAND(4) == 0) & F.col("cigar").isNotNull()
-                                  & F.col("contig").isNotNull() & F.col("pos").isNotNull())
+    """Reference bases under each distinct mapped row with a CIGAR; null for rows without contig or position."""
+    d = distinct_rows(aln).filter((F.col("flag").bitwiseAND(4) == 0) & F.col("cigar").isNotNull())
     d = with_spans(d).select("rg_id", "qname", "read_no", "flag", "contig", "pos", "end")
     return attach_reference(d, ref_bins).select("rg_id", "qname", "read_no", "flag", "pos", "ref_seq")
 

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from compare import data_dir
 from genoframe.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="genoframe-test-ckpt-")

@@ -7,17 +7,7 @@ import pytest
 from genoframe.oracle import ORACLE_SQL
 from genoframe.plans import jobs, workflow
 
-from compare import assert_same, duck
-from conftest import data_dir
-
-
-# Reports that pair the two reads of a template: the small odd tables hold reads with two different
-# primary rows and mapped rows without contig or position, where pairing has no single right answer.
-PAIR_LEVEL = {"mate_info", "pair_orientation", "insert_size_stats", "proper_pairs", "primary_most_distant",
-              "duplicate_marking", "fragment_duplicates", "dup_histogram", "optical_duplicates", "dup_metrics",
-              "duplicates_across_groups", "locus_pileup", "allele_candidates", "genotype_likelihoods",
-              "genotype_calls", "site_annotations", "contig_coverage", "known_site_concordance",
-              "reference_blocks"}
+from compare import assert_same, data_dir, duck
 
 
 def job(name):
@@ -27,7 +17,5 @@ def job(name):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_matches_sql(spark, name, sf):
-    if sf == "odd" and name in PAIR_LEVEL:
-        pytest.skip("pairing of reads with several primary rows is not defined")
     folder = data_dir(sf)
     assert_same(job(name)(spark, folder), duck(folder), ORACLE_SQL[name])
