@@ -13,6 +13,7 @@ from genoframe.operators import alignments as A
 from genoframe.operators import bases as B
 from genoframe.operators import call as C
 from genoframe.operators import dups as D
+from genoframe.operators import indels as I
 from genoframe.operators import meta as M
 from genoframe.operators import reads as RD
 from genoframe.operators import recal as RC
@@ -292,6 +293,11 @@ def known_site_concordance(spark, folder) -> DataFrame:
     return C.known_site_concordance(t.alignments, t.ref_bins, t.sample_sheet, t.contigs, t.known_sites)
 
 
+def indel_calls(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return I.indel_calls(t.indel_alignments, t.ref_bins)
+
+
 # --- sheet and run inputs -------------------------------------------------------------
 
 def sheet_rows(spark, folder) -> DataFrame:
