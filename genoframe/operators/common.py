@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.ids import blank_missing, strip_unicode, unit_uid
@@ -75,37 +75,46 @@ def with_library(aln: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_runs(df: DataFrame, part_cols: list[str], pos: str, label: str, aggs: dict,
-                     chunk: int = 1 << 20) -> DataFrame:
-    """Maximal runs of consecutive positions with an equal label, per partition key.
+# Positions are worked on in chunks of this length, so that no window spans a whole contig. A multiple of the bin length.
+CHUNK = 1_000_000
 
-    Two levels keep every window bounded: runs are first found inside fixed
-    chunks of the coordinate (window per chunk), then chunk pieces that touch
-    and share a label are merged (window over the much smaller piece table).
-    `aggs` maps an output name to ('min'|'max'|'sum', column).
+
+def chunk_of(pos: str) -> Column:
+    """The chunk that holds a 1-based position."""
+    return F.floor((F.col(pos) - 1) / CHUNK)
+
+
+_FOLD = {"min": F.min, "max": F.max, "sum": F.sum}
+
+
+def join_across_chunks(pieces: DataFrame, keys: list[str], label: str, aggs: dict[str, str]) -> DataFrame:
+    """Join stretches (keys, start, end, label) that go on behind a chunk border; all others are whole already.
+
+    At most two stretches of a chunk touch its borders, so the window over a contig holds few rows. `aggs` maps a column to
+    'min', 'max' or 'sum'.
     """
-    fn = {"min": F.min, "max": F.max, "sum": F.sum}
-    chunked = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk)))
-    w1 = Window.partitionBy(*part_cols, "_chunk", label).orderBy(pos)
-    chunked = chunked.withColumn("_grp", F.col(pos) - F.row_number().over(w1))
-    pieces = chunked.groupBy(*part_cols, "_chunk", label, "_grp").agg(
-        F.min(pos).alias("start"), F.max(pos).alias("end"),
-        *[fn[k](c).alias(name) for name, (k, c) in aggs.items()],
-    )
-    w2 = Window.partitionBy(*part_cols).orderBy("start")
-    prev_end = F.lag("end").over(w2)
-    prev_label = F.lag(label).over(w2)
-    pieces = pieces.withColumn(
-        "_new",
-        F.when(prev_end.isNull() | (prev_end + 1 != F.col("start")) | (prev_label != F.col(label)), 1).otherwise(0),
-    )
-    pieces = pieces.withColumn(
-        "_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return pieces.groupBy(*part_cols, "_run", label).agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        *[fn[k](name).alias(name) for name, (k, c) in aggs.items()],
-    ).drop("_run")
+    columns = [*keys, label, "start", "end", *aggs]
+    touches = ((F.col("start") - 1) % CHUNK == 0) | (F.col("end") % CHUNK == 0)
+    w = Window.partitionBy(*keys).orderBy("start")
+    goes_on = (F.lag("end").over(w) + 1 == F.col("start")) & F.lag(label).over(w).eqNullSafe(F.col(label))
+    border = pieces.where(touches).withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+    joined = border.groupBy(*keys, "_run", label).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), *[_FOLD[how](c).alias(c) for c, how in aggs.items()])
+    return pieces.where(~touches).select(*columns).unionByName(joined.select(*columns))
+
+
+def runs_in_chunks(df: DataFrame, keys: list[str], pos: str, label: str, aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Runs of consecutive positions with an equal label inside each chunk: keys, label, start, end and `aggs`, which maps a
+    name to ('min'|'max'|'sum', column)."""
+    w = Window.partitionBy(*keys, "_chunk", label).orderBy(pos)
+    placed = df.withColumn("_chunk", chunk_of(pos)).withColumn("_run", F.col(pos) - F.row_number().over(w))
+    return placed.groupBy(*keys, "_chunk", label, "_run").agg(
+        F.min(pos).alias("start"), F.max(pos).alias("end"), *[_FOLD[how](c).alias(name) for name, (how, c) in aggs.items()]).drop("_run", "_chunk")
+
+
+def consecutive_runs(df: DataFrame, keys: list[str], pos: str, label: str, aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Maximal runs of consecutive positions with an equal label, per key; see `runs_in_chunks`."""
+    return join_across_chunks(runs_in_chunks(df, keys, pos, label, aggs), keys, label, {name: how for name, (how, _) in aggs.items()})
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from genoframe.operators import alignments as A
 from genoframe.operators import bases as B
 from genoframe.operators import call as C
+from genoframe.operators import cohort as CO
+from genoframe.operators import callable as CA
 from genoframe.operators import dups as D
 from genoframe.operators import indels as I
 from genoframe.operators import meta as M
+from genoframe.operators import phasing as P
 from genoframe.operators import reads as RD
 from genoframe.operators import recal as RC
 from genoframe.operators import reference as R
@@ -293,6 +296,22 @@ def known_site_concordance(spark, folder) -> DataFrame:
     return C.known_site_concordance(t.alignments, t.ref_bins, t.sample_sheet, t.contigs, t.known_sites)
 
 
+def joint_genotyping(spark, folder) -> DataFrame:
+    return CO.joint_genotyping(*_calling_args(spark, folder))
+
+
+def sample_identity(spark, folder) -> DataFrame:
+    return CO.sample_identity(*_calling_args(spark, folder))
+
+
+def variant_phasing(spark, folder) -> DataFrame:
+    return P.variant_phasing(*_calling_args(spark, folder))
+
+
+def callable_regions(spark, folder) -> DataFrame:
+    return CA.callable_regions(*_calling_args(spark, folder))
+
+
 def indel_calls(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return I.indel_calls(t.indel_alignments, t.ref_bins)
