@@ -27,7 +27,7 @@ def diagonals(strands: DataFrame, index: DataFrame, k: int = SEED, step: int = S
 
 def best_stretch(bases: str, ref: str, lead: str) -> str:
     """SQL for the stretch [a, b) of `bases` that scores highest against `ref`, which starts under base `lead`."""
-    start = "named_struct('run', 0, 'from', 0, 'score', 0, 'a', 0, 'b', 0)"
+    start = f"named_struct('run', 0, 'from', {lead}, 'score', 0, 'a', 0, 'b', 0)"
     run = f"s.run + if(substring({bases}, i, 1) = substring({ref}, i - {lead}, 1) AND substring({bases}, i, 1) != 'N', 1, -{MISMATCH})"
     return f"""aggregate(sequence({lead} + 1, least(length({bases}), {lead} + length({ref}))), {start}, (s, i) ->
         element_at(transform(array({run}), r -> if(r <= 0,
