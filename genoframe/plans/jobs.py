@@ -389,6 +389,11 @@ def unmapped_reads_build(spark, folder) -> DataFrame:
     return RD.unmapped_reads_build(t.fastq_lines, t.sample_sheet)
 
 
+def read_quality_profile(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return RD.quality_profile(t.fastq_lines.unionByName(t.fastq_more), t.sample_sheet)
+
+
 def fastq_interleave(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return RD.fastq_interleave(t.fastq_lines, t.sample_sheet, True)

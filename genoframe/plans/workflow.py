@@ -313,61 +313,3 @@ def unit_workflow(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "unit-workflow")
     run_units(spark, folder, out)
     return stage_counts(spark, out)
-
-
-def cohort_submission(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return M.submission_decisions(t.sample_sheet, t.file_inventory)
-
-
-def status_rows(decisions: DataFrame, job_id: str, task_id: str, start, end, run_root: str = "/scratch/runs",
-                final_root: str = M.FINAL_ROOT, inputs_root: str = M.DEFAULT_OUT) -> DataFrame:
-    """Nine-column status rows for one submission's attempts (SKIPPED, or the attempt's outcome)."""
-    uid = F.col("sample_uid")
-    return decisions.select(
-        uid, F.col("status"), F.lit(job_id).alias("slurm_job_id"), F.lit(task_id).alias("slurm_array_task_id"),
-        F.lit(start).alias("start_time"), F.lit(end).alias("end_time"),
-        F.concat(F.lit(run_root + "/"), uid).alias("run_dir"), F.concat(F.lit(final_root + "/"), uid).alias("final_dir"),
-        F.concat(F.lit(inputs_root + "/"), uid, F.lit(".inputs.json")).alias("input_json"))
-
-
-def append_status(rows: DataFrame, log_path: str) -> None:
-    """Append status rows as new files of the log table (each commit is atomic; no lock needed)."""
-    rows.select(*[F.col(c).cast("string") for c in rows.columns]).write.mode("append").parquet(log_path)
-
-
-def submit_cohort(spark: SparkSession, folder: str, log_path: str, flag_root: str, job_id: str,
-                  run_pending, outputs_ok, now=None) -> DataFrame:
-    """Decide, run every pending unit once (all in one Spark job), append one status row per attempt.
-
-    `run_pending(units)` runs the workflow for the given units; `outputs_ok(units)`
-    returns (sample_uid, ok) from a fresh file listing, ok when both final outputs
-    exist and are non-empty. Running flags (one folder per unit under a folder
-    made for this run) exist while units run and are removed on every exit. A
-    restart repeats the decisions, so units whose outputs exist are skipped.
-    """
-    import datetime
-    import os
-    import shutil
-    import uuid
-
-    t = Tables(spark, folder)
-    dec = M.submission_decisions(t.sample_sheet, t.file_inventory)
-    start = (now or datetime.datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
-    skipped = dec.filter(F.col("action") == "SKIPPED").withColumn("status", F.lit("SKIPPED"))
-    append_status(status_rows(skipped, job_id, "0", start, start), log_path)
-    pending = dec.filter(F.col("action") == "RUN").select("sample_uid")
-    flags = os.path.join(flag_root, f"running-{job_id}-{uuid.uuid4().hex[:8]}")
-    pending.select(F.lit("").alias("v"), "sample_uid").write.partitionBy("sample_uid").text(flags)
-    try:
-        run_pending(pending)
-        outcome = outputs_ok(pending).select("sample_uid", F.when(F.col("ok"), "SUCCESS").otherwise("FAILED")
-                                             .alias("status"))
-    except Exception:
-        outcome = pending.withColumn("status", F.lit("FAILED"))
-    finally:
-        if os.path.isdir(flags):
-            shutil.rmtree(flags)
-    end = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-    append_status(status_rows(outcome, job_id, "0", start, end), log_path)
-    return dec
