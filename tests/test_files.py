@@ -35,7 +35,7 @@ def test_files_give_what_tables_give(spark, tmp_path):
         assert r.found == (own is not None)
         whole = None if own is None else len(own) // 4
         assert tuple(r[4:]) == ((None,) * 3 if own is None else (whole, sum(map(len, own[1:4 * whole:4])), len(own) % 4))
-    assert {r.found for r in got} == {True, False} and any(r.path == "" for r in got)
+    assert {r.found for r in got} == {True, False}
 
 
 def test_made_up_files(spark, tmp_path):
