@@ -31,6 +31,10 @@ PARITY_BITS = 2048
 SHARED_FIRST = 8
 # Leaders that each index list is compared with in the first turns, before what is left is compared in full.
 LEADERS = (8, 48)
+# Texts are worked on in slices of this many bytes.
+SLICE_BYTES = 1 << 19
+# Bytes that travel to Python at once where a row holds whole sets.
+SETS_TOGETHER = 4 << 20
 # Bits of the filter that tells which documents may have a partner.
 FILTER_BITS = 1 << 23
 
@@ -43,10 +47,12 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [shingles(words)[1] for _, _, words in words_of(batch.column("text"), NOT_BLANK)]
-            value, times = np.unique(np.concatenate(seen), return_counts=True) if seen else (np.zeros(0, np.uint64), np.zeros(0, int))
-            often = times >= max(2, len(batch) // COMMON)
-            yield pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+            value = np.concatenate([np.zeros(0, np.uint64), *(shingles(words)[1] for _, _, words in words_of(batch.column("text"), NOT_BLANK, SLICE_BYTES))])
+            value.sort()  # in place; only what is common takes further memory
+            apart = max(2, len(batch) // COMMON) - 1
+            often = np.unique(value[apart:][value[apart:] == value[:-apart]])
+            times = np.searchsorted(value, often, "right") - np.searchsorted(value, often)
+            yield pa.record_batch([pa.array(often.view(np.int64)), pa.array(times)], ["shingle", "n"])
 
     least = max(3, documents.count() // COMMON)
     found = (documents.select("text").mapInArrow(count, "shingle long, n long")
@@ -65,7 +71,7 @@ def index_sets(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, times = shared.value
         for batch in batches:
-            for i, j, words in words_of(batch.column("text"), NOT_BLANK):
+            for i, j, words in words_of(batch.column("text"), NOT_BLANK, SLICE_BYTES):
                 row, value = shingles(words)
                 n = np.bincount(row, minlength=j - i)
                 ends = np.append(0, np.cumsum(n))
@@ -147,7 +153,7 @@ def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             place = batch.column("place").to_numpy()
             batch = batch.filter(pa.array((shared.value[place >> 3] >> (place & 7)) & 1 == 1))
-            for i, j, words in words_of(batch.column("text"), NOT_BLANK):
+            for i, j, words in words_of(batch.column("text"), NOT_BLANK, SLICE_BYTES):
                 row, value = shingles(words)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=j - i))) * 8
                 sets = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(value)])
@@ -252,7 +258,7 @@ def group_similar(documents: DataFrame) -> DataFrame:
               .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
     postings = scratch.write(every.join(enough, "doc_id", "left_semi").distinct(), "postings")
     scratch.drop(every)
-    sets = scratch.write(whole_sets(documents, postings.select("doc_id").distinct()), "whole-sets")
+    sets = scratch.write(whole_sets(documents, postings.select("doc_id").distinct()), "whole-sets", SETS_TOGETHER)
     tested, links, groups = None, None, None
     for turn in range(len(LEADERS) + 1):
         placed = postings.withColumn("component", F.col("doc_id")) if groups is None else (
@@ -277,10 +283,10 @@ def group_similar(documents: DataFrame) -> DataFrame:
             bounded = scratch.write(_settled(pairs, tested), "bounded")
             sure = bounded.where(similar(F.col("least"))).select("a", "b", "na", "nb", F.col("least").alias("overlap"))
             open_pairs = bounded.where(similar(F.col("most")) & ~similar(F.col("least"))).select("a", "b", "na", "nb")
-            checked = scratch.write(overlaps(open_pairs, sets), "overlaps")
+            checked = scratch.write(overlaps(open_pairs, sets), "overlaps", SETS_TOGETHER)
             new_links = sure.unionByName(checked.where(similar(F.col("overlap")))).select("a", "b")
         else:
-            checked = scratch.write(overlaps(pairs, sets), "overlaps")
+            checked = scratch.write(overlaps(pairs, sets), "overlaps", SETS_TOGETHER)
             new_links = checked.where(similar(F.col("overlap"))).select("a", "b")
         tested = checked if tested is None else tested.unionByName(checked)
         links = new_links if links is None else links.unionByName(new_links)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoframe.session import checkpoint_root
 
+# Delete a write's shuffle files when it ends; what follows reads the written table.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BYTES_AT_ONCE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Scratch:
@@ -25,26 +27,28 @@ class Scratch:
         self.root = checkpoint_root(spark)
         self.paths: dict[int, tuple[DataFrame, str]] = {}
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, bytes_at_once: int | None = None) -> DataFrame:
+        """Store `df` and return the stored table; `bytes_at_once` bounds the batches that travel to Python meanwhile."""
         path = f"{self.root}/{name}-{uuid.uuid4().hex}"
-        with self._shuffles_freed():
+        with self._settings({FREE_SHUFFLES: "true"} | ({BYTES_AT_ONCE: str(bytes_at_once)} if bytes_at_once else {})):
             df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = (table, path)
         return table
 
     @contextmanager
-    def _shuffles_freed(self) -> Iterator[None]:
-        """Delete a write's shuffle files when it ends; what follows reads the written table."""
-        before = self.spark.conf.get(FREE_SHUFFLES, None)
-        self.spark.conf.set(FREE_SHUFFLES, "true")
+    def _settings(self, wanted: dict[str, str]) -> Iterator[None]:
+        before = {key: self.spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            self.spark.conf.set(key, value)
         try:
             yield
         finally:
-            if before is None:
-                self.spark.conf.unset(FREE_SHUFFLES)
-            else:
-                self.spark.conf.set(FREE_SHUFFLES, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:

@@ -99,10 +99,10 @@ class Words:
         return range_hashes(self._sums, self.start, self.end if length is None else np.minimum(self.end, self.start + length))
 
 
-def words_of(column: pa.Array, kind: np.ndarray) -> Iterator[tuple[int, int, Words]]:
-    """For each slice of the column: first row, row after the last, and their words."""
+def words_of(column: pa.Array, kind: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+    """For each slice of about `limit` bytes of the column: first row, row after the last, and their words."""
     data, offsets = text_bytes(column)
-    for i, j in row_slices(offsets):
+    for i, j in row_slices(offsets, limit):
         yield i, j, Words(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], kind)
 
 
