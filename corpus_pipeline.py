@@ -21,14 +21,24 @@ from genoframe.llm.scratch import Scratch
 from genoframe.sources.tables import load
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """`docs` with all columns but doc_id and text in one, `others`, so that none has the name of a stage's own columns."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """`found`, made from `_apart(docs)`, with the columns of `docs`."""
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject. Null and empty texts are scored like any other."""
     return keep_good(docs, fit_quality(docs, load(spark, folder, "labels")))
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines they share with others; n_chars is that of the text left."""
-    kept = drop_shared_lines(docs).drop("n_lines", "n_dropped")
+    """Documents without the lines they share with others; n_chars is that of the text left. A null text stays as an empty one."""
+    kept = _together(drop_shared_lines(_apart(docs)), docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -37,6 +47,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Different texts under one doc_id are documents of their own. A document without doc_id stands alone.
     """
+    given, docs = docs, _apart(docs)
     text = F.xxhash64("text")
     shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high")
     # Written, so that its size is known and documents need not move to meet the few doc_ids with several texts.
@@ -47,12 +58,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     firsts = (groups.where("key IS NOT NULL").join(ids, "key", "left").groupBy("component_id")
               .agg(F.min(F.struct(F.coalesce("doc_id", "key").alias("doc_id"), "key")).alias("first")).select("first.key"))
     kept = keyed.join(firsts, "key", "left_semi").unionByName(keyed.where("doc_id IS NULL"))
-    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return _together(kept.select(*docs.columns).dropDuplicates(["doc_id", "text"]), given)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than one word in twenty is benchmark text."""
-    return mark_passages(docs, load(spark, folder, "benchmark")).where(~is_contaminated()).drop("found")
+    """Documents of which less than one word in twenty is benchmark text; texts without words stay."""
+    return _together(mark_passages(_apart(docs), load(spark, folder, "benchmark")).where(~is_contaminated()), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

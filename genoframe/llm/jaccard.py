@@ -164,9 +164,9 @@ def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def overlaps(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs with `overlap`, the number of shingles that documents a and b share; without pairs whose parity bits show
-    that they differ too much to be linked."""
+    that they differ too much to be linked. Those are stored first, so that the bits leave the disk before sets move."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = []
@@ -187,8 +187,11 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col(column).alias("x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "na", "nb", "x", "y"))
 
-    near = with_both(pairs, "parity").mapInArrow(differ_little, "a long, b long, na long, nb long")
-    return with_both(near, "shingles").mapInArrow(run, "a long, b long, na long, nb long, overlap long")
+    near = scratch.write(with_both(pairs, "parity").mapInArrow(differ_little, "a long, b long, na long, nb long"), "near-pairs", SETS_TOGETHER)
+    found = with_both(near, "shingles").mapInArrow(run, "a long, b long, na long, nb long, overlap long")
+    found = scratch.write(found, "overlaps", SETS_TOGETHER)
+    scratch.drop(near)
+    return found
 
 
 def similar(overlap: Column) -> Column:
@@ -283,10 +286,10 @@ def group_similar(documents: DataFrame) -> DataFrame:
             bounded = scratch.write(_settled(pairs, tested), "bounded")
             sure = bounded.where(similar(F.col("least"))).select("a", "b", "na", "nb", F.col("least").alias("overlap"))
             open_pairs = bounded.where(similar(F.col("most")) & ~similar(F.col("least"))).select("a", "b", "na", "nb")
-            checked = scratch.write(overlaps(open_pairs, sets), "overlaps", SETS_TOGETHER)
+            checked = overlaps(open_pairs, sets, scratch)
             new_links = sure.unionByName(checked.where(similar(F.col("overlap")))).select("a", "b")
         else:
-            checked = scratch.write(overlaps(pairs, sets), "overlaps", SETS_TOGETHER)
+            checked = overlaps(pairs, sets, scratch)
             new_links = checked.where(similar(F.col("overlap"))).select("a", "b")
         tested = checked if tested is None else tested.unionByName(checked)
         links = new_links if links is None else links.unionByName(new_links)
