@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from genoframe.functions import seq as S
 from genoframe.functions.cigar import walk_expr
 from genoframe.operators.bases import explode_bases, reads_with_reference
-from genoframe.operators.common import distinct_rows, stage
+from genoframe.operators.common import distinct_rows, sized_broadcast, stage
 
 RECAL_EXCLUDE = S.UNMAPPED | S.SECONDARY | S.QC_FAIL | S.DUPLICATE | S.SUPPLEMENTARY
 MIN_BASE_Q = 6
@@ -191,7 +191,8 @@ def apply_recalibration(reads: DataFrame, counts: DataFrame, preserve_below: int
     under `preserve_below`, reads of a group without counts, and reads without one quality per base keep what they have.
     """
     rev = F.coalesce(S.has("flag", S.REVERSE), F.lit(False))
-    r = reads.join(shift_arrays(counts), "rg_id", "left")
+    # One row per read group, about 200 KB each; stored so that counting them does not compute them twice.
+    r = reads.join(sized_broadcast(stage(shift_arrays(counts)), 500), "rg_id", "left")
     r = r.withColumn("_s", F.when(rev, S.revcomp(F.upper("seq"))).otherwise(F.upper("seq"))).withColumn(
         "_q", F.when(rev, F.reverse("qual")).otherwise(F.col("qual")))
     bases = """transform(sequence(1, length(_q)), i -> named_struct('i', i, 'q', ascii(substring(_q, i, 1)) - 33,
