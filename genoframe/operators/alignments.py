@@ -54,11 +54,14 @@ def indel_limit(aln: DataFrame, n: int = -1) -> DataFrame:
     return d.filter(F.col("n_indel_ops") > n).select(*KEY5, "n_indel_ops")
 
 
-def contaminant_unmapping(aln: DataFrame, min_unclipped: int = 32) -> DataFrame:
+MIN_UNCLIPPED = 32
+ALIGNED_BASES = f"aggregate(ops, 0, (a, o) -> a + if(o.op in {MATCH_OPS}, o.len, 0))"
+
+
+def contaminant_unmapping(aln: DataFrame, min_unclipped: int = MIN_UNCLIPPED) -> DataFrame:
     """Primary mapped rows with fewer than min_unclipped aligned (M) bases, with the flag they get."""
     d = distinct_rows(aln).filter(S.is_primary() & S.is_mapped() & F.col("cigar").isNotNull())
-    d = with_spans(d).withColumn(
-        "aligned", F.expr(f"aggregate(ops, 0, (a, o) -> a + if(o.op in {MATCH_OPS}, o.len, 0))"))
+    d = with_spans(d).withColumn("aligned", F.expr(ALIGNED_BASES))
     keep_bits = ~(S.PROPER_PAIR | S.REVERSE)
     return d.filter(F.col("aligned") < min_unclipped).select(
         "rg_id", "qname", "read_no", "aligned",
@@ -235,6 +238,15 @@ def proper_pairs(aln: DataFrame, min_mapq: int = 20, fence: float = 3.0) -> Data
                     F.coalesce(S.has("r1.flag", S.PROPER_PAIR), F.lit(False)).alias("stored_proper"))
 
 
+def with_pair_flags(aln: DataFrame, min_mapq: int = 20, fence: float = 3.0) -> DataFrame:
+    """`aln` with the proper-pair bit of its rows set by `proper_pairs`, as an aligner reports it."""
+    proper = proper_pairs(aln, min_mapq, fence).filter("proper").select("rg_id", "qname", F.lit(S.PROPER_PAIR).alias("_bit"))
+    j = aln.join(proper, ["rg_id", "qname"], "left")
+    bit = F.when(S.is_mapped(), F.coalesce("_bit", F.lit(0))).otherwise(0)
+    flag = F.col("flag").bitwiseAND(F.lit(~S.PROPER_PAIR)).bitwiseOR(bit)
+    return j.withColumn("flag", flag.cast("int")).select(*aln.columns)
+
+
 def primary_most_distant(aln: DataFrame, contigs: DataFrame) -> DataFrame:
     """Choose the read-1/read-2 placement pair with the greatest outer span per template.
 

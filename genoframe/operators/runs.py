@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.operators.common import stage
-from genoframe.operators.meta import STATUS_ROOT
+from genoframe.operators.meta import FINAL_ROOT, STATUS_ROOT
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STATUS_COLS = ["sample_uid", "status", "slurm_job_id", "slurm_array_task_id", "start_time", "end_time", "run_dir",
@@ -158,6 +160,39 @@ def provenance_chain(records: DataFrame) -> DataFrame:
     return cur.select("record_id", "sample_uid", F.col("depth").cast("int"), "root_id", "chain")
 
 
+def run_audit(log: DataFrame, inventory: DataFrame, records: DataFrame, final_root: str = FINAL_ROOT,
+              status_root: str = STATUS_ROOT) -> DataFrame:
+    """(sample_uid, last_status, outputs_ok, steps_ok, running_flag, findings) of every unit that left any trace.
+
+    Traces are status rows, step records and final GVCFs. `findings` names what contradicts, such as a unit logged as
+    SUCCESS whose output is missing or empty, or an output that no logged success explains.
+    """
+    status = clean_status(log).groupBy("sample_uid").agg(
+        F.max_by("status", _status_order()).alias("last_status"), F.max(F.col("status") == "SUCCESS").alias("_succeeded"))
+    final = rf"(?s)^{re.escape(final_root.rstrip('/'))}/(.+)/\1\.g\.vcf\.gz(\.tbi)?$"
+    filled, index = F.col("size_bytes") > 0, F.regexp_extract("path", final, 2) != ""
+    outputs = inventory.filter(F.col("path").rlike(final)).groupBy(F.regexp_extract("path", final, 1).alias("sample_uid")).agg(
+        F.max(~index).alias("_listed"), (F.max(filled & ~index) & F.max(filled & index)).alias("_whole")).filter("_listed")
+    flag = rf"(?s)^{re.escape(status_root.rstrip('/'))}/(.+)\.running$"
+    flags = inventory.filter(F.col("path").rlike(flag)).select(
+        F.regexp_extract("path", flag, 1).alias("sample_uid"), F.lit(True).alias("_flag")).distinct()
+    every_step = F.size(F.array_intersect("chain", F.array(*map(F.lit, STEP_ORDER)))) == len(STEP_ORDER)
+    steps = provenance_chain(records).groupBy("sample_uid").agg(F.max(every_step).alias("_steps"))
+    x = status.join(steps, "sample_uid", "full").join(outputs, "sample_uid", "full").join(flags, "sample_uid", "left")
+    x = x.select("sample_uid", "last_status", F.coalesce("_whole", F.lit(False)).alias("outputs_ok"), F.coalesce("_steps", F.lit(False)).alias("steps_ok"),
+                 F.coalesce("_flag", F.lit(False)).alias("running_flag"), F.coalesce("_succeeded", F.lit(False)).alias("_succeeded"), "_steps")
+    success = F.col("last_status") == "SUCCESS"
+    rules = {
+        "success_without_output": success & ~F.col("outputs_ok"),
+        "success_without_steps": success & ~F.col("steps_ok"),
+        "success_still_flagged": success & F.col("running_flag"),
+        "output_without_success": F.col("outputs_ok") & ~F.col("_succeeded"),
+        "steps_without_status": F.col("_steps").isNotNull() & F.col("last_status").isNull(),
+    }
+    findings = F.array_compact(F.array(*[F.when(holds, name) for name, holds in rules.items()]))
+    return x.withColumn("findings", findings).drop("_succeeded", "_steps")
+
+
 # --- reference SQL (DuckDB) of the run-tracking reports -------------------------------------------------
 
 _CLEAN_STATUS_CTE = (
@@ -241,3 +276,32 @@ PROVENANCE_CHAIN_SQL = (
     "SELECT record_id, sample_uid, CAST(depth AS INTEGER) AS depth, cur AS root_id, chain FROM walk "
     "WHERE nxt IS NULL OR nxt NOT IN (SELECT record_id FROM program_records)"
 )
+
+
+def _run_audit_sql() -> str:
+    final, flags = f"{FINAL_ROOT}/", f"{STATUS_ROOT}/"
+    steps = ", ".join(f"'{s}'" for s in STEP_ORDER)
+    return (
+        f"WITH ls AS ({LATEST_STATUS_SQL}), ch AS ({PROVENANCE_CHAIN_SQL}), "
+        "won AS (SELECT DISTINCT sample_uid FROM run_status WHERE status = 'SUCCESS'), "
+        f"st AS (SELECT sample_uid, bool_or(list_has_all(chain, [{steps}])) AS whole FROM ch GROUP BY sample_uid), "
+        f"named AS (SELECT DISTINCT split_part(path, '/', 4) AS sample_uid FROM file_inventory WHERE path LIKE '{final}%' "
+        f" AND path = '{final}' || split_part(path, '/', 4) || '/' || split_part(path, '/', 4) || '.g.vcf.gz'), "
+        "u AS (SELECT sample_uid FROM ls UNION SELECT sample_uid FROM st UNION SELECT sample_uid FROM named), "
+        "x AS (SELECT u.sample_uid, ls.status AS last_status, "
+        f" (SELECT count(DISTINCT path) = 2 FROM file_inventory f WHERE size_bytes > 0 AND f.path IN ('{final}' || u.sample_uid || '/' || "
+        f"  u.sample_uid || '.g.vcf.gz', '{final}' || u.sample_uid || '/' || u.sample_uid || '.g.vcf.gz.tbi')) AS outputs_ok, "
+        " coalesce(st.whole, false) AS steps_ok, "
+        f" EXISTS (SELECT 1 FROM file_inventory f WHERE f.path = '{flags}' || u.sample_uid || '.running') AS running_flag, "
+        " u.sample_uid IN (SELECT sample_uid FROM won) AS won, st.sample_uid IS NOT NULL AS logged "
+        " FROM u LEFT JOIN ls ON ls.sample_uid = u.sample_uid LEFT JOIN st ON st.sample_uid = u.sample_uid) "
+        "SELECT sample_uid, last_status, outputs_ok, steps_ok, running_flag, list_filter(["
+        "CASE WHEN last_status = 'SUCCESS' AND NOT outputs_ok THEN 'success_without_output' END, "
+        "CASE WHEN last_status = 'SUCCESS' AND NOT steps_ok THEN 'success_without_steps' END, "
+        "CASE WHEN last_status = 'SUCCESS' AND running_flag THEN 'success_still_flagged' END, "
+        "CASE WHEN outputs_ok AND NOT won THEN 'output_without_success' END, "
+        "CASE WHEN logged AND last_status IS NULL THEN 'steps_without_status' END], lambda f: f IS NOT NULL) AS findings FROM x"
+    )
+
+
+RUN_AUDIT_SQL = _run_audit_sql()

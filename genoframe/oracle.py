@@ -4,7 +4,7 @@ Each statement reads the input tables as views named after them and is kept
 beside the code it checks; this module only gathers them by report name.
 """
 
-from genoframe.operators import alignments, bases, call, dups, meta, reads, recal, reference, runs
+from genoframe.operators import alignments, bases, call, dups, meta, quality_report, reads, recal, reference, runs
 
 ORACLE_SQL: dict[str, str] = {
     "sheet_rows": meta.SHEET_ROWS_SQL,
@@ -26,6 +26,8 @@ ORACLE_SQL: dict[str, str] = {
     "step_report": runs.STEP_REPORT_SQL,
     "failed_steps": runs.FAILED_STEPS_SQL,
     "provenance_chain": runs.PROVENANCE_CHAIN_SQL,
+    "run_audit": runs.RUN_AUDIT_SQL,
+    "cohort_qc_report": quality_report.COHORT_QC_REPORT_SQL,
     "cigar_spans": alignments.CIGAR_SPANS_SQL,
     "unclipped_five_prime": alignments.UNCLIPPED_FIVE_PRIME_SQL,
     "region_query": alignments.REGION_QUERY_SQL,

@@ -15,9 +15,12 @@ from genoframe.operators import call as C
 from genoframe.operators import cohort as CO
 from genoframe.operators import callable as CA
 from genoframe.operators import dups as D
+from genoframe.operators import exports as E
+from genoframe.operators import foreign as FO
 from genoframe.operators import indels as I
 from genoframe.operators import meta as M
 from genoframe.operators import phasing as P
+from genoframe.operators import quality_report as Q
 from genoframe.operators import reads as RD
 from genoframe.operators import recal as RC
 from genoframe.operators import reference as R
@@ -312,11 +315,36 @@ def callable_regions(spark, folder) -> DataFrame:
     return CA.callable_regions(*_calling_args(spark, folder))
 
 
+def contamination_estimate(spark, folder) -> DataFrame:
+    return FO.contamination_estimate(*_calling_args(spark, folder), _t(spark, folder).known_sites)
+
+
+def cohort_qc_report(spark, folder) -> DataFrame:
+    return Q.cohort_qc_report(*_calling_args(spark, folder), _t(spark, folder).run_status)
+
+
 def indel_calls(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return I.indel_calls(t.indel_alignments, t.ref_bins)
 
 
+# --- files for other tools ------------------------------------------------------------
+
+def cohort_vcf(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return E.cohort_vcf(C.pileup_for(*_calling_args(spark, folder)), t.contigs, t.known_sites, scratch_path(spark, "cohort-vcf"))
+
+
+def sam_export(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return E.sam_export(t.alignments, t.contigs, t.sample_sheet, t.program_records, scratch_path(spark, "sam"))
+
+
+def reference_bundle_build(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return E.reference_bundle(t.contigs, t.ref_bins, scratch_path(spark, "reference"))
+
+
 # --- sheet and run inputs -------------------------------------------------------------
 
 def sheet_rows(spark, folder) -> DataFrame:
@@ -431,6 +459,11 @@ def failed_steps(spark, folder) -> DataFrame:
     return RU.failed_steps(_t(spark, folder).time_logs)
 
 
+def run_audit(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return RU.run_audit(t.run_status, t.file_inventory, t.program_records)
+
+
 def provenance_chain(spark, folder) -> DataFrame:
     return RU.provenance_chain(_t(spark, folder).program_records)
 

@@ -24,7 +24,8 @@ from genoframe.operators import meta as M
 from genoframe.operators import reads as RD
 from genoframe.operators import recal as RC
 from genoframe.operators import reference as R
-from genoframe.operators.common import distinct_rows
+from genoframe.functions.cigar import with_spans
+from genoframe.operators.common import distinct_rows, stage
 from genoframe.session import scratch_path
 from genoframe.sources.tables import Tables
 
@@ -130,17 +131,19 @@ def align_reads(reads: DataFrame, ref_bins: DataFrame, contigs: DataFrame, k: in
 
 def read_alignment(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return align_reads(RD.unmapped_reads(t.fastq_lines, t.sample_sheet), t.ref_bins, t.contigs)
+    return A.with_pair_flags(stage(align_reads(RD.unmapped_reads(t.fastq_lines, t.sample_sheet), t.ref_bins, t.contigs)))
 
 
 # --- step 3: merge ----------------------------------------------------------------------------
 
-def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame) -> DataFrame:
+def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame, min_unclipped: int = A.MIN_UNCLIPPED) -> DataFrame:
     """Every read keeps a row; aligned fields from the chosen placement; mate fields recomputed.
 
     The primary placement of a template is the mate pair with the greatest
-    outer span; a template with placements of one read only keeps that read's best one. The read's own bases and qualities are kept (reverse-complemented
-    on the reverse strand).
+    outer span; a template with placements of one read only keeps that read's best one. The read's own bases and
+    qualities are kept (reverse-complemented on the reverse strand). A read with fewer than `min_unclipped` aligned bases
+    counts as foreign and is unmapped; tag PA keeps its placement as contig, position, strand, CIGAR and quality. The aligner's
+    proper-pair bit stays where both reads are mapped.
     """
     choice = A.primary_most_distant(aln, contigs)
     cand = distinct_rows(aln).filter(S.lacks("flag", S.SUPPLEMENTARY) & S.is_mapped()).select(
@@ -155,10 +158,15 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame) -> Da
         S.has("_aflag", S.SECONDARY), F.desc("mapq"), "contig", "pos", "cigar", "_aflag")
     picked = picked.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") == 1).drop(
         "_place", "r1_contig", "r1_pos", "r2_contig", "r2_pos")
+    placed = ("contig", "pos", "mapq", "cigar")
+    strand = F.when(S.has("_aflag", S.REVERSE), "-").otherwise("+")
+    foreign = F.coalesce(F.expr(A.ALIGNED_BASES) < min_unclipped, F.lit(False))
+    picked = with_spans(picked).withColumn("_old", F.when(foreign, F.concat_ws(",", "contig", "pos", strand, "cigar", "mapq")))
+    picked = picked.select("_rg", "qname", "read_no", "_aflag", "tags", "_old", *[F.when(F.col("_old").isNull(), F.col(c)).alias(c) for c in placed])
     r = reads.withColumn("_rg", F.trim("rg_id"))
     j = r.join(picked, ["_rg", "qname", "read_no"], "left")
     aligned = F.col("contig").isNotNull()
-    rev = F.coalesce(S.has("_aflag", S.REVERSE), F.lit(False))
+    rev = aligned & F.coalesce(S.has("_aflag", S.REVERSE), F.lit(False))
     base = F.when(F.col("read_no") == 1, S.PAIRED | S.READ1).otherwise(S.PAIRED | S.READ2)
     flag = base + F.when(aligned, 0).otherwise(S.UNMAPPED) + F.when(rev, S.REVERSE).otherwise(0) \
         + F.when(F.col("pf"), 0).otherwise(S.QC_FAIL)
@@ -167,14 +175,16 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame) -> Da
         F.when(aligned, F.col("mapq")).otherwise(F.lit(0)).alias("mapq"), "cigar",
         F.when(rev, S.revcomp("seq")).otherwise(F.col("seq")).alias("seq"),
         F.when(rev, F.reverse("qual")).otherwise(F.col("qual")).alias("qual"),
-        F.map_filter(F.coalesce("tags", F.create_map().cast("map<string,string>")),
-                     lambda k, v: k == F.lit("X0")).alias("tags"))
+        F.map_filter(F.map_concat(F.map_filter(F.coalesce("tags", F.create_map().cast("map<string,string>")), lambda k, v: k == F.lit("X0")),
+                                  F.create_map(F.lit("PA"), "_old")), lambda k, v: v.isNotNull()).alias("tags"),
+        (aligned & S.has("_aflag", S.PROPER_PAIR)).alias("_proper"))
     merged = merged.withColumn("tlen", F.lit(0).cast("bigint"))
     mates = A.mate_info(merged)
     out = merged.drop("tlen").join(mates, ["rg_id", "qname", "read_no"], "left")
     mate_bits = F.when(F.col("mate_contig").isNull(), S.MATE_UNMAPPED).otherwise(0) + \
-        F.when(F.coalesce("mate_reverse", F.lit(False)), S.MATE_REVERSE).otherwise(0)
-    return out.withColumn("flag", (F.col("flag") + mate_bits).cast("int")).drop("mate_reverse")
+        F.when(F.coalesce("mate_reverse", F.lit(False)), S.MATE_REVERSE).otherwise(0) + \
+        F.when(F.col("_proper") & F.col("mate_contig").isNotNull(), S.PROPER_PAIR).otherwise(0)
+    return out.withColumn("flag", (F.col("flag") + mate_bits).cast("int")).drop("mate_reverse", "_proper")
 
 
 def alignment_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +285,7 @@ def run_units(spark: SparkSession, folder: str, out: str) -> dict:
     t = Tables(spark, folder)
     reads = unmapped_reads_step(t.fastq_lines, t.sample_sheet, out)
     align_reads(reads, t.ref_bins, t.contigs).write.mode("overwrite").parquet(f"{out}/aligned")
-    aligned = spark.read.parquet(f"{out}/aligned")
+    aligned = A.with_pair_flags(spark.read.parquet(f"{out}/aligned"))
     merge_alignments(reads, aligned, t.contigs).write.mode("overwrite").parquet(f"{out}/merged")
     merged = spark.read.parquet(f"{out}/merged")
     marked = mark_duplicates_step(merged, t.sample_sheet, t.contigs, out)
