@@ -141,8 +141,8 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame, min_u
 
     The primary placement of a template is the mate pair with the greatest
     outer span; a template with placements of one read only keeps that read's best one. The read's own bases and
-    qualities are kept (reverse-complemented on the reverse strand). A read with fewer than `min_unclipped` aligned bases
-    counts as foreign and is unmapped; tag PA keeps its placement as contig, position, strand, CIGAR and quality. The aligner's
+    qualities are kept (reverse-complemented on the reverse strand). A read that is clipped at both ends to fewer than
+    `min_unclipped` aligned bases counts as foreign and is unmapped; tag PA keeps its placement as contig, position, strand, CIGAR and quality. The aligner's
     proper-pair bit stays where both reads are mapped.
     """
     choice = A.primary_most_distant(aln, contigs)
@@ -160,7 +160,8 @@ def merge_alignments(reads: DataFrame, aln: DataFrame, contigs: DataFrame, min_u
         "_place", "r1_contig", "r1_pos", "r2_contig", "r2_pos")
     placed = ("contig", "pos", "mapq", "cigar")
     strand = F.when(S.has("_aflag", S.REVERSE), "-").otherwise("+")
-    foreign = F.coalesce(F.expr(A.ALIGNED_BASES) < min_unclipped, F.lit(False))
+    clipped = (F.col("leading_clip") > 0) & (F.col("trailing_clip") > 0)
+    foreign = F.coalesce(clipped & (F.expr(A.ALIGNED_BASES) < min_unclipped), F.lit(False))
     picked = with_spans(picked).withColumn("_old", F.when(foreign, F.concat_ws(",", "contig", "pos", strand, "cigar", "mapq")))
     picked = picked.select("_rg", "qname", "read_no", "_aflag", "tags", "_old", *[F.when(F.col("_old").isNull(), F.col(c)).alias(c) for c in placed])
     r = reads.withColumn("_rg", F.trim("rg_id"))

@@ -7,8 +7,8 @@ import hashlib
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir
 from genoframe.operators import exports, foreign
@@ -162,11 +162,12 @@ def test_contamination(spark, folder):
 
 
 def test_share_of_made_up_mixture(spark):
-    """Counts made up for 3000 sites: every tenth base comes from a second person."""
-    sites = spark.range(3000).select(F.lit("g").alias("rg_id"), F.lit(0.5).alias("f"), F.lit(60).cast("long").alias("n"), *[
-        F.element_at(F.array(*map(F.lit, (0, 1, 1, 2))), (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(4)) + 1).cast("int")).alias(x) for k, x in enumerate("gh")])
-    alt = F.round(60 * (0.9 * F.col("g") + 0.1 * F.col("h")) / 2).cast("long")
-    counts = sites.select("rg_id", "f", "n", F.array(F.struct(F.lit(40).alias("kind"), (60 - alt).alias("n")), F.struct(F.lit(94 + 40).alias("kind"), alt.alias("n"))).alias("counts"))
+    """Counts made up for 3000 sites: every tenth read comes from a second person."""
+    rng = np.random.default_rng(3)
+    own, second = rng.binomial(2, 0.5, (2, 3000))
+    alt = rng.binomial(60, (0.9 * own + 0.1 * second) / 2).tolist()
+    counts = spark.createDataFrame([("g", 0.5, 60, [(40, 60 - n), (94 + 40, n)]) for n in alt],
+                                   "rg_id string, f double, n bigint, counts array<struct<kind: int, n: bigint>>")
     (_, share, _), = foreign.likeliest_shares(counts)
     assert share == pytest.approx(0.1, abs=0.01)
 
