@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genoframe.llm.fm_index import FMIndex
+from genoframe.llm.scratch import Scratch
 from genoframe.llm.text import ALPHANUMERIC, Words, row_slices, text_bytes
 
 # A shard is about this much text; an index is built for one at a time.
 SHARD_BYTES = 4 << 20
-# So much benchmark text is sent to the tasks at once; a larger benchmark is searched in several parts.
+# So much benchmark text is sent to the tasks at once. A larger benchmark is searched in several passes, one part in each, so neither
+# the driver nor a task ever holds more than one part.
 PART_BYTES = 16 << 20
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -111,19 +114,33 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // PART_BYTES + 1
-    parts = [spark.sparkContext.broadcast(Phrases(items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).toArrow(), window))
-             for k in range(n)]
+    scratch, marked = Scratch(spark), documents.drop(to)
+    for k in range(n):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).toArrow()
+        shared = spark.sparkContext.broadcast(Phrases(part, window))
+        found = _search_part(marked, shared, to)
+        if k == n - 1:
+            return found
+        before, marked = marked, scratch.write(found, "marked")
+        shared.unpersist()
+        if k:
+            scratch.drop(before)
+
+
+def _search_part(documents: DataFrame, phrases: Broadcast, to: str) -> DataFrame:
+    """`documents` with what one part of the benchmark adds to `to`, which earlier parts may have filled."""
+    names = [c for c in documents.columns if c != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([(c, pa.int64()) for c in ("first_word", "end_word", "start", "end")]))),
                           ("items", pa.list_(pa.int64()))])
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            names = [c for c in batch.schema.names if c != to]
             for i, j in row_slices(offsets, SHARD_BYTES):
-                body, rows = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-                found = [_merge(list(of_row)) for of_row in zip(*(_search(body, rows, p.value) for p in parts), strict=True)]
-                yield pa.record_batch([*(batch.column(c)[i:j] for c in names), pa.array(found, kind)], [*names, to])
+                found = _search(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], phrases.value)
+                earlier = batch.column(to)[i:j].to_pylist() if to in batch.schema.names else [None] * len(found)
+                merged = [_merge([f, e] if e else [f]) for f, e in zip(found, earlier, strict=True)]
+                yield pa.record_batch([*(batch.column(c)[i:j] for c in names), pa.array(merged, kind)], [*names, to])
 
     schema = T.StructType([f for f in documents.schema.fields if f.name != to] + [T.StructField(to, FOUND)])
     return documents.mapInArrow(run, schema)

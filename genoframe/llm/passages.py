@@ -169,7 +169,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     named = documents.drop("kept", "removed").withColumn("_doc", F.xxhash64("doc_id", "text"))
     spans = (repeated_spans(named.select(F.col("_doc").alias("doc"), "text"), length).groupBy("doc")
              .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("_spans")))
-    joined = named.join(spans, F.col("_doc") == F.col("doc"), "left").drop("doc", "_doc")
+    joined = named.join(spans.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
     columns = [c for c in joined.columns if c != "_spans"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,14 +59,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.append(0, np.cumsum(np.bincount(row, minlength=j - i)))
             found = np.searchsorted(terms[0], h := words.hashes()).clip(max=len(terms[0]) - 1)
             hit = terms[0][found] == h
-            mentions = np.full(j - i, -1, np.int32)
-            mentions[words.row[hit]] = terms[1][found[hit]]
+            text, term = np.unique(np.stack([words.row[hit], terms[1][found[hit]]]), axis=1)
+            mentions = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=j - i))), pa.int32()), pa.array(term, pa.int32()))
             lists = pa.ListArray.from_arrays(pa.array(ends * buckets.shape[1], pa.int32()), pa.array(buckets.ravel()))
-            yield pa.record_batch([batch.column("label")[i:j], lists, pa.array(mentions)], ["label", "buckets", "mention"])
-
-
-def _terms() -> tuple[list[str], np.ndarray]:
-    return [t for kind in IDENTITY_TERMS for t in kind], np.repeat(np.arange(len(IDENTITY_TERMS)), [len(k) for k in IDENTITY_TERMS])
+            yield pa.record_batch([batch.column("label")[i:j], lists, mentions], ["label", "buckets", "mentions"])
 
 
 def _as_words(terms: list[str]) -> Words:
@@ -75,11 +71,33 @@ def _as_words(terms: list[str]) -> Words:
 
 def identity_hashes() -> tuple[np.ndarray, np.ndarray]:
     """Sorted word hashes of the identity terms and the term number of each."""
-    h = _as_words(_terms()[0]).hashes()
+    h = _as_words([t for kind in IDENTITY_TERMS for t in kind]).hashes()
     order = np.argsort(h)
     return h[order], order.astype(np.int32)
 
 
+def _rows_and_values(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of every element of a column of lists."""
+    lengths = np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in lists.chunks])
+    return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks])
+
+
+def swaps(document: np.ndarray, term: np.ndarray, documents: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, old and new term of every swap that makes the counterfactual copies.
+
+    Each term that a document mentions becomes a different one of its kind. A document without any gets one: its old
+    term is the number behind the last term.
+    """
+    rng = np.random.default_rng(seed)
+    size = np.array([len(kind) for kind in IDENTITY_TERMS])
+    kind = np.repeat(np.arange(len(size)), size)[term]
+    first = (np.cumsum(size) - size)[kind]
+    new = first + (term - first + rng.integers(1, size[kind])) % size[kind]
+    without = np.setdiff1d(np.arange(documents), document)
+    return (np.append(document, without), np.append(term, np.full(len(without), size.sum())),
+            np.append(new, rng.integers(0, size.sum(), len(without))))
+
+
 class ToxicityModel:
     """Feature weights; a document's score is the logistic of the summed weights of its distinct words."""
 
@@ -104,10 +122,7 @@ def fit(sample: pa.Table, penalty: float = 1.0, ridge: float = 1e-4, steps: int
     share = (label.sum() + 0.5) / (n + 1)
     if n == 0 or label.min() == label.max():
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    lists = sample["buckets"].combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    feature = lists.flatten().to_numpy(zero_copy_only=False)
-    doc = np.repeat(np.arange(n, dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    doc, feature = _rows_and_values(sample["buckets"])
     doc, feature = doc[feature >= 0], feature[feature >= 0]
     keep = np.bincount(feature, minlength=size) >= least
     toxic = np.bincount(feature, label[doc], minlength=size)
@@ -117,14 +132,9 @@ def fit(sample: pa.Table, penalty: float = 1.0, ridge: float = 1e-4, steps: int
     keep &= np.abs(toxic - expected) > 3 * np.sqrt(expected * (1 - share) + 0.5)
     doc, feature = doc[keep[feature]], feature[keep[feature]]
 
-    terms, kinds = _terms()
+    terms = [t for kind in IDENTITY_TERMS for t in kind]
     of_term = word_buckets(_as_words(terms))
-    rng = np.random.default_rng(7)
-    mention = sample["mention"].to_numpy()
-    other = rng.integers(0, len(terms), n)
-    for kind in range(len(IDENTITY_TERMS)):
-        rows = np.flatnonzero((mention >= 0) & (kinds[mention] == kind))
-        other[rows] = rng.choice(np.flatnonzero(kinds == kind), len(rows))
+    swapped, old, new = swaps(*_rows_and_values(sample["mentions"]), n)
 
     balance = np.where(label == 1, 0.5 / share, 0.5 / (1 - share)) / n
     bias, speed = 0.0, np.full(size + 1, 1e-8)
@@ -133,10 +143,10 @@ def fit(sample: pa.Table, penalty: float = 1.0, ridge: float = 1e-4, steps: int
         z = np.bincount(doc, weights[feature], minlength=n) + bias
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label) * balance
         gradient = np.bincount(feature, error[doc], minlength=size + 1) + ridge * weights
-        per_term = weights[of_term].sum(axis=1)
-        change = (per_term[other] - np.where(mention >= 0, per_term[mention], 0)) * (2 * penalty / n)
-        pull = np.bincount(other, change, minlength=len(terms)) - np.bincount(mention[mention >= 0], change[mention >= 0], minlength=len(terms))
-        np.add.at(gradient, of_term, pull[:, None])
+        per_term = np.append(weights[of_term].sum(axis=1), 0)
+        change = np.bincount(swapped, per_term[new] - per_term[old], minlength=n)[swapped] * (2 * penalty / n)
+        pull = np.bincount(new, change, minlength=len(per_term)) - np.bincount(old, change, minlength=len(per_term))
+        np.add.at(gradient, of_term, pull[:-1, None])
         gradient[-1] = 0
         speed += gradient**2
         speed_bias += error.sum() ** 2
@@ -155,7 +165,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     without known words. Repeated rows are scored each; other columns of the input are not read.
     """
     model = fit(training_sample(documents, labels, "toxic", training_rows, _describe,
-                                "label int, buckets array<int>, mention int"))
+                                "label int, buckets array<int>, mentions array<int>"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
