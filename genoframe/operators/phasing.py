@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.cigar import MATCH_OPS, walk_expr
 from genoframe.operators.call import calling_reads, calls_from_likelihoods, likelihoods_from_pileup, wide_pileup
-from genoframe.operators.common import chunk_of, stage
+from genoframe.operators.common import chunk_of, stage, stored
 from genoframe.operators.reference import BIN
 
 PLACE = ["rg_id", "contig"]
@@ -71,8 +71,8 @@ def variant_phasing(aln: DataFrame, ref_bins: DataFrame, sheet: DataFrame, conti
     n_cis templates show the same kind of allele here and at the previous site, n_trans different kinds. A site joins
     the previous one's block unless both are equal.
     """
-    reads = stage(calling_reads(aln, ref_bins, sheet, contigs))
-    calls = calls_from_likelihoods(likelihoods_from_pileup(stage(wide_pileup(reads))))
+    reads = stored(calling_reads(aln, ref_bins, sheet, contigs), "calling-reads")
+    calls = calls_from_likelihoods(likelihoods_from_pileup(wide_pileup(reads)))
     sites = stage(with_site_before(calls.where("gt = '0/1'").select(*PLACE, "ref_pos", "ref", "alt")))
     w = Window.partitionBy(*PLACE, "qname").orderBy("ref_pos")
     pairs = shown_alleles(reads, sites).withColumn("_same", F.when(F.lag("ref_pos").over(w) == F.col("before"), F.lag("allele").over(w) == F.col("allele")))
