@@ -110,3 +110,10 @@ def test_restart_runs_no_finished_unit_again(spark, tmp_path):
     assert ran == ["u1", "u2", "u3", "u2", "u4", "u5"]
     assert log()[-3:] == [("u4", "FAILED"), ("u4", "SUCCESS"), ("u5", "SUCCESS")]
     assert [f for f in os.listdir(tmp_path / "status") if f.endswith(".running")] == ["u6.running"]
+
+
+def test_status_log_in_a_folder_of_files_is_streamed(spark, tmp_path):
+    rows = [(f"u{i}", "", "", "2024-01-01 00:00:00", "2024-01-01 01:00:00", "done", str(i), "1") for i in range(6)]
+    names = ["sample_uid", "run_dir", "final_dir", "start_time", "end_time", "status", "slurm_job_id", "slurm_array_task_id"]
+    spark.createDataFrame(rows, names).selectExpr("*", "'' AS input_json").repartition(3).write.parquet(str(tmp_path / "run_status.parquet"))
+    assert {r.sample_uid for r in jobs.status_stream_latest(spark, str(tmp_path)).collect()} == {f"u{i}" for i in range(6)}
