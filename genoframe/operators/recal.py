@@ -1,6 +1,6 @@
 """Base quality recalibration: covariate tables, empirical qualities, quantization and apply.
 
-Counting is one map-side-combined aggregate at (read group, quality, cycle,
+Bases are counted inside batches of reads at (read group, quality, cycle,
 context) granularity; that compact table (bounded by read groups x qualities x
 cycles x contexts, independent of coverage) feeds every report table through
 grouping sets, so the per-base rows never cross the network.
@@ -8,6 +8,8 @@ grouping sets, so the per-base rows never cross the network.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,6 +19,7 @@ from genoframe.functions import seq as S
 from genoframe.functions.cigar import walk_expr
 from genoframe.operators.bases import explode_bases, reads_with_reference
 from genoframe.operators.common import distinct_rows, sized_broadcast, stage
+from genoframe.operators.pileup import PARTS, UPPER, Text, aligned, numbers
 
 RECAL_EXCLUDE = S.UNMAPPED | S.SECONDARY | S.QC_FAIL | S.DUPLICATE | S.SUPPLEMENTARY
 MIN_BASE_Q = 6
@@ -30,18 +33,55 @@ def recal_reads(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFr
     return reads.filter(S.lacks("flag", RECAL_EXCLUDE))
 
 
-def recal_bases(reads: DataFrame, min_q: int = MIN_BASE_Q) -> DataFrame:
-    """Counted bases: not N on either side, off known sites, quality at least min_q."""
-    b = explode_bases(reads)
-    return b.filter((F.col("base") != "N") & (F.col("ref_base") != "N") & ~F.col("masked")
-                    & (F.col("qual") >= min_q) & F.col("ref_base").isNotNull())
-
-
-def covariate_counts(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
-    """(rg_id, qual, cycle, context, obs, errors): the compact table all reports derive from."""
-    b = recal_bases(recal_reads(aln, ref_bins, sites))
-    return stage(b.groupBy("rg_id", "qual", "cycle", "context").agg(
-        F.count("*").alias("obs"), F.count_if(F.col("base") != F.col("ref_base")).alias("errors")))
+COMPLEMENT = np.arange(256, dtype=np.uint8)
+COMPLEMENT[[ord(x) for x in "ACGT"]] = [ord(x) for x in "TGCA"]
+MOST_CYCLES = 1 << 24
+SLICES = 16  # parts of a read group that are counted apart, so that one large group keeps many tasks busy
+
+
+def _count(reads: pa.RecordBatch, min_q: int) -> pa.RecordBatch:
+    """(rg_id, qual, cycle, context, obs, errors) of the bases that are not N on either side, off known sites and of quality `min_q` or more."""
+    row, o, ref_pos, deleted = aligned(reads)
+    bases, reference = Text(reads.column("seq")), Text(reads.column("ref_seq"))
+    at = ref_pos - np.maximum(numbers(reads, "pos")[row], 1)
+    quality = Text(reads.column("qual")).at(row, o).astype(np.int64) - 33
+    base, ref_base = UPPER[bases.at(row, o)], UPPER[reference.at(row, at)]
+    good = ~deleted & (quality >= min_q) & (base != ord("N")) & bases.known[row] & (ref_base != ord("N")) & reference.known[row] & (ref_pos >= 1)
+    good &= Text(reads.column("mask_seq")).at(row, at) != ord("1")
+    row, o, quality, base, wrong = row[good], o[good], quality[good], base[good], (base != ref_base)[good]
+
+    reverse = (numbers(reads, "flag")[row] & S.REVERSE) != 0
+    before = UPPER[bases.at(row, np.where(reverse, o + 1, o - 1))]
+    pair = np.where(reverse, COMPLEMENT[before], before).astype(np.int64) << 8 | np.where(reverse, COMPLEMENT[base], base)
+    pair[before == 0] = 0
+    cycle = np.where(reverse, bases.size[row] - o, o + 1) * np.where(numbers(reads, "read_no")[row] == 2, -1, 1)
+    unit = reads.column("rg_id").dictionary_encode()
+    key = ((unit.indices.to_numpy()[row].astype(np.int64) * 2 * MOST_CYCLES + cycle + MOST_CYCLES) << 8 | quality) << 16 | pair
+    key, kind, obs = np.unique(key, return_inverse=True, return_counts=True)
+    pairs, context = np.unique(key & 0xFFFF, return_inverse=True)
+    names = pa.array([chr(p >> 8) + chr(p & 255) if p else None for p in pairs.tolist()], pa.string())
+    place = key >> 24
+    return pa.record_batch(
+        [unit.dictionary.take(pa.array(place // (2 * MOST_CYCLES))), pa.array((key >> 16 & 255).astype(np.int32)),
+         pa.array((place % (2 * MOST_CYCLES) - MOST_CYCLES).astype(np.int32)), names.take(pa.array(context)), pa.array(obs.astype(np.int64)),
+         pa.array(np.bincount(kind, wrong, len(key)).astype(np.int64))], ["rg_id", "qual", "cycle", "context", "obs", "errors"])
+
+
+def covariate_counts(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame, min_q: int = MIN_BASE_Q) -> DataFrame:
+    """(rg_id, qual, cycle, context, obs, errors): the compact table all reports derive from.
+
+    Reads of one group are counted together, so that each task holds and sends the covariates of few groups.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield _count(batch, min_q)
+
+    reads = recal_reads(aln, ref_bins, sites).select(
+        "rg_id", "read_no", "flag", "pos", "seq", "qual", "ref_seq", "mask_seq", F.expr(PARTS).alias("parts"), F.pmod(F.xxhash64("qname"), F.lit(SLICES)).alias("_slice"))
+    found = reads.repartition("rg_id", "_slice").sortWithinPartitions("rg_id").drop("_slice").mapInArrow(
+        count, "rg_id string, qual int, cycle int, context string, obs bigint, errors bigint")
+    return stage(found.groupBy("rg_id", "qual", "cycle", "context").agg(F.sum("obs").alias("obs"), F.sum("errors").alias("errors")))
 
 
 def tables_from_counts(c: DataFrame) -> DataFrame:
