@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.operators.bases import explode_bases
+from genoframe.operators.bases import bases_at
 from genoframe.operators.call import LETTERS, calling_reads
-from genoframe.operators.common import sized_broadcast, stage
+from genoframe.operators.common import stage
 
 SITE = ["contig", "ref_pos"]
 QUALITIES = 94  # Phred values that a quality character can hold
@@ -35,9 +35,9 @@ def common_snps(sites: DataFrame) -> DataFrame:
 def site_counts(aln: DataFrame, ref_bins: DataFrame, sheet: DataFrame, contigs: DataFrame, sites: DataFrame, min_base_q: int = 10) -> DataFrame:
     """(rg_id, f, n, counts) per read group and site: frequency of the alternative allele over all read groups, bases, and
     how many there are by kind, which is the quality, plus QUALITIES for alternative bases."""
-    bases = explode_bases(calling_reads(aln, ref_bins, sheet, contigs)).where(F.col("qual") >= min_base_q)
-    bases = bases.groupBy("rg_id", *SITE, "base", "qual").agg(F.count("*").alias("n"))
-    seen = bases.join(sized_broadcast(common_snps(sites)), SITE).where(F.col("base").isin(F.col("ref"), F.col("alt")))
+    bases = bases_at(calling_reads(aln, ref_bins, sheet, contigs), common_snps(sites), ["contig"])
+    bases = bases.where((F.col("qual") >= min_base_q) & F.col("base").isin(F.col("ref"), F.col("alt")))
+    seen = bases.groupBy("rg_id", *SITE, "ref", "alt", "base", "qual").agg(F.count("*").alias("n"))
     is_alt = F.col("base") == F.col("alt")
     kind = (F.least("qual", F.lit(QUALITIES - 1)) + F.when(is_alt, QUALITIES).otherwise(0)).cast("int").alias("kind")
     own = seen.groupBy("rg_id", *SITE).agg(F.sum("n").alias("n"), F.sum(F.when(is_alt, F.col("n")).otherwise(0)).alias("n_alt"),

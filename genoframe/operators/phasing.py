@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.functions.cigar import MATCH_OPS, walk_expr
+from genoframe.operators.bases import bases_at
 from genoframe.operators.call import calling_reads, calls_from_likelihoods, likelihoods_from_pileup, wide_pileup
 from genoframe.operators.common import chunk_of, stage, stored
-from genoframe.operators.reference import BIN
 
 PLACE = ["rg_id", "contig"]
 
@@ -29,16 +28,8 @@ def with_site_before(sites: DataFrame) -> DataFrame:
 def shown_alleles(reads: DataFrame, sites: DataFrame, min_base_q: int = 10) -> DataFrame:
     """(rg_id, contig, qname, ref_pos, before, allele): 0 where all counted bases of a template are the reference, 1 where
     all are the other allele. `reads` carries parsed CIGARs. Only sites under a read become rows."""
-    bins = sites.groupBy(*PLACE, F.floor((F.col("ref_pos") - 1) / BIN).alias("bin")).agg(F.collect_list(F.struct("ref_pos", "before", "ref", "alt")).alias("sites"))
-    near = reads.select(*PLACE, "qname", "pos", "end", "seq", "qual", F.expr(f"filter({walk_expr()}, w -> w.op in {MATCH_OPS})").alias("walk"),
-                        F.explode(F.sequence(F.floor((F.greatest("pos", F.lit(1)) - 1) / BIN), F.floor((F.greatest("end", F.lit(1)) - 1) / BIN))).alias("bin"))
-    under = near.join(bins, [*PLACE, "bin"]).select(*PLACE, "qname", "pos", "seq", "qual", "walk", F.inline("sites"))
-    part = F.expr("element_at(filter(walk, w -> ref_pos - pos >= w.r AND ref_pos - pos < w.r + w.len), 1)") \
-        if False else F.expr("get(filter(walk, w -> ref_pos - pos >= w.r AND ref_pos - pos < w.r + w.len), 0)")
-    at = under.withColumn("part", part).where("part IS NOT NULL").withColumn("o", F.expr("cast(part.q + ref_pos - pos - part.r + 1 AS int)"))
-    base = F.upper(F.expr("substring(seq, o, 1)"))
-    kind = F.when(base == F.col("ref"), 0).when(base == F.col("alt"), 1).otherwise(2)
-    seen = at.where(F.expr("ascii(substring(qual, o, 1)) - 33") >= min_base_q).withColumn("kind", kind)
+    bases = bases_at(reads, sites, PLACE, ("qname",)).where(F.col("qual") >= min_base_q)
+    seen = bases.withColumn("kind", F.when(F.col("base") == F.col("ref"), 0).when(F.col("base") == F.col("alt"), 1).otherwise(2))
     shown = seen.groupBy(*PLACE, "qname", "ref_pos", "before").agg(F.min("kind").alias("allele"), F.max("kind").alias("_most"))
     return shown.where("allele = _most AND allele < 2").drop("_most")
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from genoframe.functions.cigar import with_spans
+from genoframe.operators.bases import bases_at
 from genoframe.operators.call import wide_pileup
 from genoframe.operators.pileup import READS, TILE
 
@@ -30,3 +31,9 @@ def test_positions_under_many_reads_and_at_borders_are_whole(spark):
 def test_only_reads_are_shuffled(spark):
     plan = wide_pileup(reads_at(spark, 10, F.lit(5)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_only_bases_on_sites_become_rows(spark):
+    sites = spark.createDataFrame([("c1", 1010, "C"), ("c1", 5000, "C"), ("c2", 1010, "C")], "contig string, ref_pos bigint, ref string")
+    found = bases_at(reads_at(spark, 3, 900 + F.col("id") * 60), sites, ["contig"]).collect()
+    assert [tuple(r) for r in found] == [("g", "c1", 1010, "C", "A", 40)]
