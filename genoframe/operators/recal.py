@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions import seq as S
 from genoframe.functions.cigar import walk_expr
 from genoframe.operators.bases import explode_bases, reads_with_reference
-from genoframe.operators.common import distinct_rows, sized_broadcast, stage
+from genoframe.operators.common import distinct_rows, stage
 from genoframe.operators.pileup import PARTS, UPPER, Text, aligned, numbers
 
 RECAL_EXCLUDE = S.UNMAPPED | S.SECONDARY | S.QC_FAIL | S.DUPLICATE | S.SUPPLEMENTARY
@@ -35,6 +36,9 @@ def recal_reads(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFr
 
 COMPLEMENT = np.arange(256, dtype=np.uint8)
 COMPLEMENT[[ord(x) for x in "ACGT"]] = [ord(x) for x in "TGCA"]
+LETTER_NUMBER = np.full(256, -1)  # 0 to 3 for A, C, G, T; the complement of n is 3 - n
+for _i, _letter in enumerate("ACGT"):
+    LETTER_NUMBER[[ord(_letter), ord(_letter.lower())]] = _i
 MOST_CYCLES = 1 << 24
 SLICES = 16  # parts of a read group that are counted apart, so that one large group keeps many tasks busy
 
@@ -224,27 +228,62 @@ def shift_arrays(c: DataFrame) -> DataFrame:
         fill, "rg_id string, cycles long, by_qual array<double>, by_cycle array<double>, by_context array<double>")
 
 
+def _recalibrated(shifts: dict[str, tuple], preserve_below: int, rg_id: pa.Array, read_no: pa.Array, flag: pa.Array, seq: pa.Array,
+                  qual: pa.Array) -> pa.Array:
+    """New Phred+33 strings of a batch of reads. `shifts` has the values of `shift_arrays` by read group."""
+    bases, quals = Text(seq), Text(qual)
+    names = rg_id.dictionary_encode()
+    groups = [shifts.get(name) for name in names.dictionary.to_pylist()]
+    group = names.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+    covered = np.array([g is not None for g in groups] + [False])[group]
+    covered &= bases.known & quals.known & (bases.size == quals.size) & (quals.size > 0)
+    if not covered.any():
+        return qual
+    size = np.where(covered, quals.size, 0)
+    row = np.repeat(np.arange(len(size)), size)
+    o = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    old = quals.at(row, o).astype(np.int64) - 33
+    reverse = (flag.fill_null(0).to_numpy()[row] & S.REVERSE) != 0
+    base = LETTER_NUMBER[bases.at(row, o)]
+    before = LETTER_NUMBER[bases.at(row, np.where(reverse, o + 1, o - 1))]
+    pair = np.where(reverse, 15 - 4 * before - base, 4 * before + base)
+    cycle = np.where(reverse, size[row] - o, o + 1)
+    second = (read_no.fill_null(0).to_numpy()[row] == 2).astype(np.int64)
+
+    new = old.astype(float)
+    for g in np.unique(group[covered]):
+        cycles, by_qual, by_cycle, by_context = groups[g]
+        own = np.flatnonzero((group[row] == g) & (old >= preserve_below) & (old < QUALITIES))
+        q = old[own]
+        new[own] += by_qual[q]
+        counted = cycle[own] <= cycles
+        new[own[counted]] += by_cycle[(2 * q[counted] + second[own[counted]]) * cycles + cycle[own[counted]] - 1]
+        paired = (base[own] >= 0) & (before[own] >= 0)
+        new[own[paired]] += by_context[16 * q[paired] + pair[own[paired]]]
+    whole = np.floor(new)
+    new = np.clip(np.where(new - whole >= 0.5, whole + 1, whole), 1, MAX_EMPIRICAL_Q)
+    text = np.where(old < preserve_below, old, new).astype(np.uint8) + 33
+    ends = np.append(0, np.cumsum(size))
+    made = pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text.astype(np.uint8))])
+    return pc.if_else(pa.array(covered), made.cast(qual.type), qual)
+
+
 def apply_recalibration(reads: DataFrame, counts: DataFrame, preserve_below: int = MIN_BASE_Q) -> DataFrame:
-    """Reads with `new_qual_str`, the recalibrated Phred+33 string, made inside each read's own row.
+    """Reads with `new_qual_str`, the recalibrated Phred+33 string, made in batches of reads where they lie.
 
     Every base (clips and insertions included) gets the shifts of its read group, quality, cycle and context. Qualities
     under `preserve_below`, reads of a group without counts, and reads without one quality per base keep what they have.
     """
-    rev = F.coalesce(S.has("flag", S.REVERSE), F.lit(False))
-    # One row per read group, about 200 KB each; stored so that counting them does not compute them twice.
-    r = reads.join(sized_broadcast(stage(shift_arrays(counts)), 500), "rg_id", "left")
-    r = r.withColumn("_s", F.when(rev, S.revcomp(F.upper("seq"))).otherwise(F.upper("seq"))).withColumn(
-        "_q", F.when(rev, F.reverse("qual")).otherwise(F.col("qual")))
-    bases = """transform(sequence(1, length(_q)), i -> named_struct('i', i, 'q', ascii(substring(_q, i, 1)) - 33,
-        'before', if(i > 1, instr('ACGT', substring(_s, i - 1, 1)), 0), 'base', instr('ACGT', substring(_s, i, 1))))"""
-    shifted = f"""x.q + get(by_qual, x.q)
-        + if(x.i <= cycles, get(by_cycle, cast((2 * x.q + if(read_no = 2, 1, 0)) * cycles + x.i - 1 as int)), 0)
-        + if(x.before > 0 and x.base > 0, get(by_context, 16 * x.q + 4 * x.before + x.base - 5), 0)"""
-    text = F.expr(f"""array_join(transform({bases}, x -> char(33 + if(x.q < {preserve_below}, x.q,
-        cast(least(greatest(round({shifted}), 1), {MAX_EMPIRICAL_Q}) as int)))), '')""")
-    known = F.col("cycles").isNotNull() & (F.length("seq") == F.length("qual")) & (F.length("qual") > 0)
-    return r.select(*reads.columns, F.when(known, F.when(rev, F.reverse(text)).otherwise(text)).otherwise(F.col("qual"))
-                    .alias("new_qual_str"))
+    # One row per read group, about 200 KB each.
+    arrays = shift_arrays(counts).where("rg_id is not null").toArrow()
+    shifts = reads.sparkSession.sparkContext.broadcast({
+        name.as_py(): (cycles.as_py(), *(v.values.to_numpy() for v in values)) for name, cycles, *values in zip(*arrays.columns, strict=True)})
+
+    @F.arrow_udf("string")
+    def recalibrated(rg_id: pa.Array, read_no: pa.Array, flag: pa.Array, seq: pa.Array, qual: pa.Array) -> pa.Array:
+        return _recalibrated(shifts.value, preserve_below, rg_id, read_no, flag, seq, qual)
+
+    return reads.withColumn("new_qual_str", recalibrated("rg_id", "read_no", "flag", "seq", "qual"))
 
 
 def recal_effect(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
