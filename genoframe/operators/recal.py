@@ -286,14 +286,28 @@ def apply_recalibration(reads: DataFrame, counts: DataFrame, preserve_below: int
     return reads.withColumn("new_qual_str", recalibrated("rg_id", "read_no", "flag", "seq", "qual"))
 
 
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(rg_id, old_qual, new_qual, n_bases) of each batch of reads."""
+    for reads in batches:
+        if not len(reads):
+            continue
+        old, new = Text(reads.column("qual")), Text(reads.column("new_qual_str"))
+        row = np.repeat(np.arange(len(reads)), old.size)
+        o = np.arange(len(row)) - np.repeat(np.cumsum(old.size) - old.size, old.size)
+        unit = reads.column("rg_id").dictionary_encode()
+        group = unit.indices.fill_null(len(unit.dictionary)).to_numpy(zero_copy_only=False).astype(np.int64)
+        key, n = np.unique(group[row] << 16 | old.at(row, o).astype(np.int64) << 8 | new.at(row, o), return_counts=True)
+        names = pa.array([*unit.dictionary.to_pylist(), None], pa.string())
+        yield pa.record_batch([names.take(pa.array(key >> 16)), pa.array(((key >> 8 & 255) - 33).astype(np.int32)),
+                               pa.array(((key & 255) - 33).astype(np.int32)), pa.array(n.astype(np.int64))], ["rg_id", "old_qual", "new_qual", "n_bases"])
+
+
 def recal_effect(aln: DataFrame, ref_bins: DataFrame, sites: DataFrame) -> DataFrame:
     """Bases by (rg_id, old quality, new quality) after rewriting the reads that were counted."""
     reads = distinct_rows(aln).filter(S.lacks("flag", RECAL_EXCLUDE)).select("rg_id", "read_no", "flag", "seq", "qual")
     new = apply_recalibration(reads, covariate_counts(aln, ref_bins, sites)).filter(F.length("qual") > 0)
-    b = new.select("rg_id", F.explode(F.expr(
-        "transform(sequence(1, length(qual)), i -> named_struct('old_qual', ascii(substring(qual, i, 1)) - 33, "
-        "'new_qual', ascii(substring(new_qual_str, i, 1)) - 33))")).alias("x"))
-    return b.groupBy("rg_id", "x.old_qual", "x.new_qual").agg(F.count("*").alias("n_bases"))
+    found = new.select("rg_id", "qual", "new_qual_str").mapInArrow(_changes, "rg_id string, old_qual int, new_qual int, n_bases bigint")
+    return found.groupBy("rg_id", "old_qual", "new_qual").agg(F.sum("n_bases").alias("n_bases"))
 
 
 # --- reference SQL (DuckDB) of the recalibration reports -------------------------------------------------------
