@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from genoframe.functions.cigar import with_spans
 from genoframe.operators.bases import bases_at
 from genoframe.operators.call import wide_pileup
-from genoframe.operators.pileup import READS, TILE
+from genoframe.operators.pileup import READS, TILE, distinct_loci
+from genoframe.operators.reference import BIN
 
 
 def reads_at(spark, n, pos):
@@ -33,6 +34,16 @@ def test_only_reads_are_shuffled(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
 
 
+def test_repeated_and_left_out_reads_count_once_or_not_at_all(spark):
+    rows = reads_at(spark, 40, TILE - 30 + F.col("id") % 20).drop("ref_seq").withColumn("row", F.encode(F.col("pos").cast("string"), "utf-8"))
+    bins = spark.createDataFrame([("c1", TILE // BIN - 1, "g" * BIN), ("c1", TILE // BIN, "t" * 10)], "contig string, bin bigint, seq string")
+    out = rows.where("pos % 2 = 0").select("rg_id", "contig", "pos", "end", "row")
+    found = {r.ref_pos: r for r in distinct_loci(rows, out, bins).collect()}
+    depth = Counter(TILE - 30 + k + i for k in range(20) if (TILE - 30 + k) % 2 for i in range(60))
+    assert {p: r.depth for p, r in found.items()} == depth
+    assert {p: r.ref_base for p, r in found.items()} == {p: "G" if p <= TILE else "T" if p <= TILE + 10 else "" for p in depth}
+
+
 def test_only_bases_on_sites_become_rows(spark):
     sites = spark.createDataFrame([("c1", 1010, "C"), ("c1", 5000, "C"), ("c2", 1010, "C")], "contig string, ref_pos bigint, ref string")
     found = bases_at(reads_at(spark, 3, 900 + F.col("id") * 60), sites, ["contig"]).collect()
