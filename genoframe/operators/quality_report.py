@@ -29,10 +29,11 @@ def cohort_qc_report(aln: DataFrame, ref_bins: DataFrame, sheet: DataFrame, cont
 
     Counts, shares and depth are 0 without reads or calls; a ratio without a divisor and the other columns are null.
     """
-    pileup = pileup_for(aln, ref_bins, sheet, contigs)
+    flags = duplicate_flags(aln, sheet, contigs)
+    pileup = pileup_for(aln, ref_bins, sheet, contigs, flags=flags)
     reads = aln.where(S.is_primary()).groupBy("rg_id", "qname", "read_no").agg(F.max(S.is_mapped()).alias("mapped"))
     reads = reads.groupBy("rg_id").agg(F.count("*").alias("n_reads"), F.count_if("mapped").alias("n_mapped"))
-    copies = duplicate_flags(aln, sheet, contigs).groupBy("rg_id").agg(F.count_if("is_duplicate").alias("n_copies"))
+    copies = flags.groupBy("rg_id").agg(F.count_if("is_duplicate").alias("n_copies"))
     depth = pileup.groupBy("rg_id").agg(F.sum("depth").alias("depth"))
     inserts = insert_size_stats(aln).select("rg_id", F.col("median").alias("median_insert"))
     units = units_of_sheet(sheet).groupBy(strip_unicode("read_group_id").alias("_key")).agg(F.min("sample_uid").alias("sample_uid"))
