@@ -10,7 +10,7 @@ from genoframe.functions.ids import strip_unicode
 from genoframe.operators.alignments import INSERT_SIZE_STATS_SQL, insert_size_stats
 from genoframe.operators.call import GENOTYPE_CALLS_SQL, LOCUS_PILEUP_SQL, calls_from_likelihoods, likelihoods_from_pileup, pileup_for
 from genoframe.operators.common import units_of_sheet
-from genoframe.operators.dups import DUPLICATE_MARKING_SQL, duplicate_flags
+from genoframe.operators.dups import DUPLICATE_MARKING_SQL, flags_of_reads, primary_reads
 from genoframe.operators.meta import UNIT_IDS_SQL
 from genoframe.operators.runs import LATEST_STATUS_SQL, latest_status
 
@@ -29,8 +29,9 @@ def cohort_qc_report(aln: DataFrame, ref_bins: DataFrame, sheet: DataFrame, cont
 
     Counts, shares and depth are 0 without reads or calls; a ratio without a divisor and the other columns are null.
     """
-    flags = duplicate_flags(aln, sheet, contigs)
-    pileup = pileup_for(aln, ref_bins, sheet, contigs, flags=flags)
+    marked = primary_reads(aln, sheet, contigs)
+    flags = flags_of_reads(marked)
+    pileup = pileup_for(aln, ref_bins, sheet, contigs, reads=marked)
     reads = aln.where(S.is_primary()).groupBy("rg_id", "qname", "read_no").agg(F.max(S.is_mapped()).alias("mapped"))
     reads = reads.groupBy("rg_id").agg(F.count("*").alias("n_reads"), F.count_if("mapped").alias("n_mapped"))
     copies = flags.groupBy("rg_id").agg(F.count_if("is_duplicate").alias("n_copies"))
